@@ -42,12 +42,9 @@ DESCRIPTION_SCHEMA = (
 
 def labelled_examples(parsed: DataFrame) -> DataFrame:
     """``(example_id, label, indices, sparse, split)`` for the parsed lines whose label is 0 or 1."""
-    examples = parsed.where(F.col("label").isin(0, 1)).select(
-        "example_id",
-        two_class_label(F.col("label").cast("int")),
-        "indices",
-        sparse_vector(ANY_WIDTH, F.col("indices"), F.col("entries")).alias("sparse"),
-    )
+    examples = parsed.where(F.col("label").isin(0, 1))
+    examples = with_pinned(examples, sparse=sparse_vector(ANY_WIDTH, F.col("indices"), F.col("entries")))
+    examples = examples.select("example_id", two_class_label(F.col("label").cast("int")), "indices", "sparse")
     return random_split(examples, "example_id", HOLDOUT, SEED)
 
 

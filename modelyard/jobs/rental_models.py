@@ -85,9 +85,10 @@ def rental_demand_models(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def rental_linear_weights(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The weight of every code value and measure in the linear model of raw demand."""
+    """The weight of every code value and measure in the linear model of raw demand; none without usable hours."""
     hours = read_hours(spark, tables)
-    return LinearDemand.fit(hours, "raw", RentalEncoder.fit(hours)).weights(spark)
+    encoder = RentalEncoder.fit(hours)
+    return LinearDemand.fit(hours, "raw", encoder).weights(spark).where(F.lit(encoder.codes.width > 0))
 
 
 def rental_linear_errors(spark: SparkSession, tables: Tables) -> DataFrame:

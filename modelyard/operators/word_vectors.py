@@ -12,7 +12,7 @@ from modelyard.operators.vocabulary import term_counts
 from modelyard.plans.frames import core_count
 from modelyard.plans.shared import materialize
 
-TOKENS_PER_TASK = 200_000
+TOKENS_PER_TASK = 50_000
 
 
 def learn_word_vectors(
