@@ -14,6 +14,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def map_runs(array: Column, key: Callable[[Column], Column], summary: Callable[..., Column]) -> Column:
+    """``summary(array, start, end)`` for each run of neighbouring entries with the same non-null key."""
+
+    def summaries(entries: Column) -> Column:
+        def is_edge(at: Column) -> Column:
+            return ~key(F.get(entries, at - 1)).eqNullSafe(key(F.get(entries, at)))
+
+        def between(edges: Column) -> Column:
+            return F.transform(F.slice(edges, 2, F.size(edges)), lambda end, n: summary(entries, edges[n], end))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(entries)), is_edge), between)
+
+    return let(array, summaries)
+
+
 def constant_array(values: Sequence | np.ndarray, element_type: str = "double") -> Column:
     """An array constant that is built with one call to the JVM, where ``lit`` needs one per element."""
     plain = values.tolist() if isinstance(values, np.ndarray) else list(values)

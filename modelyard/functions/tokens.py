@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import let
+from modelyard.functions.columns import map_runs
 
 # English words that are too common to tell topics apart.
 STOP_WORDS = (
@@ -32,14 +32,10 @@ def content_words(text: Column) -> Column:
 def counted(tokens: Column) -> Column:
     """One ``(term, tf)`` struct per distinct token. Counting within the row saves a shuffle of all tokens."""
 
-    def runs(terms: Column) -> Column:
-        def run(end: Column, start: Column) -> Column:
-            return F.struct(terms[start].alias("term"), (end - start).cast("bigint").alias("tf"))
+    def entry(terms: Column, start: Column, end: Column) -> Column:
+        return F.struct(terms[start].alias("term"), (end - start).cast("bigint").alias("tf"))
 
-        edges = F.filter(F.sequence(F.lit(0), F.size(terms)), lambda i: ~F.get(terms, i - 1).eqNullSafe(F.get(terms, i)))
-        return let(edges, lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda end, n: run(end, at[n])))
-
-    return let(F.sort_array(tokens), runs)
+    return map_runs(F.sort_array(tokens), lambda term: term, entry)
 
 
 def has_digit(term: Column) -> Column:

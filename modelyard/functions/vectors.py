@@ -7,9 +7,6 @@ from pyspark.sql.types import StructType
 
 from modelyard.functions.columns import is_finite, let
 
-# A longer spelled-out sum would make the generated method too large for the JVM to compile.
-MAX_UNROLLED_WIDTH = 64
-
 
 def total(vector: Column) -> Column:
     """The sum of the entries."""
@@ -26,13 +23,6 @@ def dot(left: Column, right: Column) -> Column:
     return total(elementwise_product(left, right))
 
 
-def unrolled_dot(left: str, right: str, width: int) -> Column:
-    """:func:`dot` over the first ``width`` entries of two named columns, spelled out so that Spark compiles it."""
-    if not 0 < width <= MAX_UNROLLED_WIDTH:
-        return dot(F.slice(left, 1, width), F.slice(right, 1, width))
-    return F.expr(" + ".join(f"`{left}`[{i}] * `{right}`[{i}]" for i in range(width)))
-
-
 def norm(vector: Column) -> Column:
     """The Euclidean length, safe from overflow and underflow of the squares."""
     return F.aggregate(vector, F.lit(0.0), lambda length, entry: F.hypot(length, entry))

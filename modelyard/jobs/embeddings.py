@@ -39,7 +39,7 @@ def factor_neighbours(spark: SparkSession, tables: Tables, k: int = 10) -> DataF
 
 def approx_factor_neighbours(spark: SparkSession, tables: Tables, k: int = 10, recall: float = 0.9) -> DataFrame:
     """Close neighbours by cosine without comparing all pairs; about the share ``recall`` are the exact ones."""
-    neighbours = approximate_cosine_neighbours(spread(read_vectors(spark, tables)), k, recall)
+    neighbours = approximate_cosine_neighbours(spread(read_vectors(spark, tables), "id"), k, recall)
     return neighbours.toDF("vec_id", "rank", "neighbour_id", "cosine")
 
 
@@ -53,7 +53,7 @@ def factor_ranking_map(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def vector_kmeans(spark: SparkSession, tables: Tables, k: int = 5) -> DataFrame:
     """The centres of the best of three k-means starts, with each cluster's size and cost."""
-    vectors = spread(read_vectors(spark, tables))
+    vectors = spread(read_vectors(spark, tables), "id")
     (clustering,) = fit_kmeans(vectors, [k])
     members = clustering.assign(vectors).groupBy("cluster")
     sizes = members.agg(F.count("*").alias("n_members"), F.sum("distance").alias("cost"))
@@ -73,7 +73,7 @@ def nearest_centres(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def matrix_csv_exchange(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Export the vectors as a CSV matrix and return its entries as they are read back."""
-    stored = export_matrix(spread(read_vectors(spark, tables)), output or scratch_path(spark, "matrix"), WIDTH)
+    stored = export_matrix(spread(read_vectors(spark, tables), "id"), output or scratch_path(spark, "matrix"), WIDTH)
     return stored.select(F.col("id").alias("vec_id"), F.posexplode("vector").alias("col_idx", "entry"))
 
 

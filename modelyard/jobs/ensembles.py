@@ -14,7 +14,7 @@ from modelyard.functions.columns import constant_array
 from modelyard.functions.vectors import sparse_vector
 from modelyard.operators.sampling import part, random_split
 from modelyard.operators.trees import DEFAULT_BINS, SEED, node_table, two_class_label
-from modelyard.plans.frames import collect_bounded, concurrently, small_table, spread, stacked
+from modelyard.plans.frames import collect_bounded, concurrently, small_table, spread, stacked, with_pinned
 from modelyard.plans.shared import materialize
 from modelyard.sources.libsvm import parse_examples
 from modelyard.sources.sinks import write_tables
@@ -169,4 +169,4 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
 
 
 def _parsed_lines(spark: SparkSession, tables: Tables) -> DataFrame:
-    return parse_examples(spread(read_table(spark, tables, "sparse_examples")))
+    return parse_examples(spread(read_table(spark, tables, "sparse_examples"), "example_id"))

@@ -52,7 +52,7 @@ def parse_pages(records: DataFrame, missing: float = 0.0) -> DataFrame:
 
 def read_pages(spark: SparkSession, tables: Tables) -> DataFrame:
     """``(page_id, category, label, features)`` for the usable pages, with missing values as 0."""
-    return parse_pages(spread(read_table(spark, tables, "page_records"))).dropna()
+    return parse_pages(spread(read_table(spark, tables, "page_records"), "page_id")).dropna()
 
 
 def set_aside(spark: SparkSession, tables: Tables, pages: DataFrame, output: str) -> None:
@@ -121,7 +121,7 @@ def page_features_unit_norm(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, tables: Tables) -> DataFrame:
     """A fill value for each feature: a sketched median of the values present in all scorable pages."""
-    pages = parse_pages(spread(read_table(spark, tables, "page_records")), missing=math.nan)
+    pages = parse_pages(spread(read_table(spark, tables, "page_records"), "page_id"), missing=math.nan)
     present = F.when(~F.isnan("value"), F.col("value"))
     return (
         pages.select(F.posexplode("features").alias("feature_idx", "value"))

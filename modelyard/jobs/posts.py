@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.strings import path_segment
 from modelyard.functions.tokens import has_digit, is_short, is_stop_word, space_pieces, words
+from modelyard.operators.hashing import HashedTfIdf
 from modelyard.operators.sampling import times_drawn
 from modelyard.operators.similarity import cosines_to, mean_cosines
-from modelyard.operators.vocabulary import HashedTfIdf, Vocabulary, clean_tokens, find_rare_terms, is_rare, term_counts
+from modelyard.operators.vocabulary import Vocabulary, clean_tokens, find_rare_terms, is_rare, term_counts
 from modelyard.plans.frames import small_table, spread, stacked, with_totals
 from modelyard.plans.ordering import rank_in_group, top_per_group
 from modelyard.plans.shared import materialize, scratch_path
@@ -175,12 +176,11 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
     """Write the corpus, its tokens and hashed vectors, and the rare words and bucket weights for other posts."""
     posts = read_posts(spark, tables)
     hashing = HashedTfIdf.fit(read_posts(spark, tables, "train"))
+    hashing.save(f"{output}/hashing")
     write_tables(
         output,
         topic_sizes=load_post_folders(spark, tables, f"{output}/corpus"),
         vocabulary_funnel=vocabulary_funnel(spark, tables),
-        rare_words=hashing.rare_terms,
-        bucket_weights=hashing.bucket_weights(),
         tokens=clean_tokens(posts, hashing.rare_terms),
         vectors=hashing.vectors(posts),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.temporal import hour_of_day, time_of_day
 from modelyard.jobs.movies import with_titles
 from modelyard.operators.statistics import describe, histogram, value_counts, value_shares
-from modelyard.plans.frames import with_totals
+from modelyard.plans.frames import small_table
 from modelyard.plans.ordering import sorted_chunks, top_per_group
 from modelyard.sources.sinks import write_tables
 from modelyard.sources.tables import Tables, bad_input_lines, read_table
@@ -21,21 +21,26 @@ def read_rated(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def rating_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row on the whole log: size, range, mean, exact median, spread and ratings per viewer and per movie."""
+    summary = small_table(
+        spark,
+        [describe(read_table(spark, tables, "ratings"), "rating")],
+        "n_ratings bigint, n_skipped bigint, min_rating int, max_rating int, "
+        "mean_rating double, stddev_rating double, median_rating double",
+    )
     rated = read_rated(spark, tables)
     n_viewers, n_movies = (rated.agg(F.count_distinct(key)).scalar() for key in ("user_id", "movie_id"))
-    summary = describe(read_table(spark, tables, "ratings"), "rating")
     return summary.withColumns({"n_viewers": n_viewers, "n_movies": n_movies}).select(
-        F.col("n_values").alias("n_ratings"),
-        F.col("n_missing").alias("n_skipped"),
+        "n_ratings",
+        "n_skipped",
         "n_viewers",
         "n_movies",
-        F.col("minimum").alias("min_rating"),
-        F.col("maximum").alias("max_rating"),
-        F.col("mean").alias("mean_rating"),
-        F.col("median").alias("median_rating"),
-        F.col("stddev").alias("stddev_rating"),
-        F.try_divide("n_values", "n_viewers").alias("ratings_per_viewer"),
-        F.try_divide("n_values", "n_movies").alias("ratings_per_movie"),
+        "min_rating",
+        "max_rating",
+        "mean_rating",
+        "median_rating",
+        "stddev_rating",
+        F.try_divide("n_ratings", "n_viewers").alias("ratings_per_viewer"),
+        F.try_divide("n_ratings", "n_movies").alias("ratings_per_movie"),
     )
 
 

@@ -23,7 +23,7 @@ CUTOFFS = (10, 2000)
 def learn_tastes(spark: SparkSession, tables: Tables, penalty: float = 0.01) -> Factors:
     """Rank-50 viewer and movie factors from all ratings."""
     ratings = read_rated(spark, tables).select("user_id", "movie_id", "rating")
-    return fit_factors(spread(ratings).toDF("user", "item", "rating"), penalty=penalty)
+    return fit_factors(ratings.toDF("user", "item", "rating"), penalty=penalty)
 
 
 def movie_recommender(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
@@ -107,7 +107,8 @@ def _titled(matches: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _predictions(tastes: Factors, rated: DataFrame) -> DataFrame:
-    return tastes.predict(spread(rated.select("user_id", "movie_id", "rating")), "user_id", "movie_id")
+    pairs = spread(rated.select("user_id", "movie_id", "rating"))
+    return tastes.predict(pairs, "user_id", "movie_id")
 
 
 def _quality(tastes: Factors, rated: DataFrame) -> DataFrame:

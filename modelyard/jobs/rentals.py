@@ -30,7 +30,7 @@ def is_usable(min_count: int) -> Column:
 
 def read_hours(spark: SparkSession, tables: Tables, min_count: int = 0) -> DataFrame:
     """The usable hours. Models of log demand need a ``min_count`` of 1."""
-    return spread(read_table(spark, tables, "hourly_rentals").where(is_usable(min_count)))
+    return spread(read_table(spark, tables, "hourly_rentals").where(is_usable(min_count)), "record_id")
 
 
 def set_aside(spark: SparkSession, tables: Tables, min_count: int, output: str) -> None:

@@ -9,11 +9,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant_array
-from modelyard.functions.vectors import unrolled_dot
+from modelyard.functions.vectors import dot
+from modelyard.plans.arrow import to_lists, to_matrix
 from modelyard.plans.frames import collect_bounded, small_table, with_pinned
 from modelyard.plans.matrix import TallMatrix
 
@@ -83,8 +85,8 @@ class LinearModel:
         return small_table(spark, rows, "feature_idx int, weight double")
 
     def score(self, frame: DataFrame, features: Column) -> DataFrame:
-        """Add ``margin``."""
-        return score_all(frame, features, [self]).drop("model_idx")
+        """Add ``margin``, which is null where the features are."""
+        return with_pinned(frame, margin=dot(features, constant_array(self.weights)) + self.intercept)
 
 
 def fit_linear_models(
@@ -100,13 +102,16 @@ def fit_linear_models(
 
 def score_all(frame: DataFrame, features: Column, models: Sequence[LinearModel]) -> DataFrame:
     """One row per row and model, with the model's position in ``model_idx`` and the row's ``margin``."""
-    parameters = constant_array([[*model.weights.tolist(), model.intercept] for model in models], "array<double>")
-    width = len(models[0].weights)
-    return (
-        with_pinned(frame, _features=features)
-        .select("*", F.posexplode(parameters).alias("model_idx", "_weights"))
-        .withColumn("margin", unrolled_dot("_features", "_weights", width) + F.col("_weights")[width])
-        .drop("_features", "_weights")
+    weights = np.array([model.weights for model in models])
+    intercepts = np.array([model.intercept for model in models])
+
+    @F.arrow_udf("array<double>")
+    def margins(rows: pa.Array) -> pa.Array:
+        # Unlike a BLAS product, einsum rounds a row alike wherever it lies, so equal rows tie exactly.
+        return to_lists(np.einsum("ij,kj->ik", to_matrix(rows), weights) + intercepts)
+
+    return frame.withColumn("_margins", margins(features)).select(
+        *frame.columns, F.posexplode_outer("_margins").alias("model_idx", "margin")
     )
 
 

@@ -20,7 +20,7 @@ def grey_vectors(images: DataFrame, width: int, height: int) -> DataFrame:
 
     def shrink(image: np.ndarray) -> bytes:
         rows, columns = _under_centres(image.shape[0], height), _under_centres(image.shape[1], width)
-        return ((image[rows[:, None], columns] @ GREY_WEIGHTS + 128) // 256).astype(np.uint8).tobytes()
+        return ((image[rows].take(columns, axis=1) @ GREY_WEIGHTS + 128) // 256).astype(np.uint8).tobytes()
 
     return _per_image(images, "grey", pa.binary(), shrink).select("path", "grey", "problem")
 

@@ -1,5 +1,7 @@
 """Descriptive statistics. Most start from value counts, so only one row per distinct value is ever shuffled."""
 
+from typing import NamedTuple
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -25,42 +27,52 @@ def value_shares(counts: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n") / counts.agg(F.sum("n")).scalar())
 
 
-def exact_median(counts: DataFrame, max_values_in_one_task: int = MAX_VALUES_IN_ONE_TASK) -> DataFrame:
-    """One row with the ``median`` of stored value counts; two middle values are averaged.
+class Description(NamedTuple):
+    """Figures on a numeric column. ``stddev`` is that of the population; two middle values are averaged."""
 
-    Spark's own exact percentile gathers all distinct values in one task, so it is used only while they are few.
-    """
-    if counts.count() <= max_values_in_one_task:
-        return counts.agg(F.percentile("value", 0.5, F.col("n")).alias("median"))
-    placed = running_totals(counts, [], ["value"], ["n"])
-    holds_middle = F.col("n_in_all").between(2 * (F.col("n_so_far") - F.col("n")), 2 * F.col("n_so_far"))
-    return placed.where(holds_middle).agg(F.avg("value").alias("median"))
+    n_values: int
+    n_missing: int
+    minimum: float | None
+    maximum: float | None
+    mean: float | None
+    stddev: float | None
+    median: float | None
 
 
-def describe(frame: DataFrame, value: Column | str) -> DataFrame:
-    """One row with ``n_values, n_missing, minimum, maximum, mean, stddev, median``, from one scan.
+def describe(frame: DataFrame, value: Column | str, max_values_in_one_task: int = MAX_VALUES_IN_ONE_TASK) -> Description:
+    """Exact figures from one scan.
 
-    ``stddev`` is the population standard deviation and the median is exact.
+    Spark's own exact percentile gathers all distinct values in one task, so it finds the median only while they
+    are few. Otherwise the middle is located by distributed running totals.
     """
     tally = materialize(frame.select(value).toDF("value").groupBy("value").agg(F.count("*").alias("n")))
     present, number, n = F.col("value").isNotNull(), F.col("value").cast("double"), F.col("n")
-    n_values = F.sum(F.when(present, n))
-    mean = F.sum(number * n) / n_values
-    summary = with_totals(tally, tally.agg(mean.alias("centre"))).agg(
-        F.coalesce(n_values, F.lit(0)).alias("n_values"),
-        F.coalesce(F.sum(F.when(~present, n)), F.lit(0)).alias("n_missing"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-        mean.alias("mean"),
-        F.sqrt(F.sum((number - F.col("centre")) ** 2 * n) / n_values).alias("stddev"),
-    )
-    return with_totals(summary, exact_median(tally.where(present)))
+    n_distinct, n_values, n_missing, minimum, maximum, total = tally.agg(
+        F.count("value"),
+        F.zeroifnull(F.sum(F.when(present, n))),
+        F.zeroifnull(F.sum(F.when(~present, n))),
+        F.min("value"),
+        F.max("value"),
+        F.sum(number * n),
+    ).first()
+    if not n_values:
+        return Description(0, n_missing, None, None, None, None, None)
+
+    counts, median = tally.where(present), F.percentile("value", 0.5, n)
+    if n_distinct > max_values_in_one_task:
+        counts = running_totals(counts, [], ["value"], ["n"])
+        holds_middle = F.lit(n_values).between(2 * (F.col("n_so_far") - n), 2 * F.col("n_so_far"))
+        median = F.avg(F.when(holds_middle, number))
+    mean = total / n_values
+    stddev = F.sqrt(F.sum((number - mean) ** 2 * n) / n_values)
+    return Description(n_values, n_missing, minimum, maximum, mean, *counts.agg(stddev, median).first())
 
 
 def impute_median(frame: DataFrame, column: str, filled: str) -> DataFrame:
     """Add the column's ``mean`` and ``median``, and ``filled``: the column with the median in place of null."""
-    centres = describe(frame, column).select("mean", "median")
-    return with_totals(frame, centres).withColumn(filled, F.coalesce(F.col(column).cast("double"), "median"))
+    description = describe(frame, column)
+    mean, median = (F.lit(figure).cast("double") for figure in (description.mean, description.median))
+    return frame.withColumns({"mean": mean, "median": median, filled: F.coalesce(F.col(column).cast("double"), median)})
 
 
 def histogram(counts: DataFrame, n_bins: int) -> DataFrame:

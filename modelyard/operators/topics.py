@@ -8,12 +8,13 @@ stored although all of them are smoothed.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant_array
 from modelyard.functions.tokens import content_words, counted, space_pieces
-from modelyard.operators.vocabulary import N_BUCKETS, blank_rare_terms, bucket_of, find_rare_terms, inverse_frequency
+from modelyard.operators.hashing import N_BUCKETS, bucket_of, bucket_statistics
+from modelyard.operators.vocabulary import inverse_frequency
 from modelyard.plans.frames import collect_bounded, small_table
 from modelyard.plans.joins import lookup
 from modelyard.plans.shared import materialize
@@ -46,21 +47,19 @@ class TopicModel:
         """Learn from ``(path, topic, text)``, on the TF-IDF of cleaned tokens or on raw counts."""
         sizes = dict(collect_bounded(documents.groupBy("topic").count(), MAX_TOPICS, "topics"))
         names, n_documents = sorted(sizes), sum(sizes.values())
-        rare_terms = find_rare_terms(documents) if cleaned else None
-        terms = _hashed_terms(documents, rare_terms, n_buckets).where(F.col("tf") > 0)
         if cleaned:
-            terms = terms.groupBy("path", "topic", "bucket").agg(F.sum("tf").alias("tf"))
+            rare_terms, statistics = bucket_statistics(documents, ["topic"], n_buckets)
+            weight, unseen_weight = inverse_frequency(F.sum("df"), n_documents), math.log(n_documents + 1)
+        else:
+            pieces = documents.select("topic", F.explode(space_pieces(F.col("text"))).alias("term"))
+            statistics = pieces.select("topic", bucket_of(F.col("term"), n_buckets), F.lit(1).alias("tf"))
+            rare_terms, weight, unseen_weight = None, F.lit(1.0), 1.0
 
-        weight = inverse_frequency(F.sum("df"), n_documents) if cleaned else F.lit(1.0)
-        masses = F.transform(
-            constant_array(names, "string"), lambda name: F.col("weight") * F.coalesce(F.col("tfs")[name], F.lit(0))
-        )
         buckets = materialize(
-            terms.groupBy("bucket", "topic")
-            .agg(F.sum("tf").alias("tf"), F.count("*").alias("df"))
+            statistics.withColumn("topic_idx", F.array_position(constant_array(names, "string"), F.col("topic")) - 1)
             .groupBy("bucket")
-            .agg(weight.alias("weight"), F.map_from_entries(F.collect_list(F.struct("topic", "tf"))).alias("tfs"))
-            .select("bucket", "weight", masses.alias("masses"))
+            .agg(weight.alias("weight"), _per_topic("sum(if(topic_idx = {}, tf, 0))", len(names)).alias("tfs"))
+            .select("bucket", "weight", F.transform("tfs", lambda tf: F.col("weight") * tf).alias("masses"))
             .withColumn("gains", F.transform("masses", lambda mass: F.col("weight") * F.log1p(mass / smoothing)))
         )
         totals = dict(buckets.select(F.posexplode("masses")).groupBy("pos").sum("col").collect())
@@ -72,7 +71,7 @@ class TopicModel:
             )
             for number, name in enumerate(names)
         ]
-        return cls(topics, buckets.drop("masses"), rare_terms, n_buckets, math.log(n_documents + 1) if cleaned else 1.0)
+        return cls(topics, buckets.drop("masses"), rare_terms, n_buckets, unseen_weight)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
@@ -96,11 +95,10 @@ class TopicModel:
 
     def label(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``predicted_topic``: the likeliest topic, the first by name on ties."""
-        terms = lookup(_hashed_terms(documents, self.rare_terms, self.n_buckets), self.buckets, "bucket")
-        gains = ", ".join(f"sum(tf * coalesce(gains[{number}], 0))" for number in range(len(self.topics)))
+        terms = lookup(self._hashed_terms(documents), self.buckets, "bucket")
         kept = documents.drop("text").columns
         evidence = terms.groupBy(*kept).agg(
-            F.expr(f"array({gains})").cast("array<double>").alias("gains"),
+            _per_topic("sum(tf * coalesce(get(gains, {}), 0))", len(self.topics)).alias("gains"),
             F.sum(F.col("tf") * F.coalesce("weight", F.lit(self.unseen_weight))).alias("mass"),
         )
         surprises = F.zip_with(
@@ -110,13 +108,18 @@ class TopicModel:
         )
         return evidence.select(*kept, F.array_min(surprises)["topic"].alias("predicted_topic"))
 
-
-def _hashed_terms(documents: DataFrame, rare_terms: DataFrame | None, n_buckets: int) -> DataFrame:
-    """The documents' other columns with ``bucket`` and ``tf``. Every document keeps a row, if only with ``tf`` 0."""
-    tokenizer = space_pieces if rare_terms is None else content_words
-    terms = documents.select("*", F.inline_outer(counted(tokenizer(F.col("text"))))).drop("text")
-    if rare_terms is not None:
-        terms = blank_rare_terms(terms, rare_terms)
-    term = F.col("term")
-    hashed = {"bucket": bucket_of(term, n_buckets), "tf": F.when(term.isNotNull(), F.col("tf")).otherwise(0)}
-    return terms.withColumns(hashed).drop("term")
+    def _hashed_terms(self, documents: DataFrame) -> DataFrame:
+        """The documents' other columns with ``bucket`` and ``tf``. Each document keeps a row, if only with tf 0."""
+        tokenizer = space_pieces if self.rare_terms is None else content_words
+        terms = documents.select("*", F.inline_outer(counted(tokenizer(F.col("text"))))).drop("text")
+        counts = F.col("term").isNotNull()
+        if self.rare_terms is not None:
+            terms = lookup(terms, self.rare_terms.withColumn("_rare", F.lit(True)), "term")
+            counts &= F.col("_rare").isNull()
+        hashed = {"bucket": bucket_of(F.col("term"), self.n_buckets), "tf": F.when(counts, F.col("tf")).otherwise(0)}
+        return terms.withColumns(hashed).drop("term", "_rare")
+
+
+def _per_topic(aggregate: str, n_topics: int) -> Column:
+    """An array of the same SQL aggregate for each topic number."""
+    return F.expr(f"array({', '.join(aggregate.format(number) for number in range(n_topics))})").cast("array<double>")

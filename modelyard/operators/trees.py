@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant_array
 from modelyard.plans.joins import lookup
-from modelyard.plans.shared import scratch_path, shared_folder
+from modelyard.plans.shared import materialize, scratch_path, shared_folder
 
 DEFAULT_DEPTH = 5
 DEFAULT_BINS = 32
@@ -110,7 +110,7 @@ def predict_at_depths(examples: DataFrame, model: DecisionTreeRegressionModel, d
         .agg(F.collect_list(F.struct("max_depth", "prediction")).alias("cuts"))
     )
     placed = model.transform(examples).select(*examples.columns, F.col("leaf").cast("int"))
-    return lookup(placed, by_leaf, "leaf", "inner").select(*examples.columns, F.inline("cuts"))
+    return lookup(placed, materialize(by_leaf), "leaf", "inner").select(*examples.columns, F.inline("cuts"))
 
 
 def _growth(examples: DataFrame, max_depth: int, max_bins: int) -> dict:

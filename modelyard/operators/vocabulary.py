@@ -6,16 +6,14 @@ document and term, and everything learned from a corpus stays a table too, since
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import let
 from modelyard.functions.tokens import content_words, counted
-from modelyard.functions.vectors import sparse_vector
 from modelyard.plans.joins import lookup
 from modelyard.plans.shared import materialize
 
-N_BUCKETS = 2**18
-
 
 def term_counts(documents: DataFrame, tokens: Column) -> DataFrame:
     """``(term, n_occurrences)`` over the whole corpus."""
@@ -33,17 +31,22 @@ def find_rare_terms(documents: DataFrame) -> DataFrame:
     return materialize(counts.where(is_rare(F.col("n_occurrences"))).select("term"))
 
 
-def blank_rare_terms(terms: DataFrame, rare_terms: DataFrame) -> DataFrame:
-    """Set ``term`` to null where it is rare. The row stays, so a document with only rare terms is not lost."""
-    marked = lookup(terms, rare_terms.withColumn("_rare", F.lit(True)), "term")
-    return marked.withColumn("term", F.when(F.col("_rare").isNull(), F.col("term"))).select(*terms.columns)
+def clean_tokens(documents: DataFrame, rare_terms: DataFrame) -> DataFrame:
+    """``(path, tokens)``: each document's content words without the rare ones, in order and with repeats.
 
+    Only the few positions of rare words are gathered per document; the words between them are then sliced out.
+    """
+    words = content_words(F.col("text"))
+    occurrences = documents.select("path", F.posexplode(words).alias("position", "term"))
+    rare = lookup(occurrences, rare_terms, "term", "left_semi")
+    gaps = rare.groupBy("path").agg(F.sort_array(F.collect_list(F.col("position") + 1)).alias("gaps"))
 
-def clean_tokens(documents: DataFrame, rare_terms: DataFrame) -> DataFrame:
-    """``(path, tokens)``: each document's content words without the rare ones, in order and with repeats."""
-    words = documents.select("path", F.posexplode_outer(content_words(F.col("text"))).alias("position", "term"))
-    kept = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("position", "term")))
-    return blank_rare_terms(words, rare_terms).groupBy("path").agg(F.sort_array(kept)["term"].alias("tokens"))
+    def between_gaps(tokens: Column) -> Column:
+        inner = F.coalesce("gaps", F.array())
+        lefts, rights = F.array_prepend(inner, 0), F.array_append(inner, F.size(tokens) + 1)
+        return F.flatten(F.zip_with(lefts, rights, lambda left, right: F.slice(tokens, left + 1, right - left - 1)))
+
+    return documents.join(gaps, "path", "left").select("path", let(words, between_gaps).alias("tokens"))
 
 
 def inverse_frequency(df: Column, n_documents: int) -> Column:
@@ -51,11 +54,6 @@ def inverse_frequency(df: Column, n_documents: int) -> Column:
     return F.ln(F.lit(n_documents + 1) / (F.coalesce(df, F.lit(0)) + 1))
 
 
-def bucket_of(term: Column, n_buckets: int = N_BUCKETS) -> Column:
-    """The term's position in a hashed vector."""
-    return F.pmod(F.hash(term), F.lit(n_buckets))
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """``(term, n_occurrences, df)`` for the content words of ``n_documents`` training documents."""
@@ -88,51 +86,3 @@ class Vocabulary:
             F.coalesce("df", F.lit(0)).alias("df"),
             inverse_frequency(F.col("df"), self.n_documents).alias("weight"),
         )
-
-
-@dataclass(frozen=True)
-class HashedTfIdf:
-    """TF-IDF over hash buckets: the rare terms, and ``(bucket, df)`` among ``n_documents`` training documents."""
-
-    rare_terms: DataFrame
-    buckets: DataFrame
-    n_documents: int
-    n_buckets: int = N_BUCKETS
-
-    @classmethod
-    def fit(cls, documents: DataFrame, n_buckets: int = N_BUCKETS) -> "HashedTfIdf":
-        """Find the rare terms, then count the documents that use each bucket."""
-        rare_terms = find_rare_terms(documents)
-        used = _hashed_terms(documents, rare_terms, n_buckets).select("path", "bucket").distinct()
-        buckets = materialize(used.groupBy("bucket").agg(F.count("*").alias("df")))
-        return cls(rare_terms, buckets, documents.count(), n_buckets)
-
-    def bucket_weights(self) -> DataFrame:
-        """``(bucket, df, n_documents, idf)`` for the buckets used in training."""
-        idf = inverse_frequency(F.col("df"), self.n_documents)
-        return self.buckets.withColumns({"n_documents": F.lit(self.n_documents).cast("bigint"), "idf": idf})
-
-    def entries(self, documents: DataFrame) -> DataFrame:
-        """``(path, term, term_count, bucket, bucket_tf, bucket_tfidf)``: each term and the entry it feeds."""
-        terms = lookup(_hashed_terms(documents, self.rare_terms, self.n_buckets), self.buckets, "bucket")
-        return terms.withColumn("bucket_tf", F.sum("tf").over(Window.partitionBy("path", "bucket"))).select(
-            "path",
-            "term",
-            F.col("tf").alias("term_count"),
-            "bucket",
-            "bucket_tf",
-            (F.col("bucket_tf") * inverse_frequency(F.col("df"), self.n_documents)).alias("bucket_tfidf"),
-        )
-
-    def vectors(self, documents: DataFrame) -> DataFrame:
-        """``(path, features)`` with one sparse ``pyspark.ml`` vector per document, empty ones included."""
-        entry = F.struct("bucket", "bucket_tfidf")
-        filled = self.entries(documents).groupBy("path").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
-        entries = F.coalesce("entries", F.array())
-        features = sparse_vector(self.n_buckets, entries["bucket"], entries["bucket_tfidf"])
-        return documents.select("path").join(filled, "path", "left").select("path", features.alias("features"))
-
-
-def _hashed_terms(documents: DataFrame, rare_terms: DataFrame, n_buckets: int) -> DataFrame:
-    frequencies = documents.select("path", F.inline(counted(content_words(F.col("text")))))
-    return lookup(frequencies, rare_terms, "term", "left_anti").withColumn("bucket", bucket_of(F.col("term"), n_buckets))

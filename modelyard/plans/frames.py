@@ -21,13 +21,14 @@ def core_count(frame: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan before heavy per-row work.
+    """Give every core a share of a file scan before heavy per-row work.
 
-    A scan with more splits than cores is left alone, so only small inputs are ever shuffled for this.
+    A scan with more splits than cores is left alone, so only small inputs are ever shuffled for this. Without
+    ``keys``, rows are dealt by their position in the scan, which a retried task reproduces.
     """
     if scan.isStreaming or scan.rdd.getNumPartitions() > core_count(scan):
         return scan
-    return scan.repartition(core_count(scan), *keys)
+    return scan.repartition(core_count(scan), *(keys or [F.monotonically_increasing_id()]))
 
 
 def with_pinned(frame: DataFrame, **columns: Column) -> DataFrame:

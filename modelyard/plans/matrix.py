@@ -22,6 +22,7 @@ from modelyard.plans.frames import cached
 BLOCK_VALUES = 2**22
 SLICE_VALUES = 2**17
 MAX_FETCH_BYTES = 64 * 2**20
+MIN_TASK_BYTES = 2 * 2**20
 FAN_IN = 64
 
 BlockSummary = Callable[[np.ndarray], Sequence[np.ndarray | float]]
@@ -50,11 +51,12 @@ class TallMatrix:
         source = self
         if not isinstance(self.frame.schema["rows"].dataType, BinaryType):
             source = TallMatrix(self.frame.mapInArrow(_pack, "rows binary"), self.width, packed=True)
-        with cached(source.frame):
-            yield source
+        with cached(source.frame) as frame:
+            n_bytes = frame.agg(F.sum(F.octet_length("rows"))).first()[0] or 0
+            yield source.in_at_most(math.ceil(n_bytes / MIN_TASK_BYTES))
 
     def in_at_most(self, n_tasks: int) -> "TallMatrix":
-        """The same matrix in fewer tasks, for summaries that would be larger than a task's own rows."""
+        """The same matrix in fewer tasks, for when a task's rows would not repay its start and its summary."""
         return replace(self, frame=self.frame.coalesce(max(n_tasks, 1)))
 
     def sum(self, summary: BlockSummary) -> list[np.ndarray]:

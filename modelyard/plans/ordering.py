@@ -35,25 +35,29 @@ def running_totals(
     A group of any size is cut into ranges. Each range is summed up on its own and then raised by the totals
     of the ranges before it. ``order`` should be unique within a group, so aggregate equal rows first.
     """
-    ranges = frame.repartitionByRange(*groups, *order)
-    stored = materialize(
-        ranges.withColumns({"_group": F.struct(*groups) if groups else F.lit(0), "_range": F.spark_partition_id()})
-    )
-    whole_group = Window.partitionBy("_group")
+    stored = materialize(frame.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    piece = [*groups, "_range"]
+
+    whole_group = Window.partitionBy(*groups)
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        stored.groupBy("_group", "_range")
-        .agg(*[F.sum(amount).alias(amount) for amount in amounts])
-        .select(
-            "_group",
-            "_range",
-            *[F.coalesce(F.sum(amount).over(earlier_ranges), F.lit(0)).alias(f"{amount}_so_far") for amount in amounts],
-            *[F.sum(amount).over(whole_group).alias(f"{amount}_in_all") for amount in amounts],
-        )
+    range_sums = stored.groupBy(*piece).agg(*[F.sum(amount).alias(amount) for amount in amounts])
+    offsets = range_sums.select(
+        F.struct(*piece).alias("_piece"),
+        *[F.sum(amount).over(earlier_ranges).alias(f"_{amount}_before") for amount in amounts],
+        *[F.sum(amount).over(whole_group).alias(f"{amount}_in_all") for amount in amounts],
+    )
+
+    in_range = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), "_range").select(
+        *frame.columns,
+        F.struct(*piece).alias("_piece"),
+        *[F.sum(amount).over(in_range).alias(f"_{amount}_within") for amount in amounts],
+    )
+    return summed.join(offsets, "_piece", "left").select(
+        *frame.columns,
+        *[(F.zeroifnull(f"_{name}_before") + F.col(f"_{name}_within")).alias(f"{name}_so_far") for name in amounts],
+        *[f"{name}_in_all" for name in amounts],
     )
-    in_range = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    raised = {f"{amount}_so_far": F.col(f"{amount}_so_far") + F.sum(amount).over(in_range) for amount in amounts}
-    return stored.join(offsets, ["_group", "_range"]).withColumns(raised).drop("_group", "_range")
 
 
 def rank_in_group(groups: Sequence[str], order: Sequence[Column | str]) -> Column:

@@ -72,7 +72,8 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _restore(stacks: dict) -> Iterator[pa.RecordBatch]:
     for (_, channels), files in stacks.items():
         paths, scanlines = zip(*files)
-        images = unfilter(np.stack(scanlines), channels)[..., PNG_CHANNEL_ORDER[channels]]
+        restored = unfilter(np.stack(scanlines), channels)
+        images = np.stack([restored[..., channel] for channel in PNG_CHANNEL_ORDER[channels]], axis=-1)
         shape = {"height": images.shape[1], "width": images.shape[2], "channels": channels}
         rows = [{"path": path, **shape, "pixels": image.tobytes()} for path, image in zip(paths, images)]
         yield pa.RecordBatch.from_pylist(rows, IMAGE_SCHEMA)

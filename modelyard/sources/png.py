@@ -55,28 +55,44 @@ def read_scanlines(content: bytes | None) -> tuple[np.ndarray, int]:
 
 
 def unfilter(scanlines: np.ndarray, channels: int) -> np.ndarray:
-    """Restore the pixels of a stack of equally sized images, as ``[image, y, x, channel]``.
+    """Restore the pixels of a stack of equally sized images, as ``[image, y, x, channel]``."""
+    filters = scanlines[:, :, 0]
+    pixels = scanlines[:, :, 1:].reshape(*filters.shape, -1, channels).copy()
+    two_sided = filters.max(axis=1) >= AVERAGE
+    for restore, chosen in ((_restore_by_rows, ~two_sided), (_restore_by_diagonals, two_sided)):
+        if chosen.any():
+            pixels[chosen] = restore(pixels[chosen], filters[chosen])
+    return pixels
 
-    A pixel depends on its left, upper and upper left neighbours, so all pixels of one anti-diagonal, in all
-    images of the stack, are restored in one vectorised step.
-    """
-    n_images, height, line_length = scanlines.shape
-    width = (line_length - 1) // channels
+
+def _restore_by_rows(pixels: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """For images whose rows refer either to the left neighbour or to the upper one. Bytes wrap around."""
+    pixels[filters == SUB] = pixels[filters == SUB].cumsum(axis=1, dtype=np.uint8)
+    for y in range(1, pixels.shape[1]):
+        from_above = filters[:, y] == UP
+        pixels[from_above, y] += pixels[from_above, y - 1]
+    return pixels
+
+
+def _restore_by_diagonals(pixels: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """For any filters. The pixels of an anti-diagonal do not depend on each other, so they are restored at once."""
+    n_images, height, width, channels = pixels.shape
     framed = np.zeros((height + 1, width + 1, n_images, channels), np.int16)
-    framed[1:, 1:] = scanlines[:, :, 1:].reshape(n_images, height, width, channels).transpose(1, 2, 0, 3)
+    framed[1:, 1:] = pixels.transpose(1, 2, 0, 3)
     cells = framed.reshape(height + 1, width + 1, -1)
-    filters = np.repeat(scanlines[:, :, 0].T, channels, axis=1)
+    kinds = np.repeat(filters.T, channels, axis=1)
 
     for diagonal in range(height + width - 1):
         y = np.arange(max(diagonal - width + 1, 0), min(diagonal + 1, height))
         x = diagonal - y
-        left, up, corner, kind = cells[y + 1, x], cells[y, x + 1], cells[y, x], filters[y]
-        from_left, from_up, from_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
-        closest = np.where(
-            from_left <= np.minimum(from_up, from_corner), left, np.where(from_up <= from_corner, up, corner)
-        )
-        guess = (
-            (kind == SUB) * left + (kind == UP) * up + (kind == AVERAGE) * ((left + up) >> 1) + (kind == PAETH) * closest
-        )
+        left, up, corner = cells[y + 1, x], cells[y, x + 1], cells[y, x]
+        guesses = {SUB: left, UP: up, AVERAGE: (left + up) >> 1, PAETH: _paeth(left, up, corner)}
+        guess = sum((kinds[y] == kind) * value for kind, value in guesses.items())
         cells[y + 1, x + 1] = (cells[y + 1, x + 1] + guess) & 0xFF
-    return framed[1:, 1:].astype(np.uint8).transpose(2, 0, 1, 3)
+    return framed[1:, 1:].transpose(2, 0, 1, 3)
+
+
+def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """The neighbour closest to ``left + up - corner``, the first of the three on ties."""
+    off_left, off_up, off_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+    return np.where(off_left <= np.minimum(off_up, off_corner), left, np.where(off_up <= off_corner, up, corner))

@@ -86,11 +86,6 @@ def test_gap_up_to_sign(apply):
     assert gaps == [0, 2, 0, math.inf]
 
 
-@pytest.mark.parametrize("width", [3, vectors.MAX_UNROLLED_WIDTH + 1])
-def test_unrolled_dot_ignores_later_entries(apply, width):
-    assert apply(lambda _: vectors.unrolled_dot("value", "value", width), [[2.0] * 200], "array<double>") == [4 * width]
-
-
 def test_sparse_vector(apply):
     built = apply(lambda at: vectors.sparse_vector(5, at, at.cast("array<double>")), [[1, 4], []], "array<int>")
     assert built == [SparseVector(5, {1: 1.0, 4: 4.0}), SparseVector(5, {})]

@@ -124,7 +124,8 @@ def test_collect_bounded_refuses_instead_of_truncating(spark):
 
 @pytest.mark.parametrize("fetch_bytes", [matrix.MAX_FETCH_BYTES, 1])
 def test_matrix_sums_equal_numpy_with_and_without_a_merge_tree(spark, monkeypatch, fetch_bytes):
-    for name, value in {"MAX_FETCH_BYTES": fetch_bytes, "FAN_IN": 3, "SLICE_VALUES": 7, "BLOCK_VALUES": 20}.items():
+    limits = {"MAX_FETCH_BYTES": fetch_bytes, "MIN_TASK_BYTES": 1, "FAN_IN": 3, "SLICE_VALUES": 7, "BLOCK_VALUES": 20}
+    for name, value in limits.items():
         monkeypatch.setattr(matrix, name, value)
     rows = np.random.default_rng(0).normal(size=(200, 5))
     frame = small_table(spark, [(row,) for row in rows.tolist()], "v array<double>").repartition(7)

@@ -15,9 +15,9 @@ def column(spark, values, data_type="int"):
 
 @pytest.mark.parametrize("values", [[1, 2, 3, 4], [5], [1, 1, 1, 9], [1, 1, 9, 9], [3, 1, 2, 2, 8]])
 @pytest.mark.parametrize("max_values", [0, 100])
-def test_exact_median_in_one_task_and_spread_out(spark, values, max_values):
-    counts = statistics.value_counts(column(spark, values), "v")
-    assert statistics.exact_median(counts, max_values).first().median == np.median(values)
+def test_describe_with_the_median_in_one_task_and_spread_out(spark, values, max_values):
+    expected = (len(values), 1, min(values), max(values), np.mean(values), np.std(values), np.median(values))
+    assert statistics.describe(column(spark, [*values, None]), "v", max_values) == pytest.approx(expected)
 
 
 def test_every_gap_is_filled_with_the_median(spark):

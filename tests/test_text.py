@@ -8,8 +8,9 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
 
 from modelyard.jobs import post_models, post_models_sql, posts, posts_sql
+from modelyard.operators.hashing import HashedTfIdf
 from modelyard.operators.topics import TopicModel
-from modelyard.operators.vocabulary import HashedTfIdf, clean_tokens, find_rare_terms
+from modelyard.operators.vocabulary import clean_tokens, find_rare_terms
 from modelyard.plans.frames import small_table
 from tests.helpers import read_rows, sql
 

@@ -179,7 +179,7 @@ def test_faces(run):
 def test_posts(run, tiny):
     output = run("posts", "posts")
     assert_same_table(output["topic_sizes"], sql(tiny, posts_sql.LOAD_POST_FOLDERS))
-    assert_same_table(output["rare_words"], sql(tiny, posts_sql.RARE_WORDS))
+    assert_same_table(output["hashing/rare_terms"], sql(tiny, posts_sql.RARE_WORDS))
     assert output["vectors"].num_rows == output["corpus"].num_rows
 
 
