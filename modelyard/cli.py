@@ -1,6 +1,7 @@
-"""The command line: run a whole workflow or a single query on tables or raw files."""
+"""The command line: run a workflow or a single query on tables or raw files, or catch up on a stream."""
 
 import argparse
+import ast
 import inspect
 from collections.abc import Callable, Sequence
 
@@ -24,8 +25,8 @@ from modelyard.jobs import (
     viewers,
 )
 from modelyard.session import build_session
-from modelyard.sources.tables import Tables
 from modelyard.streaming import scoring, totals
+from modelyard.streaming.inbox import read_inbox
 
 BATCH_MODULES = (
     feeds,
@@ -45,8 +46,17 @@ BATCH_MODULES = (
     post_models,
 )
 WORKFLOWS = {module.__name__.rpartition(".")[2]: module.run for module in BATCH_MODULES}
+WORKFLOWS["face_pixels"] = faces.store_pixels
 DEFAULT_WORKFLOW = "movies"
 
+# Each streaming job with the table whose files it reads.
+STREAMS = {
+    "viewer_totals": (totals.update_viewer_totals, "ratings"),
+    "period_counts": (totals.update_period_counts, "ratings"),
+    "page_scores": (scoring.score_arriving_pages, "page_records"),
+    "topic_labels": (scoring.label_arriving_posts, "posts"),
+}
+
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``(spark, tables)`` in a job module that returns a result frame, by name."""
@@ -61,20 +71,33 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run what it names."""
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for kind, functions in {"run": WORKFLOWS, "query": queries()}.items():
-            for name, function in functions.items():
-                print(f"{kind} {name}: {inspect.getdoc(function).splitlines()[0].replace('``', '')}")
-        return
-
-    spark = build_session()
-    tables: Tables = options.data or dict(options.table)
-    if options.command == "run":
-        WORKFLOWS[options.workflow](spark, tables, options.output)
-    elif options.output:
-        queries()[options.query](spark, tables).write.parquet(options.output)
+    options.action(options)
+
+
+def _list(_: argparse.Namespace) -> None:
+    streams = {name: job for name, (job, _) in STREAMS.items()}
+    for command, functions in {"run": WORKFLOWS, "query": queries(), "stream": streams}.items():
+        for name, function in functions.items():
+            print(f"{command} {name}: {inspect.getdoc(function).splitlines()[0].replace('``', '')}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    WORKFLOWS[options.workflow](build_session(), options.data or dict(options.table), options.output)
+
+
+def _query(options: argparse.Namespace) -> None:
+    parameters = {name: _literal(text) for name, text in options.set}
+    result = queries()[options.query](build_session(), options.data or dict(options.table), **parameters)
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        queries()[options.query](spark, tables).show()
+        result.show()
+
+
+def _stream(options: argparse.Namespace) -> None:
+    job, table = STREAMS[options.job]
+    model = [options.model] if "model" in options else []
+    job(read_inbox(build_session(), table, options.inbox, options.files_per_batch), *model, options.output)
 
 
 def _is_query(function: Callable) -> bool:
@@ -86,11 +109,18 @@ def _is_query(function: Callable) -> bool:
     )
 
 
-def _named_path(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, not {text!r}")
-    return name, path
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _literal(text: str) -> object:
+    try:
+        return ast.literal_eval(text)
+    except (SyntaxError, ValueError):
+        return text
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -98,16 +128,32 @@ def _parser() -> argparse.ArgumentParser:
     choice = inputs.add_mutually_exclusive_group(required=True)
     choice.add_argument("--data", metavar="FOLDER", help="a folder that holds <table>.parquet for each table")
     choice.add_argument(
-        "--table", metavar="NAME=PATH", type=_named_path, action="append", help="one table, as Parquet or raw files"
+        "--table", metavar="NAME=PATH", type=_assignment, action="append", help="one table, as Parquet or raw files"
     )
 
     parser = argparse.ArgumentParser(prog="modelyard", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the workflows and queries")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the workflows, queries and streaming jobs").set_defaults(action=_list)
+
     run = commands.add_parser("run", parents=[inputs], help="run a workflow and write all it delivers")
     run.add_argument("workflow", nargs="?", choices=WORKFLOWS, default=DEFAULT_WORKFLOW)
     run.add_argument("--output", metavar="FOLDER", required=True, help="a new folder for the results")
+    run.set_defaults(action=_run)
+
     query = commands.add_parser("query", parents=[inputs], help="run one query")
     query.add_argument("query", choices=queries(), metavar="QUERY")
+    query.add_argument("--set", metavar="NAME=VALUE", type=_assignment, action="append", default=[], help="a parameter")
     query.add_argument("--output", metavar="FOLDER", help="write Parquet here instead of showing the first rows")
+    query.set_defaults(action=_query)
+
+    stream = commands.add_parser("stream", help="process the files that have arrived since the last run")
+    stream.set_defaults(action=_stream)
+    jobs = stream.add_subparsers(dest="job", required=True)
+    for name, (function, table) in STREAMS.items():
+        job = jobs.add_parser(name)
+        job.add_argument("--inbox", metavar="FOLDER", required=True, help=f"where Parquet files of {table} arrive")
+        job.add_argument("--output", metavar="FOLDER", required=True, help="the same folder on every run")
+        job.add_argument("--files-per-batch", metavar="N", type=int)
+        if "model_folder" in inspect.signature(function).parameters:
+            job.add_argument("--model", metavar="FOLDER", required=True, help="a model that a workflow stored")
     return parser

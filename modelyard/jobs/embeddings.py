@@ -48,7 +48,8 @@ def factor_ranking_map(spark: SparkSession, tables: Tables) -> DataFrame:
     viewers, items = _viewers_and_items(read_vectors(spark, tables).withColumnRenamed("label", "truth_key"))
     truth = items.select("truth_key", F.col("id").alias("item_id"))
     means = mean_precision(factor_precision(viewers, items, truth, CUTOFFS))
-    return with_totals(means, items.agg(F.count("*").alias("n_items"))).select("n_viewers", "n_items", *means.columns[1:])
+    n_items = items.agg(F.count("*")).scalar()
+    return means.select("n_viewers", n_items.alias("n_items"), *means.drop("n_viewers").columns)
 
 
 def vector_kmeans(spark: SparkSession, tables: Tables, k: int = 5) -> DataFrame:

@@ -56,4 +56,6 @@ nearest AS (
 SELECT *, sum(distance) OVER () AS total_cost FROM nearest
 """
 
-MATRIX_CSV_EXCHANGE = f"WITH {_VECTORS} SELECT vec_id, unnest(range(64))::INT AS col_idx, unnest(v) AS entry FROM vectors"
+MATRIX_CSV_EXCHANGE = f"""
+WITH {_VECTORS} SELECT vec_id, unnest(range(64))::INT AS col_idx, unnest(v) AS entry FROM vectors
+"""

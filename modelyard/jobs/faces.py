@@ -3,7 +3,6 @@
 Every file that decodes counts, copies included.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from modelyard.operators.decomposition import (
 )
 from modelyard.operators.pixels import colour_totals, grey_vectors
 from modelyard.plans.arrow import map_matrix
-from modelyard.plans.frames import small_table, spread, with_totals
+from modelyard.plans.frames import small_table, with_totals
 from modelyard.plans.joins import lookup
 from modelyard.plans.matrix import TallMatrix
 from modelyard.plans.shared import materialize
@@ -40,7 +39,7 @@ def read_portraits(spark: SparkSession, tables: Tables) -> DataFrame:
     """The decoded files, from a folder tree of PNG and JPEG images or from the table of file contents."""
     if folder := raw_path(tables, "face_files"):
         return read_image_folder(spark, folder)
-    return decode_images(spread(read_table(spark, tables, "face_files"), "path"))
+    return decode_images(read_table(spark, tables, "face_files"))
 
 
 def list_face_files(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -61,9 +60,8 @@ def list_face_files(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def decode_face_images(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether each file decodes and, if so, its size and the totals of its colour channels."""
-    return colour_totals(read_portraits(spark, tables)).select(
-        "path", F.col("problem").isNull().alias("decoded"), "width", "height", "channels", "red_sum", "green_sum", "blue_sum"
-    )
+    images = colour_totals(read_portraits(spark, tables)).withColumn("decoded", F.col("problem").isNull())
+    return images.select("path", "decoded", "width", "height", "channels", "red_sum", "green_sum", "blue_sum")
 
 
 def face_pixel_vectors(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -105,7 +105,8 @@ class PageClassifiers:
     def classify(self, pages: DataFrame) -> DataFrame:
         """``(page_id, label, model, prediction)`` for every page and model, from one scan."""
         features = F.col("features")
-        verdicts = self.naive_bayes.classify(pages, clip_negative(features)).withColumnRenamed("prediction", "naive_bayes")
+        verdicts = self.naive_bayes.classify(pages, clip_negative(features))
+        verdicts = verdicts.withColumnRenamed("prediction", "naive_bayes")
         for name, model in {"logistic": self.logistic, "svm": self.svm}.items():
             verdicts = model.score(verdicts, features).withColumn(name, predicted_class(F.col("margin")))
         verdicts = self.tree.transform(_for_trees(verdicts)).withColumn("tree", F.col("prediction").cast("int"))
@@ -163,8 +164,9 @@ def page_feature_set_comparison(spark: SparkSession, tables: Tables) -> DataFram
         "label",
         F.lit(1).alias("n"),
     )
-    bayes = category_bayes_verdicts(pages, "category", [1.0]).select(F.lit("category_bayes"), "prediction", "label", "n")
-    return binary_outcomes(logistic.union(bayes), ["variant"], "n").drop("tp", "fp", "fn", "tn")
+    bayes = category_bayes_verdicts(pages, "category", [1.0]).withColumn("variant", F.lit("category_bayes"))
+    verdicts = logistic.union(bayes.select(logistic.columns))
+    return binary_outcomes(verdicts, ["variant"], "n").drop("tp", "fp", "fn", "tn")
 
 
 def logistic_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -179,7 +181,7 @@ def logistic_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     ]
     pages = materialize(read_pages(spark, tables))
     areas = _logistic_areas(pages, pages, [setting for _, setting in grid])
-    rows = [(number, sweep, setting.iterations, setting.step, setting.l2) for number, (sweep, setting) in enumerate(grid)]
+    rows = [(number, sweep, one.iterations, one.step, one.l2) for number, (sweep, one) in enumerate(grid)]
     settings = small_table(spark, rows, "model_idx int, sweep string, rounds int, step double, l2 double")
     return settings.join(areas, "model_idx", "left").drop("model_idx")
 

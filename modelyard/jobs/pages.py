@@ -16,7 +16,7 @@ from modelyard.functions.parsing import DECIMAL_NUMBER, matches, unquote
 from modelyard.functions.vectors import clip_negative, norm, unit_vector
 from modelyard.operators.encoding import OneHot
 from modelyard.operators.metrics import curve_areas
-from modelyard.operators.sampling import check_split, part, random_split, split_name
+from modelyard.operators.sampling import check_split, complement, part, random_split, split_name
 from modelyard.operators.scaling import Standardizer
 from modelyard.operators.statistics import vector_summary
 from modelyard.plans.frames import spread, with_pinned
@@ -58,7 +58,7 @@ def read_pages(spark: SparkSession, tables: Tables) -> DataFrame:
 def set_aside(spark: SparkSession, tables: Tables, pages: DataFrame, output: str) -> None:
     """Write the records that are not among the usable ``pages``, untouched, and the numbers of both."""
     records = read_table(spark, tables, "page_records")
-    unusable = write_and_reopen(records.join(pages, "page_id", "left_anti"), f"{output}/unusable")
+    unusable = write_and_reopen(complement(records, pages, "page_id"), f"{output}/unusable")
     counts = pages.agg(F.count("*").alias("n_usable")).withColumn("n_unusable", unusable.agg(F.count("*")).scalar())
     write_tables(output, counts=counts, **bad_input_lines(spark, tables))
 
@@ -102,6 +102,14 @@ def page_features(spark: SparkSession, tables: Tables) -> DataFrame:
     return read_pages(spark, tables).withColumn("clipped", clip_negative(F.col("features")))
 
 
+def unusable_pages(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The records that no model is trained on, and whether their label, their features or both are at fault."""
+    pages = parse_pages(spread(read_table(spark, tables, "page_records"), "page_id"))
+    bad_label, bad_features = F.col("label").isNull(), F.col("features").isNull()
+    faults = {"bad_label": bad_label, "bad_features": bad_features}
+    return pages.where(bad_label | bad_features).withColumns(faults).select("page_id", *faults)
+
+
 def page_feature_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean, range, sample variance and number of non-zero values of each feature."""
     return vector_summary(read_pages(spark, tables), "features")
@@ -115,8 +123,8 @@ def page_features_standardized(spark: SparkSession, tables: Tables) -> DataFrame
 
 def page_features_unit_norm(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each usable page's features scaled to Euclidean length 1, with their original length."""
-    features = F.col("features")
-    return read_pages(spark, tables).select("page_id", norm(features).alias("norm"), unit_vector(features).alias("unit"))
+    pages, features = read_pages(spark, tables), F.col("features")
+    return pages.select("page_id", norm(features).alias("norm"), unit_vector(features).alias("unit"))
 
 
 def approx_feature_medians(spark: SparkSession, tables: Tables) -> DataFrame:

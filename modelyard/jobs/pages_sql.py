@@ -47,6 +47,12 @@ def standardized(pages: str, is_train: str, with_category: bool = True) -> str:
 
 PAGE_FEATURES = f"WITH {USABLE_PAGES} SELECT *, [greatest(v, 0) FOR v IN features] AS clipped FROM usable"
 
+UNUSABLE_PAGES = f"""
+WITH {USABLE_PAGES}
+SELECT page_id, label IS NULL AS bad_label, page_id NOT IN (SELECT page_id FROM scorable) AS bad_features
+FROM unquoted WHERE page_id NOT IN (SELECT page_id FROM usable)
+"""
+
 PAGE_FEATURE_SUMMARY = f"""
 WITH {USABLE_PAGES}
 SELECT feature_idx, count(*) AS n_rows, avg(v) AS mean_value, min(v) AS min_value, max(v) AS max_value,

@@ -58,7 +58,7 @@ def closest_terms(vectors: DataFrame, words: Sequence[str], k: int = N_SYNONYMS)
 
 
 def run(spark: SparkSession, tables: Tables, output: str) -> None:
-    """Fit and store the topic model, label and judge the test posts, and store word vectors."""
+    """Fit and store the topic model, label and evaluate the test posts, and store word vectors."""
     model = TopicModel.fit(read_posts(spark, tables, "train"))
     model.save(f"{output}/topic_model")
     labels = write_and_reopen(model.label(read_posts(spark, tables, "test")), f"{output}/test_labels")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.strings import path_segment
 from modelyard.functions.tokens import has_digit, is_short, is_stop_word, space_pieces, words
 from modelyard.operators.hashing import HashedTfIdf
-from modelyard.operators.sampling import times_drawn
+from modelyard.operators.sampling import sample_with_replacement, times_drawn
 from modelyard.operators.similarity import cosines_to, mean_cosines
 from modelyard.operators.vocabulary import Vocabulary, clean_tokens, find_rare_terms, is_rare, term_counts
 from modelyard.plans.frames import small_table, spread, stacked, with_totals
@@ -51,7 +51,9 @@ def load_post_folders(spark: SparkSession, tables: Tables, output: str | None =
         posts.select("post_set", "topic", path_segment(F.col("path"), 1).alias("name"), "text"),
         output or scratch_path(spark, "corpus"),
     )
-    topics = corpus.groupBy("post_set", "topic").agg(F.count("*").alias("n_posts"), F.sum(F.length("text")).alias("n_chars"))
+    topics = corpus.groupBy("post_set", "topic").agg(
+        F.count("*").alias("n_posts"), F.sum(F.length("text")).alias("n_chars")
+    )
     return topics.withColumn("rank", rank_in_group(["post_set"], [F.desc("n_posts"), "topic"]))
 
 
@@ -157,6 +159,11 @@ def token_sample(spark: SparkSession, tables: Tables, fraction: float = 0.3, see
     return tokens.groupBy("term").agg(F.count("*").alias("n_occurrences"), n_sampled.alias("n_sampled"))
 
 
+def sample_poisson(spark: SparkSession, tables: Tables, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A sample of the training posts with replacement, for reading by eye; ``copy`` numbers a post's draws."""
+    return sample_with_replacement(read_posts(spark, tables, "train").drop("post_set"), "path", fraction, seed)
+
+
 def approx_vocabulary_sizes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tokens and estimated distinct terms per topic, and for all posts under a null topic.
 

@@ -12,11 +12,19 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.jobs.rentals import HOLDOUT, HOLDOUT_SEED, RentalEncoder, read_hours, set_aside, tree_features
+from modelyard.functions.columns import constant_array
+from modelyard.jobs.rentals import HOLDOUT, HOLDOUT_SEED, TREE_FIELDS, RentalEncoder, read_hours, set_aside
 from modelyard.operators.descent import Descent, LinearModel, fit_linear_models, score_all
 from modelyard.operators.metrics import regression_errors
 from modelyard.operators.sampling import part, random_split, split_sizes
-from modelyard.operators.trees import DEFAULT_BINS, DEFAULT_DEPTH, grow_regressor, predict_at_depths
+from modelyard.operators.trees import (
+    DEFAULT_BINS,
+    DEFAULT_DEPTH,
+    NODE_SCHEMA,
+    grow_regressor,
+    node_table,
+    predict_at_depths,
+)
 from modelyard.plans.frames import concurrently, small_table, stacked, with_totals
 from modelyard.plans.shared import materialize
 from modelyard.sources.sinks import write_tables
@@ -24,6 +32,7 @@ from modelyard.sources.tables import Tables
 
 LEAST_SQUARES = Descent("squared", step=0.1)
 TARGETS = ("raw", "log")
+COMPARISON_SCHEMA = "model string, target string, n_rows bigint, mse double, mae double, rmsle double"
 
 ITERATION_COUNTS = (1, 5, 10, 20, 50, 100)
 STEPS = (0.01, 0.025, 0.05, 0.1, 1.0)
@@ -80,7 +89,7 @@ def rental_demand_models(spark: SparkSession, tables: Tables) -> DataFrame:
     """MSE, MAE and RMSLE of a linear model and a tree, each fitted to raw and to log demand."""
     hours = materialize(read_hours(spark, tables, min_count=1))
     if hours.isEmpty():
-        return small_table(spark, [], "model string, target string, n_rows bigint, mse double, mae double, rmsle double")
+        return small_table(spark, [], COMPARISON_SCHEMA)
     return _compare(hours, *_fit_all(hours, RentalEncoder.fit(hours)))
 
 
@@ -113,6 +122,17 @@ def rental_tree_predictions(spark: SparkSession, tables: Tables) -> DataFrame:
     return stacked("target", {tree.target: tree.predict(hours) for tree in trees})
 
 
+def rental_tree_nodes(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The splits and leaves of the tree for raw demand, with fields by name and each node's mean ``cnt``."""
+    hours = materialize(read_hours(spark, tables, min_count=1))
+    if hours.isEmpty():
+        nodes = small_table(spark, [], NODE_SCHEMA)
+    else:
+        nodes = node_table(spark, TreeDemand.fit(hours, "raw").model)
+    field = constant_array(TREE_FIELDS, "string")[F.col("feature_idx")].alias("field")
+    return nodes.select("node_id", "depth", field, "threshold", "n_rows", F.col("value").alias("mean_cnt"))
+
+
 def linear_schedule_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     """Holdout RMSLE by number of iterations at a small step, and by step at ten iterations."""
     by_iterations = [replace(LEAST_SQUARES, iterations=count, step=min(STEPS)) for count in ITERATION_COUNTS]
@@ -148,7 +168,8 @@ def rental_tree_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
         if n_bins == DEFAULT_BINS:
             scored = predict_at_depths(test, grow_regressor(train, max(TREE_DEPTHS)), TREE_DEPTHS)
         else:
-            scored = grow_regressor(train, max_bins=n_bins).transform(test).withColumn("max_depth", F.lit(DEFAULT_DEPTH))
+            tree = grow_regressor(train, DEFAULT_DEPTH, n_bins)
+            scored = tree.transform(test).withColumn("max_depth", F.lit(DEFAULT_DEPTH))
         return scored.select("max_depth", "cnt", "prediction")
 
     scored = concurrently(spark, *[partial(predictions, n_bins) for n_bins in BIN_COUNTS])
@@ -187,7 +208,7 @@ def _errors() -> list[Column]:
 
 
 def _for_trees(hours: DataFrame, target: str) -> DataFrame:
-    features = array_to_vector(tree_features())
+    features = array_to_vector(F.array(*TREE_FIELDS))
     return hours.select("record_id", "cnt", _label(target).alias("label"), features.alias("features"))
 
 

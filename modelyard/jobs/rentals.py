@@ -20,6 +20,8 @@ from modelyard.sources.tables import Tables, bad_input_lines, read_table
 
 HOLDOUT = {"test": 0.2, "train": 0.8}
 HOLDOUT_SEED = 42
+# Trees take the codes as plain numbers.
+TREE_FIELDS = (*RENTAL_CODES, *RENTAL_MEASURES)
 
 
 def is_usable(min_count: int) -> Column:
@@ -45,11 +47,6 @@ def set_aside(spark: SparkSession, tables: Tables, min_count: int, output: str)
     )
 
 
-def tree_features() -> Column:
-    """The codes as plain numbers, then the measures."""
-    return F.array(*RENTAL_CODES, *RENTAL_MEASURES)
-
-
 @dataclass(frozen=True)
 class RentalEncoder:
     """The features for linear models: a one-hot block for each code, then the measures."""
@@ -132,5 +129,5 @@ def _examples(hours: DataFrame, encoder: RentalEncoder) -> DataFrame:
         "record_id",
         F.col("cnt").cast("double").alias("label"),
         encoder.vector().alias("linear_features"),
-        tree_features().alias("tree_features"),
+        F.array(*TREE_FIELDS).alias("tree_features"),
     )

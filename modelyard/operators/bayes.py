@@ -55,9 +55,8 @@ class NaiveBayes:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``(label, feature_idx, n_rows, log_prior, log_likelihood)``."""
         rows = [
-            (label, position, n_rows, prior, likelihood)
-            for label, n_rows, prior, likelihoods in zip(self.labels, self.n_rows, self.log_priors, self.log_likelihoods)
-            for position, likelihood in enumerate(likelihoods)
+            (self.labels[number], position, self.n_rows[number], self.log_priors[number], likelihood)
+            for (number, position), likelihood in np.ndenumerate(self.log_likelihoods)
         ]
         schema = "label int, feature_idx int, n_rows bigint, log_prior double, log_likelihood double"
         return small_table(spark, rows, schema)

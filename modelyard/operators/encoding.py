@@ -58,7 +58,8 @@ class OneHot:
     def from_table(cls, table: DataFrame) -> "OneHot":
         """Rebuild an encoder from :meth:`to_table`."""
         levels = {}
-        for _, field, level in sorted(collect_bounded(table.select("position", "field", "level"), MAX_LEVELS, "levels")):
+        rows = collect_bounded(table.select("position", "field", "level"), MAX_LEVELS, "levels")
+        for _, field, level in sorted(rows):
             levels.setdefault(field, []).append(level)
         return cls(levels, table.schema["level"].dataType.simpleString())
 

@@ -34,7 +34,8 @@ def bucket_statistics(documents: DataFrame, groups: Sequence[str], n_buckets: in
     def bag(hashed: Column, start: Column, end: Column) -> Column:
         return F.concat_ws(" ", F.slice(hashed, start + 1, end - start)["term"])
 
-    hashed = F.transform(content_words(F.col("text")), lambda term: F.struct(bucket_of(term, n_buckets), term.alias("term")))
+    words = content_words(F.col("text"))
+    hashed = F.transform(words, lambda term: F.struct(bucket_of(term, n_buckets), term.alias("term")))
     bags = map_runs(F.sort_array(hashed), lambda entry: entry["bucket"], bag)
     contents = materialize(
         documents.select(*groups, F.explode(bags).alias("bag"))
@@ -69,12 +70,13 @@ class HashedTfIdf:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "HashedTfIdf":
         """Read a model that :meth:`save` wrote."""
-        rare_terms, buckets, sizes = (spark.read.parquet(f"{folder}/{name}") for name in ("rare_terms", "buckets", "sizes"))
-        return cls(rare_terms, buckets, *sizes.first())
+        rare_terms, buckets = spark.read.parquet(f"{folder}/rare_terms"), spark.read.parquet(f"{folder}/buckets")
+        return cls(rare_terms, buckets, *spark.read.parquet(f"{folder}/sizes").first())
 
     def save(self, folder: str) -> None:
         """Write the model as Parquet tables."""
-        sizes = small_table(self.buckets.sparkSession, [(self.n_documents, self.n_buckets)], "n_documents bigint, n_buckets int")
+        spark = self.buckets.sparkSession
+        sizes = small_table(spark, [(self.n_documents, self.n_buckets)], "n_documents bigint, n_buckets int")
         write_tables(folder, rare_terms=self.rare_terms, buckets=self.buckets, sizes=sizes)
 
     def entries(self, documents: DataFrame) -> DataFrame:

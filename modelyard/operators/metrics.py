@@ -1,4 +1,4 @@
-"""Quality figures for predictions. Each works per group, so one pass judges many models."""
+"""Quality figures for predictions. Each works per group, so one pass evaluates many models."""
 
 from collections.abc import Sequence
 
@@ -33,7 +33,7 @@ def regression_errors(actual: Column, predicted: Column) -> list[Column]:
 
 
 def binary_outcomes(predictions: DataFrame, groups: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Judge a 0/1 ``prediction`` against a 0/1 ``label``; ``weight`` names the row count of aggregated rows.
+    """Compare a 0/1 ``prediction`` with a 0/1 ``label``; ``weight`` names the row count of aggregated rows.
 
     Gives the groups and :data:`OUTCOME_SCHEMA`. The areas lie under the curves through the single operating
     point, and are null unless both classes occur.

@@ -37,8 +37,9 @@ class Standardizer:
     def apply(self, vector: Column) -> Column:
         """The standardized vector."""
         means = constant_array(self.means)
-        deviations = constant_array(self.deviations)
-        return F.transform(vector, lambda x, i: F.when(deviations[i] > 0, (x - means[i]) / deviations[i]).otherwise(0.0))
+        scales = constant_array(1 / np.where(self.deviations > 0, self.deviations, np.inf))
+        # Adding 0 turns the -0.0 of a constant position into 0.0.
+        return F.transform(vector, lambda entry, at: (entry - means[at]) * scales[at] + 0.0)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``(position, mean, deviation)``."""

@@ -39,7 +39,7 @@ class Description(NamedTuple):
     median: float | None
 
 
-def describe(frame: DataFrame, value: Column | str, max_values_in_one_task: int = MAX_VALUES_IN_ONE_TASK) -> Description:
+def describe(frame: DataFrame, value: str, max_values_in_one_task: int = MAX_VALUES_IN_ONE_TASK) -> Description:
     """Exact figures from one scan.
 
     Spark's own exact percentile gathers all distinct values in one task, so it finds the median only while they

@@ -101,12 +101,13 @@ class TopicModel:
             _per_topic("sum(tf * coalesce(get(gains, {}), 0))", len(self.topics)).alias("gains"),
             F.sum(F.col("tf") * F.coalesce("weight", F.lit(self.unseen_weight))).alias("mass"),
         )
-        surprises = F.zip_with(
-            constant_array([topic.asDict() for topic in self.topics], f"struct<{TOPIC_SCHEMA}>"),
-            "gains",
-            lambda one, gain: F.struct(-(one.log_prior + one.log_floor * F.col("mass") + gain), one.topic.alias("topic")),
-        )
-        return evidence.select(*kept, F.array_min(surprises)["topic"].alias("predicted_topic"))
+
+        def surprise(topic: Column, gain: Column) -> Column:
+            return F.struct(-(topic.log_prior + topic.log_floor * F.col("mass") + gain), topic.topic.alias("topic"))
+
+        topics = constant_array([topic.asDict() for topic in self.topics], f"struct<{TOPIC_SCHEMA}>")
+        likeliest = F.array_min(F.zip_with(topics, "gains", surprise))["topic"]
+        return evidence.select(*kept, likeliest.alias("predicted_topic"))
 
     def _hashed_terms(self, documents: DataFrame) -> DataFrame:
         """The documents' other columns with ``bucket`` and ``tf``. Each document keeps a row, if only with tf 0."""

@@ -82,7 +82,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], width: int, packed: bool) -> Iterator[np.ndarray]:
-    block_rows = max(BLOCK_VALUES // width, 1)
+    block_rows = max(BLOCK_VALUES // max(width, 1), 1)
     for batch in batches:
         if packed:
             matrices = [np.frombuffer(value.as_py()).reshape(-1, width) for value in batch["rows"]]

@@ -87,7 +87,8 @@ def sorted_chunks(frame: DataFrame, key: str, value: str, size: int) -> DataFram
     single = (
         marked.where(F.col("length").isNull())
         .groupBy(key)
-        .agg(F.lit(0).alias("chunk"), F.sort_array(F.collect_list(value)).alias("entries"), F.count("*").alias("length"))
+        .agg(F.sort_array(F.collect_list(value)).alias("entries"), F.count("*").alias("length"))
+        .select(key, F.lit(0).alias("chunk"), "entries", "length")
     )
 
     runs = marked.where(F.col("length").isNotNull()).groupBy(key, value).agg(F.count("*").alias("copies"))

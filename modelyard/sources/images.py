@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from modelyard.sources.png import read_scanlines, unfilter
+from modelyard.plans.frames import spread
+from modelyard.plans.shared import scratch_path
+from modelyard.sources import png
 
 IMAGE_SCHEMA = pa.schema(
     {
@@ -27,15 +29,19 @@ IMAGE_SCHEMA = pa.schema(
 )
 # Where each stored channel sits in a PNG pixel, by number of channels.
 PNG_CHANNEL_ORDER = {1: [0], 3: [2, 1, 0], 4: [2, 1, 0, 3]}
+# The marks by which other formats are known.
+JPEG_START, JPEG_END, GIF_START = b"\xff\xd8\xff", b"\xff\xd9", b"GIF8"
 MAX_PENDING_BYTES = 32 * 2**20
 
 
 def read_image_folder(spark: SparkSession, pattern: str) -> DataFrame:
     """Decode the files below a folder or glob in the JVM: JPEG, PNG and whatever else Java reads."""
     files = spark.read.format("image").load(pattern, recursiveFileLookup=True).select("image.*")
+    # The source reports an escaped URI; the other readers give paths as they are listed.
+    path = F.url_decode(F.replace(F.regexp_replace("origin", ":///", ":/"), F.lit("+"), F.lit("%2B")))
     decoded = F.col("height") > 0
     return files.select(
-        F.url_decode(F.regexp_replace(F.replace("origin", F.lit("+"), F.lit("%2B")), ":///", ":/")).alias("path"),
+        path.alias("path"),
         F.when(decoded, F.col("width")).alias("width"),
         F.when(decoded, F.col("height")).alias("height"),
         F.when(decoded, F.col("nChannels")).alias("channels"),
@@ -45,8 +51,30 @@ def read_image_folder(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def decode_images(files: DataFrame) -> DataFrame:
-    """Decode ``(path, content)`` rows that hold 8-bit PNG files."""
-    return files.select("path", "content").mapInArrow(_decode, from_arrow_schema(IMAGE_SCHEMA))
+    """Decode ``(path, content)`` rows.
+
+    Plain 8-bit PNG is decoded where it lies. Any JPEG, GIF or other kind of PNG is first written to the shared
+    folder, because Spark's image source reads only files.
+    """
+    content = F.col("content")
+    plain_png = F.substring(content, png.FORMAT.start + 1, png.FORMAT.stop - png.FORMAT.start).isin(*png.CHANNELS)
+    needs_jvm = (
+        (F.startswith(content, F.lit(png.FILE_START)) & ~plain_png)
+        | (F.startswith(content, F.lit(JPEG_START)) & F.contains(content, F.lit(JPEG_END)))
+        | F.startswith(content, F.lit(GIF_START))
+    ).eqNullSafe(True)
+    decoded = spread(files.where(~needs_jvm), "path").mapInArrow(_decode, from_arrow_schema(IMAGE_SCHEMA))
+    others = files.where(needs_jvm)
+    return decoded if others.isEmpty() else decoded.unionByName(_decode_through_files(others))
+
+
+def _decode_through_files(files: DataFrame) -> DataFrame:
+    """The text writer stores a value's bytes as they are; the line break that it adds bothers no decoder."""
+    spark, folder = files.sparkSession, scratch_path(files.sparkSession, "images")
+    keyed = files.withColumn("key", F.sha2("path", 256))
+    keyed.select("key", F.col("content").cast("string")).write.partitionBy("key").text(folder)
+    decoded = read_image_folder(spark, folder).withColumn("key", F.regexp_extract("path", r"/key=(\w+)/[^/]+$", 1))
+    return keyed.select("key", "path").join(decoded.drop("path").hint("merge"), "key").drop("key")
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +84,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         failures = []
         for file in batch.to_pylist():
             try:
-                scanlines, channels = read_scanlines(file["content"])
+                scanlines, channels = png.read_scanlines(file["content"])
             except ValueError as problem:
                 failures.append({"path": file["path"], "problem": str(problem)})
                 continue
@@ -72,7 +100,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _restore(stacks: dict) -> Iterator[pa.RecordBatch]:
     for (_, channels), files in stacks.items():
         paths, scanlines = zip(*files)
-        restored = unfilter(np.stack(scanlines), channels)
+        restored = png.unfilter(np.stack(scanlines), channels)
         images = np.stack([restored[..., channel] for channel in PNG_CHANNEL_ORDER[channels]], axis=-1)
         shape = {"height": images.shape[1], "width": images.shape[2], "channels": channels}
         rows = [{"path": path, **shape, "pixels": image.tobytes()} for path, image in zip(paths, images)]

@@ -2,16 +2,18 @@
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 # Every PNG file starts with the signature and the head of its IHDR chunk.
 FILE_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
-HEADER = ">IIBBBBB4x"
+# The header's bit depth, colour type, compression, filter method and interlacing.
+FORMAT = slice(24, 29)
+# Channels of the plain formats: grey, colour, and colour with alpha.
+CHANNELS = {bytes([8, 0, 0, 0, 0]): 1, bytes([8, 2, 0, 0, 0]): 3, bytes([8, 6, 0, 0, 0]): 4}
 CHUNK_HEAD = ">I4s"
 CHECKSUM_BYTES = 4
-# Channels by PNG colour type: grey, colour, and colour with alpha.
-CHANNELS = {0: 1, 2: 3, 6: 4}
 SUB, UP, AVERAGE, PAETH = 1, 2, 3, 4
 MAX_IMAGE_BYTES = 2**28
 
@@ -23,27 +25,17 @@ def read_scanlines(content: bytes | None) -> tuple[np.ndarray, int]:
     """
     if not content:
         raise ValueError("no content")
-    position = len(FILE_START) + struct.calcsize(HEADER)
-    if not content.startswith(FILE_START) or len(content) < position:
-        raise ValueError("not a PNG image")
-    width, height, bits, colour_type, *methods = struct.unpack_from(HEADER, content, len(FILE_START))
-    if bits != 8 or colour_type not in CHANNELS or any(methods):
-        raise ValueError("unsupported kind of PNG")
-    n_bytes = height * (1 + width * CHANNELS[colour_type])
+    channels = CHANNELS.get(content[FORMAT])
+    if not content.startswith(FILE_START) or channels is None:
+        raise ValueError("not a readable image")
+    width, height = struct.unpack_from(">II", content, len(FILE_START))
+    n_bytes = height * (1 + width * channels)
     if width == 0 or not 0 < n_bytes <= MAX_IMAGE_BYTES:
         raise ValueError("implausible size")
 
-    compressed = bytearray()
-    while position + struct.calcsize(CHUNK_HEAD) <= len(content):
-        length, kind = struct.unpack_from(CHUNK_HEAD, content, position)
-        position += struct.calcsize(CHUNK_HEAD)
-        if kind == b"IDAT":
-            compressed += content[position : position + length]
-        position += length + CHECKSUM_BYTES
-
     inflater = zlib.decompressobj()
     try:
-        inflated = inflater.decompress(compressed, n_bytes + 1)
+        inflated = inflater.decompress(b"".join(_data_chunks(content)), n_bytes + 1)
     except zlib.error as error:
         raise ValueError("damaged pixel data") from error
     if len(inflated) != n_bytes or not inflater.eof:
@@ -51,7 +43,7 @@ def read_scanlines(content: bytes | None) -> tuple[np.ndarray, int]:
     scanlines = np.frombuffer(inflated, np.uint8).reshape(height, -1)
     if scanlines[:, 0].max() > PAETH:
         raise ValueError("damaged pixel data")
-    return scanlines, CHANNELS[colour_type]
+    return scanlines, channels
 
 
 def unfilter(scanlines: np.ndarray, channels: int) -> np.ndarray:
@@ -65,6 +57,15 @@ def unfilter(scanlines: np.ndarray, channels: int) -> np.ndarray:
     return pixels
 
 
+def _data_chunks(content: bytes) -> Iterator[bytes]:
+    position = FORMAT.stop + CHECKSUM_BYTES
+    while (start := position + struct.calcsize(CHUNK_HEAD)) <= len(content):
+        length, kind = struct.unpack_from(CHUNK_HEAD, content, position)
+        if kind == b"IDAT":
+            yield content[start : start + length]
+        position = start + length + CHECKSUM_BYTES
+
+
 def _restore_by_rows(pixels: np.ndarray, filters: np.ndarray) -> np.ndarray:
     """For images whose rows refer either to the left neighbour or to the upper one. Bytes wrap around."""
     pixels[filters == SUB] = pixels[filters == SUB].cumsum(axis=1, dtype=np.uint8)

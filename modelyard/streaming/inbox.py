@@ -12,7 +12,8 @@ from modelyard.sources.tables import Tables, raw_path, read_table, table_path
 
 def read_inbox(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files that land in ``folder``, with the declared schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limits).parquet(folder)
 
 
 def replay(spark: SparkSession, tables: Tables, name: str, n_batches: int = 3) -> DataFrame:

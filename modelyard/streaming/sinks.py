@@ -1,5 +1,6 @@
 """Streaming sinks that neither lose nor double a row when a job stops at any point and is started again."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,19 +17,20 @@ class KeyedTable:
     """A Parquet table that is upserted by key, with one partition per batch; a key's latest row counts.
 
     Nothing is rewritten or removed. When a batch is repeated after a failure, only the keys that its earlier
-    attempt did not store are added.
+    attempt did not store are added. Every ``full_every``-th batch also carries over the unchanged keys, so a
+    reader never needs the partitions before it and they can be archived.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
+    full_every: int = 100
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store one batch of rows, at most one per key."""
-        spark, partition = changed.sparkSession, f"{self.path}/batch={batch_id}"
-        if path_exists(spark, partition):
-            changed = changed.join(spark.read.schema(self.schema).parquet(partition), list(self.keys), "left_anti")
-        changed.write.parquet(partition, mode="append")
+        self._add_missing(changed, batch_id)
+        if batch_id and batch_id % self.full_every == 0:
+            self._add_missing(self.read(changed.sparkSession), batch_id)
 
     def writer(self, stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
         """A writer that upserts the stream's changed rows, after passing each batch through ``per_batch``."""
@@ -43,7 +45,16 @@ class KeyedTable:
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         versions = spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
-        return top_per_group(versions, self.keys, [F.desc("batch")], 1, "_age").drop("batch", "_age")
+        newest = max((int(re.findall(r"/batch=(\d+)/", file)[-1]) for file in versions.inputFiles()), default=0)
+        # The newest batch may still be incomplete, so reading starts at the last full one before it.
+        needed = versions.where(F.col("batch") >= (newest - 1) // self.full_every * self.full_every)
+        return top_per_group(needed, self.keys, [F.desc("batch")], 1, "_age").drop("batch", "_age")
+
+    def _add_missing(self, rows: DataFrame, batch_id: int) -> None:
+        spark, partition = rows.sparkSession, f"{self.path}/batch={batch_id}"
+        if path_exists(spark, partition):
+            rows = rows.join(spark.read.schema(self.schema).parquet(partition), list(self.keys), "left_anti")
+        rows.write.parquet(partition, mode="append")
 
 
 def drain(writer: DataStreamWriter, progress: str) -> None:

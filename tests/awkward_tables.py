@@ -67,7 +67,8 @@ def page_records(rng):
         label = int(rng.integers(2))
         category = ('"news"', "news", '"?"', None, ' "Arts"', '""')[rng.integers(6)]
         records.append((page_id, category, features(f'"{label + rng.normal():.2f}"'), f'"{label}"'))
-    firsts = ['"?"', '""8.7E-05""', ' +1. ', '".5"', '"-0"', '1"2', " ?", "", None, "NaN", "1e999", "1d", "0x1p3", "1\n"]
+    firsts = ['"?"', '""8.7E-05""', " +1. ", '".5"', '"-0"', '1"2']
+    firsts += [" ?", "", None, "NaN", "1e999", "1d", "0x1p3", "1\n"]
     records += [(100 + n, "news", features(first), "1") for n, first in enumerate(firsts)]
     records += [(200 + n, "news", features("1"), label) for n, label in enumerate([None, '"?"', " 1", "1.0", "2"])]
     return records + [
@@ -134,7 +135,10 @@ def feed_lines():
         ],
         "viewers": ['1|24|M| "cook"|00123|more', "2||||", "3|x|F|cook|1", "4|5|F|cook", "id|age|sex|job|zip"],
         "movies": ["1|Up (1995)|1995|||0|1", "2||||", "3|X|1995|||", "4|X|1995|||01", "5|X|1995|", '"6"|X|1995|||1'],
-        "rentals": [hour, hour + ",", hour[:-3], "8" + "," * 16, *(hour.replace("0.27", x) for x in ("-1E-2", "inf", " 1"))],
+        "rentals": [
+            *(hour, hour + ",", hour[:-3], "8" + "," * 16),
+            *(hour.replace("0.27", measure) for measure in ("-1E-2", "inf", " 1")),
+        ],
     }
     return [(feed, f"{feed}.txt", line) for feed, some in lines.items() for line in [*some, None, ""]]
 

@@ -70,13 +70,18 @@ def test_a_folder_tree_decodes_like_the_table(spark, small, tmp_path):
     assert sorted(column(faces.list_face_files(spark, tree), "n_bytes")) == sorted(map(len, files.values()))
 
 
-def test_a_folder_tree_may_hold_jpeg_files(spark, tmp_path):
-    (tmp_path / "flat.png").write_bytes(png_bytes(np.full((16, 16, 3), [200, 100, 50])))
-    java = spark._jvm
-    image = java.javax.imageio.ImageIO.read(java.java.io.File(str(tmp_path / "flat.png")))
-    java.javax.imageio.ImageIO.write(image, "jpg", java.java.io.File(str(tmp_path / "flat.jpg")))
-    jpeg, lossless = column(faces.face_pixel_vectors(spark, {"face_files": str(tmp_path)}), "pixels")
-    np.testing.assert_allclose(jpeg, lossless, atol=2)
+def test_jpeg_gif_and_palette_images_decode_from_a_folder_and_from_a_table(spark, tables, tmp_path):
+    tree, java = tmp_path / "tree", spark._jvm
+    tree.mkdir()
+    (tree / "plain.png").write_bytes(png_bytes(np.full((16, 16, 3), [200, 100, 50])))
+    for source, target in [("plain.png", "lossy.jpg"), ("plain.png", "old.gif"), ("old.gif", "palette.png")]:
+        image = java.javax.imageio.ImageIO.read(java.java.io.File(str(tree / source)))
+        java.javax.imageio.ImageIO.write(image, target[-3:], java.java.io.File(str(tree / target)))
+    rows = [(file.name, file.read_bytes()) for file in tree.iterdir()]
+    cut_short = ("cut.jpg", (tree / "lossy.jpg").read_bytes()[:-4])
+    for inputs in ({"face_files": str(tree)}, tables(face_files=[*rows, cut_short])):
+        pixels = column(faces.face_pixel_vectors(spark, inputs), "pixels")
+        np.testing.assert_allclose(pixels, np.full((4, 2500), 124), atol=2)
 
 
 def test_centring(spark, tiny, portraits):

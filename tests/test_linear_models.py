@@ -28,18 +28,26 @@ def fit(spark, settings):
 @pytest.mark.filterwarnings("ignore::FutureWarning")
 def test_a_mixed_grid_equals_sparks_single_trainers(spark):
     points = spark.sparkContext.parallelize([LabeledPoint(label, row) for label, row in zip(LABELS, FEATURES)], 2)
-    grid = {
-        Descent("logistic", 5): (LogisticRegressionWithSGD, {"regType": None}),
-        Descent("logistic", 30, l2=0.5, tolerance=0.01): (LogisticRegressionWithSGD, {"regParam": 0.5}),
-        Descent("hinge", 4, l2=0.01): (SVMWithSGD, {}),
-        Descent("squared", 6, 0.1, l1=0.1): (LinearRegressionWithSGD, {"regType": "l1", "regParam": 0.1}),
-        Descent("squared", 3, 0.1, l2=1.0, intercept=True): (LinearRegressionWithSGD, {"regType": "l2", "regParam": 1.0}),
-    }
-    for model, (setting, (trainer, penalty)) in zip(fit(spark, list(grid)), grid.items()):
-        expected = trainer.train(
-            points, setting.iterations, setting.step, intercept=setting.intercept, convergenceTol=setting.tolerance, **penalty
+    trainers = {"logistic": LogisticRegressionWithSGD, "hinge": SVMWithSGD, "squared": LinearRegressionWithSGD}
+    grid = [
+        Descent("logistic", 5),
+        Descent("logistic", 30, l2=0.5, tolerance=0.01),
+        Descent("hinge", 4, l2=0.01),
+        Descent("squared", 6, 0.1, l1=0.1),
+        Descent("squared", 3, 0.1, l2=1.0, intercept=True),
+    ]
+    for model, setting in zip(fit(spark, grid), grid):
+        expected = trainers[setting.loss].train(
+            points,
+            setting.iterations,
+            setting.step,
+            regType="l1" if setting.l1 else "l2",
+            regParam=setting.l1 or setting.l2,
+            intercept=setting.intercept,
+            convergenceTol=setting.tolerance,
         )
-        np.testing.assert_allclose([*model.weights, model.intercept], [*expected.weights, expected.intercept], atol=1e-12)
+        np.testing.assert_allclose(model.weights, expected.weights.toArray(), atol=1e-12)
+        assert model.intercept == pytest.approx(expected.intercept, abs=1e-12)
 
 
 def test_least_squares_from_moments_equals_passes_over_the_rows(spark, monkeypatch):

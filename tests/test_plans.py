@@ -136,7 +136,7 @@ def test_matrix_sums_equal_numpy_with_and_without_a_merge_tree(spark, monkeypatc
 
 
 def test_tiles_are_bounded_and_hold_each_pair_of_a_cell_once(spark):
-    side = spark.range(300).select("id", F.array(F.lit(1.0)).alias("vector"), (F.col("id") % 10 > 7).cast("int").alias("cell"))
+    side = spark.range(300).selectExpr("id", "array(1D) AS vector", "int(id % 10 > 7) AS cell")
     tiles = defaultdict(lambda: ([], []))
     for row in Tiling.of(side, side, block_rows=50).rows.collect():
         tiles[row.tile][row.is_query].append(row.id)

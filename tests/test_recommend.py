@@ -32,7 +32,8 @@ def by_id(factors):
 def assert_users_are_optimal(ratings, users, items, penalty):
     for user, own in ratings.groupby("user"):
         vectors = items.loc[own.item].to_numpy()
-        best = np.linalg.solve(vectors.T @ vectors + penalty * len(own) * np.eye(items.shape[1]), vectors.T @ own.rating)
+        ridge = penalty * len(own) * np.eye(items.shape[1])
+        best = np.linalg.solve(vectors.T @ vectors + ridge, vectors.T @ own.rating)
         assert np.linalg.norm(users.loc[user] - best) < 1e-3 * np.linalg.norm(best)
 
 

@@ -64,11 +64,21 @@ def test_a_half_stored_batch_is_completed_without_doubles(spark, tmp_path):
     assert spark.read.parquet(table.path).count() == 4
 
 
+def test_partitions_before_a_full_batch_are_no_longer_needed(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), "key int, value int", ["key"], full_every=3)
+    for batch_id in range(5):
+        table.upsert(small_table(spark, [(batch_id, batch_id), (9, batch_id)], table.schema), batch_id)
+    assert sorted(table.read(spark).collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (9, 4)]
+    assert sorted(spark.read.parquet(f"{table.path}/batch=3").collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, 3)]
+
+
 @pytest.mark.parametrize("n_files", [1, 6])
 def test_replay_delivers_a_table_in_several_batches(spark, tmp_path, n_files):
     for number in range(n_files):
-        write_rows(tmp_path / "ratings.parquet" / f"{number}.parquet", "ratings", [(number, n, 1, 1) for n in range(30)])
+        rows = [(number, n, 1, 1) for n in range(30)]
+        write_rows(tmp_path / "ratings.parquet" / f"{number}.parquet", "ratings", rows)
     sizes = []
-    writer = replay(spark, str(tmp_path), "ratings").writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    stream = replay(spark, str(tmp_path), "ratings")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     drain(writer, str(tmp_path / "progress"))
     assert len(sizes) == 3 and sum(sizes) == 30 * n_files

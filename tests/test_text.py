@@ -1,17 +1,23 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
+from pyspark.sql import functions as F
 
+from modelyard.functions.tokens import words
 from modelyard.jobs import post_models, post_models_sql, posts, posts_sql
 from modelyard.operators.hashing import HashedTfIdf
 from modelyard.operators.topics import TopicModel
 from modelyard.operators.vocabulary import clean_tokens, find_rare_terms
+from modelyard.operators.word_vectors import learn_word_vectors
 from modelyard.plans.frames import small_table
+from modelyard.plans.shared import materialize
 from tests.helpers import read_rows, sql
 
 
@@ -27,11 +33,13 @@ def test_rare_words_go_and_unseen_words_stay(spark):
 
 
 @pytest.mark.parametrize("n_buckets", [64, 2**18])
-def test_hashed_entries_add_up_collisions(spark, tiny, n_buckets):
+def test_hashed_entries_add_up_collisions(spark, tiny, tmp_path, n_buckets):
     train = posts.read_posts(spark, tiny, "train")
-    entries = HashedTfIdf.fit(train, n_buckets).entries(posts.read_posts(spark, tiny)).toArrow().to_pandas()
+    HashedTfIdf.fit(train, n_buckets).save(str(tmp_path))
+    entries = HashedTfIdf.load(spark, str(tmp_path)).entries(posts.read_posts(spark, tiny)).toArrow().to_pandas()
     expected = sql(tiny, posts_sql.POST_TFIDF).to_pandas()
-    assert sorted(zip(entries.path, entries.term, entries.term_count)) == sorted(zip(expected.path, expected.term, expected.tf))
+    counts = sorted(zip(entries.path, entries.term, entries.term_count))
+    assert counts == sorted(zip(expected.path, expected.term, expected.tf))
     assert entries.bucket.between(0, n_buckets - 1).all() and entries.groupby("term").bucket.nunique().max() == 1
     assert (entries.bucket_tf == entries.groupby(["path", "bucket"]).term_count.transform("sum")).all()
     df = entries.bucket.map(entries[entries.path.str.contains("/train/")].groupby("bucket").path.nunique()).fillna(0)
@@ -47,13 +55,14 @@ def test_the_topic_model_equals_sparks_naive_bayes_on_the_same_vectors(spark, ti
     vectors.unpersist()
 
     TopicModel.fit(train, n_buckets=512).save(str(tmp_path / "model"))
-    assert dict(TopicModel.load(spark, str(tmp_path / "model")).label(everything.select("path", "text")).collect()) == expected
+    stored = TopicModel.load(spark, str(tmp_path / "model"))
+    assert dict(stored.label(everything.select("path", "text")).collect()) == expected
 
 
 @pytest.mark.parametrize("folder", ["small", "awkward"])
 def test_hashing_changes_few_topics(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    exact = {row["path"]: row["predicted_topic"] for row in sql(folder, post_models_sql.COLLISION_FREE_TOPICS).to_pylist()}
+    exact = dict(row.values() for row in sql(folder, post_models_sql.COLLISION_FREE_TOPICS).to_pylist())
     rows = post_models.topic_classifier(spark, folder).collect()
     assert sorted(row.path for row in rows) == sorted(path for path in exact if "/test/" in path)
     assert np.mean([row.predicted_topic == exact[row.path] for row in rows]) >= 0.95
@@ -72,7 +81,10 @@ def test_the_raw_baseline_is_as_accurate_as_a_plain_implementation(spark, small)
     def support(topic, pieces):
         return math.log(sizes[topic] + 0.1) + sum(math.log((counts[topic][p] + 0.1) / totals[topic]) for p in pieces)
 
-    accuracy = np.mean([max(sorted(sizes), key=lambda t: support(t, pieces)) == topic for topic, pieces in sets["test"]])
+    def likeliest(pieces):
+        return max(sorted(sizes), key=lambda topic: support(topic, pieces))
+
+    accuracy = np.mean([likeliest(pieces) == topic for topic, pieces in sets["test"]])
     report = post_models.text_cleaning_comparison(spark, small).toArrow().to_pandas()
     assert report[report.variant == "raw"].accuracy.iloc[0] == pytest.approx(accuracy, abs=0.03)
     assert sorted(report.variant.unique()) == ["clean", "raw"]
@@ -85,11 +97,19 @@ def test_token_sample_is_repeatable_and_near_its_expectation(spark, small):
     rows = sorted(posts.token_sample(spark, small).collect())
     counts = Counter(word for post in read_rows(small, "posts") if "/train/" in post["path"] for word in words_of(post))
     assert {row.term: row.n_occurrences for row in rows} == counts
-    assert sum(row.n_sampled for row in rows) == pytest.approx(0.3 * counts.total(), abs=5 * math.sqrt(0.3 * counts.total()))
+    expected = 0.3 * counts.total()
+    assert sum(row.n_sampled for row in rows) == pytest.approx(expected, abs=5 * math.sqrt(expected))
     assert any(row.n_sampled > row.n_occurrences for row in rows)
     assert rows == sorted(posts.token_sample(spark, small).collect())
 
 
+def test_sampled_posts_are_whole_training_posts(spark, small):
+    texts = {post["path"]: post["text"] for post in read_rows(small, "posts") if "/train/" in post["path"]}
+    drawn = posts.sample_poisson(spark, small).collect()
+    assert len(drawn) == pytest.approx(0.1 * len(texts), abs=5 * math.sqrt(0.1 * len(texts)))
+    assert all(row.text == texts[row.path] for row in drawn)
+
+
 def test_vocabulary_estimates_are_close_and_ignore_repeats_and_case(spark, medium, tables):
     corpus = read_rows(medium, "posts")[:4000] + [{"path": "x/wordless/1", "text": "..."}]
     terms = defaultdict(Counter)
@@ -106,18 +126,33 @@ def test_vocabulary_estimates_are_close_and_ignore_repeats_and_case(spark, mediu
     assert {row.topic: row.approx_terms for row in again} == {row.topic: row.approx_terms for row in estimates}
 
 
-def test_synonyms_come_from_the_same_made_up_vocabulary(spark, tables):
+# Two vocabularies that never meet in a post; all words but the first of each are made up.
+VOCABULARIES = {word: [word] + [word[:3] + letter for letter in ascii_lowercase] for word in ("hockey", "legislation")}
+
+
+def two_topic_corpus():
     rng = np.random.default_rng(0)
-    vocabularies = {word: [word] + [word[:3] + letter for letter in "abcdefghijklmnopqrstuvwx"] for word in ("hockey", "legislation")}
-    corpus = [
+    return [
         (f"train/{topic}/{n}", " ".join(rng.choice(vocabulary, 40)))
-        for topic, vocabulary in vocabularies.items()
+        for topic, vocabulary in VOCABULARIES.items()
         for n in range(800)
     ]
+
+
+def test_synonyms_come_from_the_same_vocabulary(spark, tables):
+    corpus = two_topic_corpus()
     folder = tables(posts=[*corpus, ("train/hockey/seldom", "seldom " * 4)])
     vectors = post_models.word_vectors(spark, folder).collect()
     assert {row.term: row.n_occurrences for row in vectors} == Counter(" ".join(text for _, text in corpus).split())
     assert {len(row.vector) for row in vectors} == {100}
     synonyms = sorted(post_models.word_synonyms(spark, folder).collect())
-    assert [(row.word, row.rank) for row in synonyms] == [(word, rank) for word in vocabularies for rank in range(1, 21)]
-    assert all(row.term in vocabularies[row.word][1:] for row in synonyms)
+    assert [(row.word, row.rank) for row in synonyms] == list(product(VOCABULARIES, range(1, 21)))
+    assert all(row.term in VOCABULARIES[row.word][1:] for row in synonyms)
+
+
+def test_terms_beyond_the_trained_vocabulary_get_vectors_from_their_contexts(spark):
+    extra = [("near", "hoca puck hocb " * 6), ("alone", "hermit " * 5)]
+    documents = small_table(spark, two_topic_corpus() + extra, "path string, text string")
+    vectors = materialize(learn_word_vectors(documents, words(F.col("text")), max_trained_terms=54))
+    assert [len(row.vector) for row in vectors.collect()] == [100] * 56
+    assert all(row.term in VOCABULARIES["hockey"] for row in post_models.closest_terms(vectors, ["puck"]).collect())

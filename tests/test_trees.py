@@ -1,11 +1,13 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from modelyard.jobs import ensembles, feeds_sql, page_models, pages_sql, rental_models, rental_models_sql, rentals_sql
+from modelyard.jobs.rentals import TREE_FIELDS
 from modelyard.operators.trees import grow_regressor, predict_at_depths
 from modelyard.plans.frames import small_table
 from tests.helpers import sql
@@ -89,6 +91,13 @@ def test_rental_trees_predict_their_leaf_means(spark, small):
     assert comparison["linear", "log"].rmsle == pytest.approx(linear["rmsle"][0].as_py())
 
 
+def test_rental_tree_nodes_split_the_named_fields(spark, small):
+    hours = pd.read_parquet(f"{small}/hourly_rentals.parquet", columns=[*TREE_FIELDS, "cnt"]).dropna().query("cnt > 0")
+    root, left, *_ = sorted(rental_models.rental_tree_nodes(spark, small).collect())
+    below = hours[hours[root.field] <= root.threshold]
+    assert (root.n_rows, left.n_rows, left.mean_cnt) == (len(hours), len(below), pytest.approx(below.cnt.mean()))
+
+
 def test_rental_tree_sweep(spark, small):
     rows = rental_models.rental_tree_sweep(spark, small).collect()
     rmsle = {(row.sweep, row.max_depth, row.max_bins): row.rmsle for row in rows}

@@ -22,9 +22,16 @@ from modelyard.jobs import (
     viewers_sql,
 )
 from modelyard.sources.libsvm import parse_examples
-from tests.helpers import assert_same_table, read_rows, sql
+from tests.helpers import assert_same_table, read_rows, sql, write_rows
 
-DELIMITERS = {"viewers": "|", "movies": "|", "genres": "|", "ratings": "\t", "page_records": "\t", "hourly_rentals": ","}
+DELIMITERS = {
+    "viewers": "|",
+    "movies": "|",
+    "genres": "|",
+    "ratings": "\t",
+    "page_records": "\t",
+    "hourly_rentals": ",",
+}
 
 
 @pytest.fixture(scope="module")
@@ -176,6 +183,13 @@ def test_faces(run):
     assert output.row("agreement") == {"n_rows": n_decoded, "n_agreeing": n_decoded, "same_directions": True}
 
 
+def test_face_pixels(run, awkward):
+    output = run("face_pixels", face_files=f"{awkward}/face_files.parquet")
+    decoded, problems = output["decoded=true"].to_pylist(), output["decoded=false"]["problem"].to_pylist()
+    assert all(len(row["pixels"]) == row["width"] * row["height"] * row["channels"] for row in decoded)
+    assert sorted(problems) == ["incomplete pixel data", "no content", "no content", "not a readable image"]
+
+
 def test_posts(run, tiny):
     output = run("posts", "posts")
     assert_same_table(output["topic_sizes"], sql(tiny, posts_sql.LOAD_POST_FOLDERS))
@@ -197,6 +211,18 @@ def test_an_existing_output_is_never_replaced(spark, tiny, tmp_path):
     assert Output(tmp_path)["shares"].num_rows == 5
 
 
+def test_query_parameters(spark, tiny, tmp_path):
+    main(["query", "viewer_age_histogram", "--data", tiny, "--set", "n_bins=3", "--output", str(tmp_path / "ages")])
+    assert Output(tmp_path)["ages"].num_rows == 3
+
+
+def test_a_stream_that_is_run_twice_counts_once(spark, tmp_path):
+    write_rows(tmp_path / "inbox" / "first.parquet", "ratings", [(1, 2, 3, 4), (1, 2, 5, 4)])
+    for _ in range(2):
+        main(["stream", "viewer_totals", "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path / "totals")])
+    assert Output(tmp_path).row("totals/table")["n_ratings"] == 2
+
+
 def test_listing_and_a_missing_table(spark, capsys):
     main(["list"])
     assert "query eigenfaces: " in capsys.readouterr().out
