@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant_array, floor_divide
+from modelyard.plans.frames import core_count
 from modelyard.plans.joins import lookup
 from modelyard.plans.shared import materialize
 
@@ -48,7 +49,7 @@ def running_totals(
     )
 
     in_range = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), "_range").select(
+    summed = stored.repartitionById(max(stored.rdd.getNumPartitions(), core_count(stored)), "_range").select(
         *frame.columns,
         F.struct(*piece).alias("_piece"),
         *[F.sum(amount).over(in_range).alias(f"_{amount}_within") for amount in amounts],

@@ -22,7 +22,7 @@ def score_arriving_pages(records: DataFrame, model_folder: str, output: str) ->
     spark = records.sparkSession
     scored = PageScorer.load(spark, model_folder).score(parse_pages(records))
     verdicts = scored.select("page_id", "probability", "prediction")
-    drain(verdicts.writeStream.format("parquet").option("path", f"{output}/table"), f"{output}/progress")
+    drain(spark, verdicts.writeStream.format("parquet").option("path", f"{output}/table"), f"{output}/progress")
     return spark.read.schema(verdicts.schema).parquet(f"{output}/table")
 
 
@@ -31,10 +31,11 @@ def label_arriving_posts(posts: DataFrame, model_folder: str, output: str) -> Da
 
     Labelling joins and aggregates within a post, so it runs on each batch and needs no streaming state.
     """
-    model = TopicModel.load(posts.sparkSession, model_folder)
+    spark = posts.sparkSession
+    model = TopicModel.load(spark, model_folder)
     table = KeyedTable(f"{output}/table", "path string, predicted_topic string", ["path"])
-    drain(table.writer(posts, lambda batch: model.label(spread(batch, "path"))), f"{output}/progress")
-    return table.read(posts.sparkSession)
+    drain(spark, table.writer(posts, lambda batch: model.label(spread(batch, "path"))), f"{output}/progress")
+    return table.read(spark)
 
 
 def stream_page_scoring(spark: SparkSession, tables: Tables) -> DataFrame:

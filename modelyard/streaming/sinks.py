@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from modelyard.plans.ordering import top_per_group
 from modelyard.plans.shared import path_exists
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -57,6 +59,18 @@ class KeyedTable:
         rows.write.parquet(partition, mode="append")
 
 
-def drain(writer: DataStreamWriter, progress: str) -> None:
-    """Process everything that has arrived since the run recorded in the folder ``progress``, then stop."""
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+def drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
+    """Process everything that has arrived since the run recorded in the folder ``progress``, then stop.
+
+    Adaptive execution cannot merge the partitions of streaming state, so a stream gets one per core unless the
+    session names their number.
+    """
+    unset = spark.conf.get(PARTITIONS_SETTING, None) is None
+    if unset:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    finally:
+        if unset:
+            spark.conf.unset(PARTITIONS_SETTING)
+    query.awaitTermination()

@@ -54,5 +54,5 @@ def stream_time_of_day_counts(spark: SparkSession, tables: Tables) -> DataFrame:
 def _upsert(aggregate: DataFrame, keys: list[str], output: str) -> DataFrame:
     columns = ", ".join(f"{name} {data_type}" for name, data_type in aggregate.dtypes)
     table = KeyedTable(f"{output}/table", columns, keys)
-    drain(table.writer(aggregate), f"{output}/progress")
+    drain(aggregate.sparkSession, table.writer(aggregate), f"{output}/progress")
     return table.read(aggregate.sparkSession)

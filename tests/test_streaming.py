@@ -80,5 +80,5 @@ def test_replay_delivers_a_table_in_several_batches(spark, tmp_path, n_files):
     sizes = []
     stream = replay(spark, str(tmp_path), "ratings")
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    drain(writer, str(tmp_path / "progress"))
+    drain(spark, writer, str(tmp_path / "progress"))
     assert len(sizes) == 3 and sum(sizes) == 30 * n_files
