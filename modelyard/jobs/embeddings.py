@@ -1,6 +1,6 @@
 """Scoring, searching, clustering and exporting vectors that were learned elsewhere.
 
-Where a job needs two sides, vectors with an even id are the viewers and those with an odd id the items.
+The table ``embeddings`` holds both sides of a recommender in one id space: even ids are viewers, odd ids items.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from modelyard.plans.frames import spread, with_totals
 from modelyard.plans.shared import materialize, scratch_path
 from modelyard.sources.matrix_csv import export_matrix
 from modelyard.sources.sinks import write_tables
-from modelyard.sources.tables import Tables, read_table
+from modelyard.sources.tables import Tables, is_named, read_table
 
 WIDTH = 64
 
@@ -28,8 +28,15 @@ def read_vectors(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def factor_top_items(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
-    """The ``k`` items with the highest dot product for every viewer."""
-    return best_matches(*_viewers_and_items(read_vectors(spark, tables)), k).toDF("user_id", "rank", "item_id", "score")
+    """The ``k`` items with the highest dot product for every viewer.
+
+    If ``tables`` names ``viewer_factors`` and ``movie_factors``, as the recommender writes them, those are scored.
+    """
+    if is_named(tables, "viewer_factors"):
+        viewers, items = read_table(spark, tables, "viewer_factors"), read_table(spark, tables, "movie_factors")
+    else:
+        viewers, items = _viewers_and_items(read_vectors(spark, tables))
+    return best_matches(viewers, items, k).toDF("user_id", "rank", "item_id", "score")
 
 
 def factor_neighbours(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
@@ -62,11 +69,16 @@ def vector_kmeans(spark: SparkSession, tables: Tables, k: int = 5) -> DataFrame:
 
 
 def nearest_centres(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each vector's nearest label mean, the squared distance to it, and the sum of all those distances."""
+    """Each vector's nearest centre, the squared distance to it, and the sum of all those distances.
+
+    The centres are the table ``centres`` if ``tables`` names one, and otherwise the mean vector of each label.
+    """
     vectors = read_vectors(spark, tables)
-    labelled = vectors.where(F.col("label").isNotNull()).groupBy(F.col("label").cast("bigint").alias("id"))
-    centres = materialize(labelled.agg(mean_vector("vector").alias("vector")))
-    nearest = materialize(best_matches(vectors, centres, 1, "closeness")).select(
+    if is_named(tables, "centres"):
+        centres = read_table(spark, tables, "centres")
+    else:
+        centres = materialize(vectors.where(F.col("label").isNotNull()).groupBy("label").agg(mean_vector("vector")))
+    nearest = materialize(best_matches(vectors, centres.toDF("id", "vector"), 1, "closeness")).select(
         F.col("id").alias("vec_id"), F.col("match_id").cast("int").alias("cluster"), F.abs("score").alias("distance")
     )
     return with_totals(nearest, nearest.agg(F.sum("distance").alias("total_cost")))

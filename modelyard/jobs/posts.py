@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.strings import path_segment
@@ -17,7 +17,7 @@ from modelyard.operators.sampling import sample_with_replacement, times_drawn
 from modelyard.operators.similarity import cosines_to, mean_cosines
 from modelyard.operators.vocabulary import Vocabulary, clean_tokens, find_rare_terms, is_rare, term_counts
 from modelyard.plans.frames import small_table, spread, stacked, with_totals
-from modelyard.plans.ordering import rank_in_group, top_per_group
+from modelyard.plans.ordering import rank_in_group
 from modelyard.plans.shared import materialize, scratch_path
 from modelyard.sources.folders import read_text_files
 from modelyard.sources.sinks import write_and_reopen, write_tables
@@ -82,19 +82,22 @@ def vocabulary_funnel(spark: SparkSession, tables: Tables) -> DataFrame:
 def top_terms(spark: SparkSession, tables: Tables, k: int = 20) -> DataFrame:
     """The ``k`` most and least frequent terms without digits, at successive stages of cleaning."""
     term, n = F.col("term"), F.col("n_occurrences")
-    counts = term_counts(read_posts(spark, tables, "train"), words(F.col("text"))).where(~has_digit(term))
-    meaningful = ~is_stop_word(term) & ~is_short(term)
+    counts = materialize(term_counts(read_posts(spark, tables, "train"), words(F.col("text")))).where(~has_digit(term))
+    no_stop_words = counts.where(~is_stop_word(term))
+    no_short = no_stop_words.where(~is_short(term))
+
+    def first(terms: DataFrame, order: Column) -> DataFrame:
+        return terms.withColumn("order", order).orderBy("order", term).limit(k)
+
     listings = {
-        "top_all": F.lit(True),
-        "top_no_stop_words": ~is_stop_word(term),
-        "top_no_short": meaningful,
-        "bottom_no_short": meaningful,
-        "bottom_no_rare": meaningful & ~is_rare(n),
+        "top_all": first(counts, -n),
+        "top_no_stop_words": first(no_stop_words, -n),
+        "top_no_short": first(no_short, -n),
+        "bottom_no_short": first(no_short, n),
+        "bottom_no_rare": first(no_short.where(~is_rare(n)), n),
     }
-    member_of = F.array_compact(F.array(*[F.when(admits, listing) for listing, admits in listings.items()]))
-    entries = counts.withColumn("listing", F.explode(member_of))
-    order = [F.when(F.col("listing").startswith("top"), -n).otherwise(n), term]
-    return top_per_group(entries, ["listing"], order, k).select("listing", "rank", "term", "n_occurrences")
+    rank = rank_in_group(["listing"], ["order", term])
+    return stacked("listing", listings).select("listing", rank.alias("rank"), term, n)
 
 
 def post_tokens(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -17,7 +17,9 @@ from modelyard.plans.matrix import TallMatrix
 MAX_SCATTER_WIDTH = 10_000
 # Singular values at or below this share of the largest are rounding noise.
 NEGLIGIBLE = 1e-6
-EXTRA_DIRECTIONS = 54
+MIN_ROWS_PER_TASK = 1000
+# Directions beyond those wanted make each pass a little dearer and the passes far fewer.
+EXTRA_DIRECTIONS = 30
 RESIDUAL_TOLERANCE = 1e-13
 
 
@@ -74,7 +76,8 @@ def singular_values(matrix: TallMatrix, k: int) -> np.ndarray:
 
 def truncated_svd(matrix: TallMatrix, k: int, seed: int = 42) -> Components:
     """Up to ``k`` leading right singular vectors by block Krylov iteration, converged to rounding error."""
-    mean, _ = column_means(matrix)
+    mean, n_rows = column_means(matrix)
+    matrix = matrix.in_at_most(math.ceil(n_rows / MIN_ROWS_PER_TASK))
 
     def times_scatter(directions: np.ndarray) -> np.ndarray:
         def summary(block: np.ndarray) -> list[np.ndarray]:

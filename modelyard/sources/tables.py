@@ -1,7 +1,8 @@
 """Finding and reading a job's inputs.
 
 Jobs take ``tables``, which is either a folder that holds ``<name>.parquet`` for each table, or a mapping from
-table names to paths. A mapped path that does not end in ``.parquet`` is read as the table's raw files.
+table names to paths. A mapped path that does not end in ``.parquet`` is read as raw files, if the
+table has a raw form.
 """
 
 from collections.abc import Mapping
@@ -35,28 +36,30 @@ def table_path(tables: Tables, name: str) -> str:
     return tables[name]
 
 
+def is_named(tables: Tables, name: str) -> bool:
+    """Whether a path was given for just this table, which is how optional inputs are passed."""
+    return isinstance(tables, Mapping) and name in tables
+
+
 def raw_path(tables: Tables, name: str) -> str | None:
     """The path given for the table if it names raw files, else ``None``."""
-    path = tables.get(name) if isinstance(tables, Mapping) else None
-    return path if path and not path.rstrip("/").endswith(".parquet") else None
+    return tables[name] if is_named(tables, name) and not tables[name].rstrip("/").endswith(".parquet") else None
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """The named table with its declared columns. Raw lines that do not parse are in :func:`bad_input_lines`."""
-    path = raw_path(tables, name)
-    if path is None:
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
-    if name in LAYOUTS:
-        rows = delimited.accepted_rows(_parse_files(spark, path, name))
-        return _name_rental_fields(rows) if name == "hourly_rentals" else rows
-    if name == "sparse_examples":
-        lines = delimited.read_lines(spark.read, path)
-        return materialize(lines.select(F.monotonically_increasing_id().alias("example_id"), "line"))
-    if name == "face_files":
-        return read_files(spark, path).select("path", "content")
-    if name == "posts":
-        return read_text_files(spark, path)
-    raise ValueError(f"the table {name!r} can only be read from a path that ends in .parquet")
+    if path := raw_path(tables, name):
+        if name in LAYOUTS:
+            rows = delimited.accepted_rows(_parse_files(spark, path, name))
+            return _name_rental_fields(rows) if name == "hourly_rentals" else rows
+        if name == "sparse_examples":
+            lines = delimited.read_lines(spark.read, path)
+            return materialize(lines.select(F.monotonically_increasing_id().alias("example_id"), "line"))
+        if name == "face_files":
+            return read_files(spark, path).select("path", "content")
+        if name == "posts":
+            return read_text_files(spark, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
 def bad_input_lines(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 
 from modelyard.cli import main
 from modelyard.jobs import (
+    embeddings,
     ensembles,
     movies_sql,
     page_models,
@@ -113,13 +114,17 @@ def test_ratings(run, tiny):
     assert_same_table(run("ratings", "ratings")["profile"], sql(tiny, ratings_sql.RATING_PROFILE))
 
 
-def test_recommend(run, tiny):
+def test_recommend(spark, run, tiny):
     output = run("recommend", "ratings", "movies")
     quality = output.row("quality")
     assert quality["n_ratings"] + quality["n_unrated"] == len(read_rows(tiny, "ratings"))
     assert quality["rmse"] < 0.5 and 0 < quality["map_10"] < 1
     assert output["recommendations"].num_rows == 10 * output["viewer_factors"].num_rows
 
+    stored = {name: str(output.folder / name) for name in ("viewer_factors", "movie_factors")}
+    rescored = embeddings.factor_top_items(spark, stored).withColumnRenamed("item_id", "movie_id")
+    assert_same_table(rescored.toArrow(), output["recommendations"].drop_columns("title"))
+
 
 def test_clusters(run):
     output = run("clusters", "ratings", "movies", "genres")
@@ -129,10 +134,14 @@ def test_clusters(run):
     assert any(output["movie_clusters"]["genre_names"].to_pylist())
 
 
-def test_embeddings(run, tiny):
+def test_embeddings(spark, run, tiny):
     output = run("embeddings", embeddings=f"{tiny}/embeddings.parquet")
     assert output.matrix("matrix_csv").tolist() == [row["embedding"] for row in read_rows(tiny, "embeddings")]
 
+    with_centres = {"embeddings": f"{tiny}/embeddings.parquet", "centres": str(output.folder / "clusters")}
+    total_cost = embeddings.nearest_centres(spark, with_centres).first().total_cost
+    assert total_cost == pytest.approx(np.sum(output["clusters"]["cost"]))
+
 
 def test_pages(run, tiny):
     output = run("pages", "page_records")
