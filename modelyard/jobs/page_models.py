@@ -19,7 +19,14 @@ from modelyard.operators.bayes import NaiveBayes, category_bayes_verdicts
 from modelyard.operators.descent import Descent, LinearModel, fit_linear_models, predicted_class, probability, score_all
 from modelyard.operators.metrics import OUTCOME_SCHEMA, binary_outcomes, curve_areas
 from modelyard.operators.sampling import part, random_split, split_sizes
-from modelyard.operators.trees import NODE_SCHEMA, grow_classifier, leaves_at_depths, node_table, two_class_label
+from modelyard.operators.trees import (
+    NODE_SCHEMA,
+    grow_classifier,
+    leaves_at_depths,
+    node_entropy,
+    node_table,
+    two_class_label,
+)
 from modelyard.plans.frames import concurrently, small_table, stacked, with_totals
 from modelyard.plans.shared import materialize
 from modelyard.sources.sinks import write_tables
@@ -149,7 +156,7 @@ def page_tree_nodes(spark: SparkSession, tables: Tables, max_depth: int = 5) ->
         "n_rows",
         F.col("class_counts")[1].cast("bigint").alias("n_positive"),
         F.col("value").cast("int").alias("prediction"),
-        F.abs("impurity").alias("entropy"),
+        node_entropy().alias("entropy"),
     )
 
 
@@ -199,8 +206,8 @@ def tree_classifier_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     """Training outcomes of entropy and Gini trees at each depth, read off the node counts of the deepest ones."""
     pages = materialize(read_pages(spark, tables))
     trees = concurrently(spark, *[partial(_tree_nodes, pages, impurity, max(TREE_DEPTHS)) for impurity in IMPURITIES])
-    leaves = leaves_at_depths(stacked("criterion", dict(zip(IMPURITIES, trees))), TREE_DEPTHS).select(
-        F.col("criterion").alias("impurity"),
+    leaves = leaves_at_depths(stacked("impurity", dict(zip(IMPURITIES, trees))), TREE_DEPTHS).select(
+        "impurity",
         "max_depth",
         "depth",
         F.col("value").alias("prediction"),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant_array
+from modelyard.functions.vectors import total
 from modelyard.plans.joins import lookup
 from modelyard.plans.shared import materialize, scratch_path, shared_folder
 
@@ -25,12 +26,12 @@ SEED = 42
 
 # The part of Spark's saved form of a node that the node table is built from.
 SAVED_NODE = (
-    "id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint, "
+    "id int, prediction double, impurityStats array<double>, rawCount bigint, "
     "leftChild int, rightChild int, split struct<featureIndex int, leftCategoriesOrThreshold array<double>>"
 )
 NODE_SCHEMA = (
     "tree int, tree_weight double, node_id int, depth int, leaf int, feature_idx int, threshold double, "
-    "n_rows bigint, class_counts array<double>, impurity double, value double"
+    "n_rows bigint, class_counts array<double>, value double"
 )
 
 
@@ -83,11 +84,17 @@ def node_table(spark: SparkSession, model: Model) -> DataFrame:
         F.when(inner, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
         F.col("rawCount").alias("n_rows"),
         F.col("impurityStats").alias("class_counts"),
-        "impurity",
         F.col("prediction").alias("value"),
     )
 
 
+def node_entropy() -> Column:
+    """The entropy of a classification node in bits. Spark saves no impurity for a node that it could not split."""
+    n_rows = F.col("n_rows")
+    present = F.array_remove("class_counts", 0.0)
+    return total(F.transform(present, lambda count: count / n_rows * F.log2(n_rows / count)))
+
+
 def leaves_at_depths(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
     """For each ``max_depth``, the nodes that are the leaves of the tree cut there."""
     depth, cut = F.col("depth"), F.col("max_depth")

@@ -44,8 +44,8 @@ def read_rows(folder: str, name: str) -> list[dict]:
 
 def sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         return database.sql(statement).to_arrow_table()
 
 

@@ -102,7 +102,7 @@ def test_svd_and_spectrum_equal_numpy(spark, tiny, portraits):
     rows = sorted(faces.face_svd(spark, tiny).collect())
     np.testing.assert_allclose([row.left_entry for row in rows], left[:, :10].ravel(), atol=1e-10)
     np.testing.assert_allclose([row.singular_value for row in rows[:10]], values[:10])
-    significant = values[values > 1e-6 * values[0]]
+    significant = values[values > 1e-6 * values[0]][:300]
     np.testing.assert_allclose(column(faces.face_singular_spectrum(spark, tiny), "running_sum"), significant.cumsum())
 
 

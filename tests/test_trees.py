@@ -60,6 +60,13 @@ def test_page_tree_nodes_count_the_pages_that_reach_them(spark, small):
     assert leaf_entropy < best and nodes[0].entropy - after_root >= 0.7 * (nodes[0].entropy - best)
 
 
+@pytest.mark.parametrize("labels", [[0], [1, 1, 1, 0]])
+def test_a_node_that_cannot_be_split_has_its_true_entropy(spark, tables, labels):
+    folder = tables(page_records=[(n, "news", ["1"] * 22, str(label)) for n, label in enumerate(labels)])
+    (root,) = page_models.page_tree_nodes(spark, folder).collect()
+    assert root.entropy == pytest.approx(entropy(labels))
+
+
 def test_deeper_page_trees_fit_better(spark, small):
     labels = np.array(sql(small, pages_sql.PAGE_FEATURES)["label"])
     rows = sorted(page_models.tree_classifier_sweep(spark, small).collect())
