@@ -54,7 +54,7 @@ def rating_predictions(spark: SparkSession, tables: Tables) -> DataFrame:
 def similar_movies(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
     """For every rated movie, lists of the ``k`` movies whose factors have the highest cosine to its own."""
     movies = learn_tastes(spark, tables).items
-    matches = with_titles(cosine_neighbours(movies, k).withColumnRenamed("match_id", "movie_id"), tables)
+    matches = with_titles(materialize(cosine_neighbours(movies, k)).withColumnRenamed("match_id", "movie_id"), tables)
     lists = matches.groupBy("id").agg(F.collect_list(F.struct("rank", "movie_id", "title", "score")).alias("similar"))
     similar = F.coalesce(F.sort_array("similar"), F.array())
     return with_titles(movies.join(lists, "id", "left").withColumnRenamed("id", "movie_id"), tables).select(
@@ -102,7 +102,7 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
 
 
 def _titled(matches: DataFrame, tables: Tables) -> DataFrame:
-    named = matches.toDF("user_id", "rank", "movie_id", "score")
+    named = materialize(matches).toDF("user_id", "rank", "movie_id", "score")
     return with_titles(named, tables).select("user_id", "rank", "movie_id", "title", "score")
 
 

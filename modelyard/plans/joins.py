@@ -11,6 +11,7 @@ from modelyard.plans.shared import materialize
 
 BROADCAST_SETTING = "spark.modelyard.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+PORTIONS_PER_PARTITION = 8
 WORD_BYTES = 8
 
 
@@ -27,21 +28,27 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A shuffle join in which no key brings much more than a fair share of the facts to one task.
+    """A shuffle join in which no key brings more than a small part of a task's fair share of the facts.
 
-    A key with more rows than that is dealt over several salts, and its dimension row is repeated for each.
-    There are fewer such keys than shuffle partitions, which bounds the list that is broadcast. A row's salt
-    follows from its input partition, so exact copies are spread too and a retried task deals alike.
+    A key with more rows than that is dealt over several salts, and its dimension row is repeated for each. Only
+    a few such keys per shuffle partition can exist, which bounds the list that is broadcast. A row's salt follows
+    from its content and its input partition, so exact copies are spread too and a retried task deals alike.
+
+    The facts are read twice, once for just their keys; materialise them first if they are costly.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_portions = PORTIONS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.groupBy(key).agg(F.count("*").alias("_rows"))
-    fair_share = counts.agg(F.sum("_rows") / partitions).scalar()
-    salts = counts.select(key, F.ceil(F.col("_rows") / fair_share).cast("int").alias("_salts"))
-    hot_keys = F.broadcast(materialize(salts.where(F.col("_salts") > 1)))
+    portion = counts.agg(F.sum("_rows") / n_portions).scalar()
+    salts = counts.select(key, F.ceil(F.col("_rows") / portion).cast("int").alias("_salts"))
+    hot_keys = materialize(salts.where(F.col("_salts") > 1).withColumnRenamed(key, "_hot_key"))
+
+    def with_salt_count(frame: DataFrame) -> DataFrame:
+        marked = frame.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.drop("_hot_key").fillna({"_salts": 1})
 
-    n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = facts.join(hot_keys, key, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = dimension.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salt = F.when(F.col("_salts") > 1, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), "_salts")).otherwise(0)
+    dealt = with_salt_count(facts).withColumn("_salt", salt)
+    repeated = with_salt_count(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 

@@ -54,7 +54,7 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, skewed, many_p
     assert "SortMergeJoin" not in executed_plan(lookup(skewed, dimension, "key"))
     with without_broadcasts():
         tasks = lookup(skewed, dimension, "key").groupBy(F.spark_partition_id()).agg(F.count("value")).collect()
-    assert max(rows for _, rows in tasks) < 3000
+    assert max(rows for _, rows in tasks) < 1700
 
 
 def test_measured_bytes_grow_with_the_content(spark):
