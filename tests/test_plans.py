@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.plans import matrix
-from modelyard.plans.frames import collect_bounded, small_table, spread, with_pinned, with_totals
+from modelyard.plans.frames import collect_bounded, fan_out, small_table, spread, with_pinned, with_totals
 from modelyard.plans.joins import lookup, measured_bytes, salted_join
 from modelyard.plans.ordering import row_index, running_totals, sorted_chunks, top_per_group
 from modelyard.plans.shared import materialize, shared_folder
@@ -98,6 +98,12 @@ def test_top_per_group_limits_before_the_shuffle(skewed):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
+@pytest.mark.parametrize("n_copies", [3, 70])
+def test_fan_out_numbers_every_copy_once(spark, n_copies):
+    copies = fan_out(spark.range(2), "id", 2, n_copies, "copy")
+    assert sorted(copies.collect()) == [(key, copy) for key in range(2) for copy in range(n_copies)]
+
+
 def test_totals_need_no_join(spark):
     numbers = spark.range(4)
     result = with_totals(numbers, numbers.agg(F.sum("id").alias("total"), F.max("id").alias("most")))
