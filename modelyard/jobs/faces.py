@@ -24,7 +24,7 @@ from modelyard.plans.matrix import TallMatrix
 from modelyard.plans.shared import materialize
 from modelyard.sources.folders import read_files
 from modelyard.sources.images import decode_images, read_image_folder
-from modelyard.sources.matrix_csv import export_matrix
+from modelyard.sources.matrix_csv import export_array, read_array
 from modelyard.sources.sinks import write_tables
 from modelyard.sources.tables import Tables, raw_path, read_table
 
@@ -88,11 +88,16 @@ def eigenfaces(spark: SparkSession, tables: Tables, k: int = N_COMPONENTS) -> Da
     return _as_pictures(spark, principal_components(_matrix(_stored_faces(spark, tables)), k))
 
 
-def face_projections(spark: SparkSession, tables: Tables, k: int = N_COMPONENTS) -> DataFrame:
-    """Each portrait's coordinates along the leading principal components."""
+def face_projections(
+    spark: SparkSession, tables: Tables, k: int = N_COMPONENTS, model_folder: str | None = None
+) -> DataFrame:
+    """Each portrait's coordinates along the leading principal components.
+
+    With ``model_folder``, the mean face and the components are those that an earlier :func:`run` wrote there.
+    """
     faces = _stored_faces(spark, tables)
-    projected = principal_components(_matrix(faces), k).project(faces, "grey", "entries")
-    return _per_component(projected).withColumnRenamed("entry", "coordinate")
+    pca = _load_components(spark, model_folder).leading(k) if model_folder else principal_components(_matrix(faces), k)
+    return _per_component(pca.project(faces, "grey", "entries")).withColumnRenamed("entry", "coordinate")
 
 
 def face_svd(spark: SparkSession, tables: Tables, k: int = N_COMPONENTS) -> DataFrame:
@@ -132,8 +137,7 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
         "singular_values_csv": spectrum.singular_values[None, :],
     }
     for name, matrix in matrices.items():
-        rows = small_table(spark, enumerate(matrix.tolist()), "id bigint, vector array<double>")
-        export_matrix(rows, f"{output}/{name}", matrix.shape[1])
+        export_array(spark, matrix, f"{output}/{name}")
 
     rank = len(svd.singular_values)
     shapes = [("left_vectors", faces.count(), rank), ("singular_values", 1, rank), ("right_vectors", N_PIXELS, rank)]
@@ -176,6 +180,12 @@ def _matrix(faces: DataFrame) -> TallMatrix:
     return TallMatrix.of(faces, "grey", N_PIXELS)
 
 
+def _load_components(spark: SparkSession, folder: str) -> Components:
+    names = ("mean_face_csv", "components_csv", "singular_values_csv")
+    mean, directions, values = (read_array(spark, f"{folder}/{name}") for name in names)
+    return Components(mean[:, 0], directions, values[0, : directions.shape[1]])
+
+
 def _per_component(vectors: DataFrame) -> DataFrame:
     entries = vectors.select("path", F.posexplode("entries").alias("component", "entry"))
     return entries.withColumn("component", F.col("component") + 1)

@@ -55,6 +55,12 @@ class LinearDemand:
         """Take ten gradient steps."""
         return cls(target, encoder, *_fit_linear(hours, encoder, target, [LEAST_SQUARES]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, target: str) -> "LinearDemand":
+        """Read a model from the output of :func:`run`."""
+        model = LinearModel.from_table(spark.read.parquet(f"{folder}/linear/{target}"))
+        return cls(target, RentalEncoder.load(spark, folder), model)
+
     def predict(self, hours: DataFrame) -> DataFrame:
         """``(record_id, cnt, prediction)`` on the scale of ``cnt``."""
         scored = self.model.score(hours, self.encoder.vector())
@@ -78,6 +84,11 @@ class TreeDemand:
         """Grow a tree of the default depth."""
         return cls(target, grow_regressor(_for_trees(hours, target)))
 
+    @classmethod
+    def load(cls, folder: str, target: str) -> "TreeDemand":
+        """Read a model from the output of :func:`run`."""
+        return cls(target, DecisionTreeRegressionModel.load(f"{folder}/trees/{target}"))
+
     def predict(self, hours: DataFrame) -> DataFrame:
         """``(record_id, cnt, leaf, prediction)`` on the scale of ``cnt``."""
         prediction = _as_demand(F.col("prediction"), self.target)
@@ -191,6 +202,7 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
         linear_weights=stacked("target", {model.target: model.weights(spark) for model in linear}),
         tree_sizes=small_table(spark, sizes, "target string, depth int, n_nodes int"),
     )
+    write_tables(f"{output}/linear", **{fit.target: fit.model.to_table(spark) for fit in linear})
     for tree in trees:
         tree.model.save(f"{output}/trees/{tree.target}")
 

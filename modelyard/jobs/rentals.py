@@ -58,6 +58,11 @@ class RentalEncoder:
         """Find the values of all eight codes in one pass."""
         return cls(OneHot.fit(hours, RENTAL_CODES))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RentalEncoder":
+        """Read an encoder that :meth:`save` wrote."""
+        return cls(OneHot.from_table(spark.read.parquet(f"{folder}/dictionaries")))
+
     @property
     def positions(self) -> list[tuple[str, int | None]]:
         """The field and, for a code, the value behind each position of the vector."""

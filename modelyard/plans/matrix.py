@@ -21,7 +21,7 @@ from modelyard.plans.frames import cached
 
 BLOCK_VALUES = 2**22
 SLICE_VALUES = 2**17
-MAX_FETCH_BYTES = 64 * 2**20
+MAX_FETCH_BYTES = 32 * 2**20
 MIN_TASK_BYTES = 2 * 2**20
 FAN_IN = 64
 

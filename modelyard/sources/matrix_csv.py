@@ -4,10 +4,15 @@ Each line starts with its row index, because part files have no order. Doubles a
 needed to read them back exactly.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import is_complete
+from modelyard.plans.frames import collect_bounded, small_table
+
+ROW_SCHEMA = "id bigint, vector array<double>"
+MAX_ARRAY_VALUES = 2**23
 
 
 def write_matrix(rows: DataFrame, path: str) -> None:
@@ -31,3 +36,15 @@ def export_matrix(rows: DataFrame, path: str, width: int) -> DataFrame:
     if width and n_read != n_written:
         raise OSError(f"wrote {n_written} rows of {width} values to {path} but read {n_read} back")
     return stored
+
+
+def export_array(spark: SparkSession, matrix: np.ndarray, path: str) -> None:
+    """:func:`export_matrix` for a model-sized matrix."""
+    export_matrix(small_table(spark, enumerate(matrix.tolist()), ROW_SCHEMA), path, matrix.shape[1])
+
+
+def read_array(spark: SparkSession, path: str) -> np.ndarray:
+    """Fetch a model-sized matrix. Its width is that of its first line."""
+    width = spark.read.text(path).first().value.count(",")
+    rows = collect_bounded(read_matrix(spark, path, width), MAX_ARRAY_VALUES // max(width, 1), "matrix rows")
+    return np.array([row.vector for row in sorted(rows)])

@@ -1,6 +1,7 @@
 """Building test tables, running DuckDB on them and comparing results."""
 
 import math
+import re
 import struct
 import zlib
 from pathlib import Path
@@ -75,6 +76,13 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(frame) -> None:
+    """No cross join, no row-at-a-time Python, and no window over a whole table."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))", plan)
+
+
 def png_bytes(pixels: np.ndarray, filters=(0, 1, 2, 3, 4)) -> bytes:
     """Encode ``[y, x, channel]`` pixels byte by byte, cycling through the row filters, in two data chunks."""
     height, width, channels = pixels.shape

@@ -141,6 +141,13 @@ def test_matrix_sums_equal_numpy_with_and_without_a_merge_tree(spark, monkeypatc
     assert n_rows == 200
 
 
+def test_a_kept_matrix_survives_the_loss_of_its_cached_blocks(spark):
+    rows = spark.range(0, 100, 1, 4).selectExpr("array(double(id), 1D) AS v")
+    with matrix.TallMatrix.of(rows, "v", 2).kept() as kept:
+        spark.catalog.clearCache()
+        assert kept.sum(lambda block: [block.sum(axis=0)])[0].tolist() == [4950, 100]
+
+
 def test_tiles_are_bounded_and_hold_each_pair_of_a_cell_once(spark):
     side = spark.range(300).selectExpr("id", "array(1D) AS vector", "int(id % 10 > 7) AS cell")
     tiles = defaultdict(lambda: ([], []))

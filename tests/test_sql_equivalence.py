@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from modelyard.cli import queries
-from tests.helpers import assert_same_table, sql
+from tests.helpers import assert_same_table, assert_scalable_plan, executed_plan, sql
 
 QUERIES = queries()
 
@@ -30,7 +30,9 @@ WITH_LOOKUPS = [
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, tiny, name):
-    assert_same_table(QUERIES[name](spark, tiny).toArrow(), sql(tiny, statement_of(name)))
+    result = QUERIES[name](spark, tiny)
+    assert_same_table(result.toArrow(), sql(tiny, statement_of(name)))
+    assert_scalable_plan(result)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -42,3 +44,8 @@ def test_on_awkward_rows(spark, awkward, name):
 def test_when_nothing_can_be_broadcast(spark, awkward, without_broadcasts, name):
     with without_broadcasts():
         assert_same_table(QUERIES[name](spark, awkward).toArrow(), sql(awkward, statement_of(name)))
+
+
+def test_a_viewer_lookup_filters_and_prunes_at_the_scan(spark, tiny):
+    plan = executed_plan(QUERIES["viewer_rating_lookup"](spark, tiny))
+    assert "EqualTo(user_id,789)" in plan and "ReadSchema: struct<movie_id:bigint,title:string>" in plan

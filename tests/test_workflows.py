@@ -11,6 +11,7 @@ from modelyard.cli import main
 from modelyard.jobs import (
     embeddings,
     ensembles,
+    faces,
     movies_sql,
     page_models,
     page_models_sql,
@@ -22,6 +23,7 @@ from modelyard.jobs import (
     rentals_sql,
     viewers_sql,
 )
+from modelyard.jobs.rental_models import LinearDemand, TreeDemand
 from modelyard.sources.libsvm import parse_examples
 from tests.helpers import assert_same_table, read_rows, sql, write_rows
 
@@ -178,19 +180,30 @@ def test_rentals_with_supplied_test_keys(spark, tiny, tmp_path):
     assert sorted(Output(tmp_path)["test"]["record_id"].to_pylist()) == [1, 2, 3, 4, 5]
 
 
-def test_rental_models(run):
+def test_stored_rental_models_score_like_the_fitted_ones(spark, run, tiny):
     output = run("rental_models", "hourly_rentals")
     assert output["comparison"]["n_rows"].to_pylist() == [output.row("counts")["n_usable"]] * 4
     assert output["tree_sizes"]["depth"].to_pylist() == [5, 5]
 
+    folder, hours = str(output.folder), rentals.read_hours(spark, tiny, min_count=1)
+    reported = {row["model"]: row["mae"] for row in output["comparison"].to_pylist() if row["target"] == "log"}
+    stored = {"linear": LinearDemand.load(spark, folder, "log"), "tree": TreeDemand.load(folder, "log")}
+    for name, model in stored.items():
+        assert model.predict(hours).selectExpr("avg(abs(prediction - cnt))").first()[0] == pytest.approx(reported[name])
 
-def test_faces(run):
+
+def test_faces(spark, run, awkward):
     output = run("faces", "face_files")
     components, n_decoded = output.matrix("components_csv"), output.row("counts")["n_decoded"]
     assert components.shape == (2500, 10) and output.matrix("singular_values_csv").shape[0] == 1
     np.testing.assert_allclose(components.T @ components, np.eye(10), atol=1e-12)
     assert output.row("agreement") == {"n_rows": n_decoded, "n_agreeing": n_decoded, "same_directions": True}
 
+    others = np.array([row.pixels for row in sorted(faces.face_pixel_vectors(spark, awkward).collect())])
+    projected = sorted(faces.face_projections(spark, awkward, model_folder=str(output.folder)).collect())
+    expected = (others - output.matrix("mean_face_csv").T) @ components
+    np.testing.assert_allclose([row.coordinate for row in projected], expected.ravel())
+
 
 def test_face_pixels(run, awkward):
     output = run("face_pixels", face_files=f"{awkward}/face_files.parquet")
