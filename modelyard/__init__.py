@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task functions travel with the job, so executors need NumPy and PyArrow but no copy of this package.
+# Task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

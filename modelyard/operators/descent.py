@@ -110,6 +110,7 @@ def score_all(frame: DataFrame, features: Column, models: Sequence[LinearModel])
         # Unlike a BLAS product, einsum rounds a row alike wherever it lies, so equal rows tie exactly.
         return to_lists(np.einsum("ij,kj->ik", to_matrix(rows), weights) + intercepts)
 
+    # A plain explode would make Catalyst add a size filter that calls the function a second time.
     return frame.withColumn("_margins", margins(features)).select(
         *frame.columns, F.posexplode_outer("_margins").alias("model_idx", "margin")
     )

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from modelyard.functions.columns import floor_divide
 from modelyard.plans.arrow import to_matrix
@@ -48,12 +47,9 @@ class TallMatrix:
     @contextmanager
     def kept(self) -> Iterator["TallMatrix"]:
         """The same matrix, cached in a form that reaches Python as plain bytes, for many passes."""
-        source = self
-        if not isinstance(self.frame.schema["rows"].dataType, BinaryType):
-            source = TallMatrix(self.frame.mapInArrow(_pack, "rows binary"), self.width, packed=True)
-        with cached(source.frame) as frame:
-            n_bytes = frame.agg(F.sum(F.octet_length("rows"))).first()[0] or 0
-            yield source.in_at_most(math.ceil(n_bytes / MIN_TASK_BYTES))
+        with cached(self.frame.mapInArrow(_pack, "rows binary")) as blocks:
+            n_bytes = blocks.agg(F.sum(F.octet_length("rows"))).first()[0] or 0
+            yield TallMatrix(blocks, self.width, packed=True).in_at_most(math.ceil(n_bytes / MIN_TASK_BYTES))
 
     def in_at_most(self, n_tasks: int) -> "TallMatrix":
         """The same matrix in fewer tasks, for when a task's rows would not repay its start and its summary."""

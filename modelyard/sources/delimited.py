@@ -9,9 +9,8 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from modelyard.functions.parsing import decimal_number, empty_to_null, unquote, whole_number
 from modelyard.plans.frames import with_pinned
@@ -127,9 +126,9 @@ RENTAL_LINES = Layout(
 )
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``(file_name, line)`` for every line of the text files at ``path``, as a batch or as a stream."""
-    return reader.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line)`` for every line of the text files at ``path``."""
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
             rows = delimited.accepted_rows(_parse_files(spark, path, name))
             return _name_rental_fields(rows) if name == "hourly_rentals" else rows
         if name == "sparse_examples":
-            lines = delimited.read_lines(spark.read, path)
+            lines = delimited.read_lines(spark, path)
             return materialize(lines.select(F.monotonically_increasing_id().alias("example_id"), "line"))
         if name == "face_files":
             return read_files(spark, path).select("path", "content")
@@ -72,7 +72,7 @@ def bad_input_lines(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]
 
 
 def _parse_files(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return delimited.parse_lines(delimited.read_lines(spark.read, path), LAYOUTS[name])
+    return delimited.parse_lines(delimited.read_lines(spark, path), LAYOUTS[name])
 
 
 def _name_rental_fields(rows: DataFrame) -> DataFrame:

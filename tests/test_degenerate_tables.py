@@ -1,10 +1,16 @@
-"""No query may fail for want of rows."""
+"""No query may fail or change its columns for want of rows."""
+
+import re
+from pathlib import Path
 
 import pytest
 
 from modelyard.cli import queries
 from tests.helpers import write_folder
 
+CATALOGUE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)`.* \| `(.*)` \|$", CATALOGUE, re.MULTILINE))
+
 # Queries that report on settings, stages or the table as a whole; all others give no row.
 ROWS_WITHOUT_DATA = {
     "approx_vocabulary_sizes": 1,
@@ -30,4 +36,6 @@ def empty(tmp_path_factory):
 
 @pytest.mark.parametrize("name", queries())
 def test_empty_tables(spark, empty, name):
-    assert len(queries()[name](spark, empty).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    result = queries()[name](spark, empty)
+    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    assert ", ".join(" ".join(column) for column in result.dtypes) == DOCUMENTED_COLUMNS[name]
