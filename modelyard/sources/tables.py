@@ -50,8 +50,7 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """The named table with its declared columns. Raw lines that do not parse are in :func:`bad_input_lines`."""
     if path := raw_path(tables, name):
         if name in LAYOUTS:
-            rows = delimited.accepted_rows(_parse_files(spark, path, name))
-            return _name_rental_fields(rows) if name == "hourly_rentals" else rows
+            return table_rows(_parse_files(spark, path, name), name)
         if name == "sparse_examples":
             lines = delimited.read_lines(spark, path)
             return materialize(lines.select(F.monotonically_increasing_id().alias("example_id"), "line"))
@@ -62,6 +61,12 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
+def table_rows(parsed: DataFrame, name: str) -> DataFrame:
+    """The accepted lines of a parsed delivery, in the declared columns of the named table."""
+    rows = delimited.accepted_rows(parsed)
+    return _name_rental_fields(rows) if name == "hourly_rentals" else rows
+
+
 def bad_input_lines(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
     """The rejected lines of every table that is given as delimited files, as ``<name>_bad_lines``."""
     return {

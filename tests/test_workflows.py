@@ -12,6 +12,7 @@ from modelyard.jobs import (
     embeddings,
     ensembles,
     faces,
+    feeds,
     movies_sql,
     page_models,
     page_models_sql,
@@ -85,11 +86,20 @@ def run(spark, raw, tmp_path):
     return run_workflow
 
 
-def test_feeds(run, tiny):
-    output = run("feeds", "ratings", "sparse_examples")
-    assert output["ratings/outcome=accepted"].num_rows == len(read_rows(tiny, "ratings"))
-    assert output["ratings/outcome=rejected"]["bad_line"].to_pylist() == ["broken"]
-    assert output["sparse_examples/outcome=accepted"].num_rows > 90
+def test_loaded_feeds_serve_as_the_data_of_other_jobs(spark, run, tiny):
+    output = run("feeds", "ratings", "hourly_rentals", "sparse_examples")
+    assert output["ratings.parquet"].num_rows == len(read_rows(tiny, "ratings"))
+    assert output.row("ratings_bad_lines")["bad_line"] == "broken"
+    assert output["parsed_examples/outcome=accepted"].num_rows > 90
+    features = rentals.rental_features(spark, str(output.folder))
+    assert_same_table(features.toArrow(), sql(tiny, rentals_sql.RENTAL_FEATURES))
+
+
+def test_a_single_load_quarantines_in_a_partition_of_its_own(spark, raw, tiny, tmp_path):
+    feeds.load_movie_files(spark, {"movies": str(raw / "movies")}, str(tmp_path / "movies"))
+    rejected = Output(tmp_path)["movies/outcome=rejected"]["bad_line"].to_pylist()
+    with_an_empty_flag = [str(row["movie_id"]) for row in read_rows(tiny, "movies") if row["genre_flags"] is None]
+    assert sorted(line.split("|")[0] for line in rejected) == sorted([*with_an_empty_flag, "broken"])
 
 
 def test_viewers(run, tiny):
