@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
@@ -15,31 +15,46 @@ PORTIONS_PER_PARTITION = 8
 WORD_BYTES = 8
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that has one row per key, as an inner, left, semi or anti join.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join ``facts`` to a ``dimension`` that has one or a few rows per key, as an inner, left, semi or anti join.
 
     The dimension is measured first. Within ``spark.modelyard.broadcastBytes`` it is broadcast and the facts
     stay where they are; beyond that, :func:`salted_join` takes over. Materialise a costly dimension beforehand.
     """
-    bound = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if measured_bytes(dimension) <= bound:
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    return salted_join(facts, dimension, key, how)
+    return salted_join(facts, dimension, key, how, counts)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's measured size lies within ``spark.modelyard.broadcastBytes``."""
+    return measured_bytes(frame) <= broadcast_bound(frame.sparkSession)
+
+
+def broadcast_bound(spark: SparkSession) -> int:
+    """The most bytes that a job may send to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join in which no key brings more than a small part of a task's fair share of the facts.
 
     A key with more rows than that is dealt over several salts, and its dimension row is repeated for each. Only
     a few such keys per shuffle partition can exist, which bounds the list that is broadcast. A row's salt follows
     from its content and its input partition, so exact copies are spread too and a retried task deals alike.
 
-    The facts are read twice, once for just their keys; materialise them first if they are costly.
+    ``counts`` holds ``(key, count)`` for the facts where that is known already; it only steers the salting. Without
+    it the facts are read twice, once for just their keys, so materialise them first if they are costly.
     """
     n_portions = PORTIONS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.groupBy(key).agg(F.count("*").alias("_rows"))
-    portion = counts.agg(F.sum("_rows") / n_portions).scalar()
-    salts = counts.select(key, F.ceil(F.col("_rows") / portion).cast("int").alias("_salts"))
+    if counts is None:
+        counts = facts.groupBy(key).count()
+    portion = counts.agg(F.sum("count") / n_portions).scalar()
+    salts = counts.select(key, F.ceil(F.col("count") / F.greatest(portion, F.lit(1))).cast("int").alias("_salts"))
     hot_keys = materialize(salts.where(F.col("_salts") > 1).withColumnRenamed(key, "_hot_key"))
 
     def with_salt_count(frame: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelyard.session import overridden
+
 FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured and (current is None or urlparse(configured).path.strip("./") not in current):
         context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="modelyard-"))
     return context.getCheckpointDir()
@@ -37,7 +40,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def rename_path(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (source, target))
+    if path_exists(spark, target) or not old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now and cut its lineage, so that all later readers see the same stored rows."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as a compressed table of which later readers fetch only the columns they use.
+
+    Nothing can need the shuffle files behind the table again, so they are released as soon as it is written.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, purpose)
+    with overridden(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

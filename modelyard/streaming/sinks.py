@@ -1,6 +1,7 @@
 """Streaming sinks that neither lose nor double a row when a job stops at any point and is started again."""
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,11 +10,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from modelyard.plans.ordering import top_per_group
-from modelyard.plans.shared import path_exists
+from modelyard.plans.shared import path_exists, rename_path
+from modelyard.session import overridden
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """A Parquet table to which each batch is added exactly once, as a partition that any plain reader can read.
+
+    A batch is written to a hidden folder and then renamed, so it appears whole or not at all, and one that has
+    appeared is skipped when it is repeated after a failure. Like a stream's own progress folder, this needs a file
+    system that renames in one step.
+    """
+
+    path: str
+    schema: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch of rows, unless an earlier attempt has."""
+        spark, partition = rows.sparkSession, f"{self.path}/batch={batch_id}"
+        if not path_exists(spark, partition):
+            attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}"
+            rows.write.parquet(attempt)
+            rename_path(spark, attempt, partition)
+
+    def writer(self, stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+        """A writer that appends what ``per_batch`` makes of each batch of the stream."""
+        return stream.writeStream.foreachBatch(lambda batch, batch_id: self.append(per_batch(batch), batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows so far."""
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path).drop("batch")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table that is upserted by key, with one partition per batch; a key's latest row counts.
@@ -65,12 +98,7 @@ def drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     Adaptive execution cannot merge the partitions of streaming state, so a stream gets one per core unless the
     session names their number.
     """
-    unset = spark.conf.get(PARTITIONS_SETTING, None) is None
-    if unset:
-        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
+    n_partitions = spark.conf.get(PARTITIONS_SETTING, None) or str(spark.sparkContext.defaultParallelism)
+    with overridden(spark, {PARTITIONS_SETTING: n_partitions}):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
-    finally:
-        if unset:
-            spark.conf.unset(PARTITIONS_SETTING)
     query.awaitTermination()
