@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.session import overridden
 
 FOLDER_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,10 +59,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 def store(frame: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`materialize`, but as a compressed table of which later readers fetch only the columns they use.
 
-    Nothing can need the shuffle files behind the table again, so they are released as soon as it is written.
+    Nothing can need the shuffle files behind the table again, so they are released as soon as it is written. Python
+    steps get small batches meanwhile, because idle workers hold on to the memory that their largest batch took.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    with overridden(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+    with overridden(spark, STORE_SETTINGS):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
