@@ -15,6 +15,7 @@ from modelyard.llm.line_links import TILE_BYTES, similar_line_groups
 from modelyard.llm.pigeonhole import close_circles
 from modelyard.llm.rows import KEY, KEY_SCHEMA, attach, key_columns, whole_text, with_fields
 from modelyard.llm.simhash import gram_fingerprints
+from modelyard.plans.frames import stacked
 from modelyard.plans.joins import salted_join
 from modelyard.plans.shared import store
 
@@ -43,12 +44,14 @@ def dedup_lines(
     members = store(_with_spelling(docs, _candidates(lines, max_bits)), "candidate_lines")
     groups = similar_line_groups(members.drop("first"), max_bits, min_similarity, tile_bytes)
 
-    candidates = members.select("node", "first").distinct().join(groups, "node", "left")
-    winners = candidates.groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
-    unrivalled = lines.join(members.select("node"), "node", "left_anti")
-    staying = unrivalled.select("first.*").unionByName(winners.select("first.*"))
-    joined, name = attach(docs, staying.groupBy(*KEY).agg(F.collect_list("line_no").alias("line_nos")))
-    return with_fields(joined, _shortened(F.coalesce(F.col(name)["line_nos"], F.array()))).drop(name)
+    rivals = members.select("node", "first").join(groups, "node", "left")
+    winners = rivals.groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
+    roles = {"firsts": lines, "rivals": members, "winners": winners}
+    places = stacked("role", {role: frame.select("first.*") for role, frame in roles.items()})
+    numbers = [F.collect_list(F.when(F.col("role") == role, F.col("line_no"))).alias(role) for role in roles]
+    staying = F.concat(F.array_except("firsts", "rivals"), "winners").alias("staying")
+    joined, name = attach(docs, places.repartition(*KEY).groupBy(*KEY).agg(*numbers).select(*KEY, staying))
+    return with_fields(joined, _shortened(F.coalesce(F.col(name)["staying"], F.array()))).drop(name)
 
 
 def normalise(text: str) -> list[bytes]:
