@@ -1,6 +1,7 @@
 """Joins from a large table with hot keys to a table with one row per key."""
 
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,38 @@ PORTIONS_PER_PARTITION = 8
 WORD_BYTES = 8
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """A lookup table with its key and kind of join. It is measured only once, however often it is joined."""
+
+    rows: DataFrame
+    key: str
+    how: str = "left"
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether it may be broadcast."""
+        return fits_broadcast(self.rows)
+
+
+def lookup_all(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """Like several :func:`lookup` calls in a row, but the facts are computed only once.
+
+    If any dimension needs a shuffle, the facts are stored and the hot keys of all joins are found in that table. The
+    shuffles come first, so that they do not carry the columns of the small dimensions.
+    """
+    if not all(dimension.is_small for dimension in dimensions):
+        facts = materialize(facts)
+    joined = facts
+    for dimension in sorted(dimensions, key=lambda dimension: dimension.is_small):
+        rows, key, how = dimension.rows, dimension.key, dimension.how
+        if dimension.is_small:
+            joined = joined.join(F.broadcast(rows), key, how)
+        else:
+            joined = salted_join(joined, rows, key, how, facts.groupBy(key).count())
+    return joined
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", counts: DataFrame | None = None
 ) -> DataFrame:

@@ -71,6 +71,21 @@ class TallMatrix:
         flat = _add_slices(self.frame.mapInArrow(sum_task, "start bigint, sums binary"), int(bounds[-1]))
         return [part.reshape(shape) for part, shape in zip(np.split(flat, bounds[:-1]), shapes)]
 
+    def lowest(self, key: Callable[[np.ndarray], np.ndarray], n: int) -> np.ndarray:
+        """One row for each of the ``n`` lowest finite values that ``key(block)`` gives to any row."""
+        width, packed = self.width, self.packed
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, rows = np.empty(0), np.empty((0, width))
+            for block in _blocks(batches, width, packed):
+                keys, firsts = np.unique(np.concatenate([keys, key(block)]), return_index=True)
+                keys = keys[np.isfinite(keys)][:n]
+                rows = np.concatenate([rows, block])[firsts[: len(keys)]]
+            yield pa.record_batch({"key": keys, "row": pa.array([row.tobytes() for row in rows], pa.binary())})
+
+        chosen = self.frame.mapInArrow(choose, "key double, row binary").distinct().orderBy("key").limit(n).collect()
+        return np.array([np.frombuffer(found.row) for found in chosen]).reshape(-1, width)
+
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:

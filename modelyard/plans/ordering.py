@@ -28,6 +28,12 @@ def row_index(frame: DataFrame, order: Sequence[Column | str], name: str = "row_
     return stored.withColumn(name, constant_array(offsets, "bigint")[range_number] + F.col(name) % 2**PARTITION_BIT)
 
 
+def first_rows(frame: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows in the given order, led by their ``position`` from 1. Each task passes on at most ``n``."""
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    return frame.orderBy(*order).limit(n).select(position, "*")
+
+
 def running_totals(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:

@@ -1,9 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.session import overridden
@@ -43,6 +45,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system and the path within it for a path as Spark spells it, so that a task can open it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that nothing has yet."""
     old, new = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (source, target))
