@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from modelyard.llm.batches import counting_up, run_starts, scramble, sliding_numbers
+from modelyard.llm.batches import sliding_numbers
+from modelyard.plans.arrays import counting_up, run_starts, scramble
 
 WINDOWS_AT_ONCE = 2**15
 MAX_RUN_WINDOWS = 1024

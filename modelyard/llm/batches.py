@@ -1,20 +1,12 @@
 """Helpers for the code that runs inside tasks, on Arrow batches and NumPy arrays."""
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The multipliers and shifts of the SplitMix64 finaliser.
-MIX_STEPS = ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31))
-
-
-def spans_of_size(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
-    """Cut a list of items into ranges that exceed ``budget`` by no more than their last item."""
-    edges = run_starts((np.cumsum(sizes) - sizes) // budget)
-    return pairwise([*edges.tolist(), len(sizes)])
+from modelyard.plans.arrays import run_starts, spans_of_size
 
 
 def slices_of_bytes(batches: Iterator[pa.RecordBatch], column: str, budget: int) -> Iterator[pa.RecordBatch]:
@@ -38,20 +30,6 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield rows, np.array([0, rows.num_rows])
 
 
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """The positions at which any of the columns differs from its predecessor, the first included."""
-    changed = np.zeros(len(columns[0]), bool)
-    changed[:1] = True
-    for values in columns:
-        changed[1:] |= values[1:] != values[:-1]
-    return np.flatnonzero(changed)
-
-
-def counting_up(counts: np.ndarray) -> np.ndarray:
-    """``0, 1, ..., count - 1`` for each of the counts, end to end."""
-    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary column end to end, without a copy, and the offsets of its values."""
     wide = column.cast(pa.large_binary())
@@ -63,12 +41,3 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def sliding_numbers(data: bytes, dtype: str) -> np.ndarray:
     """For every position of ``data``, the number spelled by the bytes from there on, with zeros beyond the end."""
     return np.ndarray(len(data), dtype, data + bytes(np.dtype(dtype).itemsize), strides=1)
-
-
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """Hash unsigned 64-bit numbers so that every input bit affects every output bit."""
-    mixed = numbers ^ (numbers >> 30)
-    for multiplier, shift in MIX_STEPS:
-        mixed *= np.uint64(multiplier)
-        mixed ^= mixed >> shift
-    return mixed

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import let
-from modelyard.llm.batches import counting_up, slices_of_bytes, spans_of_size
+from modelyard.llm.batches import slices_of_bytes
 from modelyard.llm.line_links import TILE_BYTES, similar_line_groups
 from modelyard.llm.pigeonhole import close_circles
 from modelyard.llm.rows import KEY, KEY_SCHEMA, attach, key_columns, whole_text, with_fields
 from modelyard.llm.simhash import gram_fingerprints
+from modelyard.plans.arrays import counting_up, spans_of_size
 from modelyard.plans.frames import stacked
 from modelyard.plans.joins import salted_join
 from modelyard.plans.shared import store

@@ -6,7 +6,8 @@ from itertools import repeat
 import numpy as np
 import xxhash
 
-from modelyard.llm.batches import counting_up, run_starts, scramble, sliding_numbers
+from modelyard.llm.batches import sliding_numbers
+from modelyard.plans.arrays import counting_up, run_starts, scramble
 
 GRAM_BYTES = 4
 LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)

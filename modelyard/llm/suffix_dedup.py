@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import let
 from modelyard.llm.anchors import anchor_runs
-from modelyard.llm.batches import flat_bytes, slices_of_bytes, spans_of_size, whole_groups
+from modelyard.llm.batches import flat_bytes, slices_of_bytes, whole_groups
 from modelyard.llm.burrows_wheeler import repeated_windows
 from modelyard.llm.rows import KEY, KEY_SCHEMA, attach, key_columns, whole_text
+from modelyard.plans.arrays import spans_of_size
 from modelyard.plans.joins import lookup, salted_join
 from modelyard.plans.shared import store
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from modelyard.llm.batches import counting_up, slices_of_bytes
+from modelyard.llm.batches import slices_of_bytes
 from modelyard.llm.rows import whole_text
+from modelyard.plans.arrays import counting_up
 
 ID_TYPE = np.dtype("<u4")
 BYTES_AT_ONCE = 2**22

@@ -21,7 +21,8 @@ def plain_groups(rows):
     for doc_id, text in sorted(rows, key=lambda row: id_order(row[0])):
         form = normalised(text)
         copies = [other for other, theirs in rows if normalised(theirs) == form]
-        yield doc_id, min(copies, key=id_order), len(copies), form not in seen, hashlib.sha256(form.encode()).hexdigest()
+        digest = hashlib.sha256(form.encode()).hexdigest()
+        yield doc_id, min(copies, key=id_order), len(copies), form not in seen, digest
         seen.add(form)
 
 

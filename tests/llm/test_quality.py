@@ -89,7 +89,8 @@ def test_the_classifier_is_accurate_on_held_out_labels_and_never_sees_them(spark
     assert np.mean([got[label["doc_id"]].predicted == label["quality"] for label in held_out]) > 0.95
 
     flipped = [label | {"quality": label["quality"] ^ is_held_out(label["doc_id"])} for label in labels]
-    pq.write_table(pa.Table.from_pylist(flipped, pq.read_schema(f"{small}/labels.parquet")), tmp_path / "labels.parquet")
+    schema = pq.read_schema(f"{small}/labels.parquet")
+    pq.write_table(pa.Table.from_pylist(flipped, schema), tmp_path / "labels.parquet")
     tables = {"documents": f"{small}/documents.parquet", "labels": str(tmp_path / "labels.parquet")}
     assert same_rows(quality_scores(spark, tables).collect(), got.values())
 
