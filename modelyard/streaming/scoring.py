@@ -14,7 +14,7 @@ from modelyard.plans.frames import spread
 from modelyard.plans.shared import materialize, scratch_path
 from modelyard.sources.tables import Tables
 from modelyard.streaming.inbox import replay
-from modelyard.streaming.sinks import KeyedTable, drain
+from modelyard.streaming.sinks import BatchLog, drain
 
 
 def score_arriving_pages(records: DataFrame, model_folder: str, output: str) -> DataFrame:
@@ -33,7 +33,7 @@ def label_arriving_posts(posts: DataFrame, model_folder: str, output: str) -> Da
     """
     spark = posts.sparkSession
     model = TopicModel.load(spark, model_folder)
-    table = KeyedTable(f"{output}/table", "path string, predicted_topic string", ["path"])
+    table = BatchLog(f"{output}/table", "path string, predicted_topic string")
     drain(spark, table.writer(posts, lambda batch: model.label(spread(batch, "path"))), f"{output}/progress")
     return table.read(spark)
 
