@@ -21,13 +21,13 @@ from modelyard.sources.tables import Tables, is_named, read_table
 WIDTH = 64
 
 
-def read_vectors(spark: SparkSession, tables: Tables) -> DataFrame:
-    """``(id, vector, label)`` for the embeddings that are complete and finite."""
+def read_vectors(spark: SparkSession, tables: Tables, width: int = WIDTH) -> DataFrame:
+    """``(id, vector, label)`` for the embeddings that have ``width`` values, all present and finite."""
     embeddings = read_table(spark, tables, "embeddings").toDF("id", "vector", "label")
-    return embeddings.where(is_complete(F.col("vector"), WIDTH))
+    return embeddings.where(is_complete(F.col("vector"), width))
 
 
-def factor_top_items(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
+def factor_top_items(spark: SparkSession, tables: Tables, k: int = 10, width: int = WIDTH) -> DataFrame:
     """The ``k`` items with the highest dot product for every viewer.
 
     If ``tables`` names ``viewer_factors`` and ``movie_factors``, as the recommender writes them, those are scored.
@@ -35,45 +35,47 @@ def factor_top_items(spark: SparkSession, tables: Tables, k: int = 10) -> DataFr
     if is_named(tables, "viewer_factors"):
         viewers, items = read_table(spark, tables, "viewer_factors"), read_table(spark, tables, "movie_factors")
     else:
-        viewers, items = _viewers_and_items(read_vectors(spark, tables))
-    return best_matches(viewers, items, k).toDF("user_id", "rank", "item_id", "score")
+        viewers, items = _viewers_and_items(read_vectors(spark, tables, width))
+    return best_matches(spread(viewers, "id"), items, k).toDF("user_id", "rank", "item_id", "score")
 
 
-def factor_neighbours(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
+def factor_neighbours(spark: SparkSession, tables: Tables, k: int = 10, width: int = WIDTH) -> DataFrame:
     """The exact ``k`` nearest neighbours of every vector by cosine."""
-    return cosine_neighbours(read_vectors(spark, tables), k).toDF("vec_id", "rank", "neighbour_id", "cosine")
+    return cosine_neighbours(read_vectors(spark, tables, width), k).toDF("vec_id", "rank", "neighbour_id", "cosine")
 
 
-def approx_factor_neighbours(spark: SparkSession, tables: Tables, k: int = 10, recall: float = 0.9) -> DataFrame:
+def approx_factor_neighbours(
+    spark: SparkSession, tables: Tables, k: int = 10, recall: float = 0.93, width: int = WIDTH
+) -> DataFrame:
     """Close neighbours by cosine without comparing all pairs; about the share ``recall`` are the exact ones."""
-    neighbours = approximate_cosine_neighbours(spread(read_vectors(spark, tables), "id"), k, recall)
+    neighbours = approximate_cosine_neighbours(spread(read_vectors(spark, tables, width), "id"), k, recall)
     return neighbours.toDF("vec_id", "rank", "neighbour_id", "cosine")
 
 
-def factor_ranking_map(spark: SparkSession, tables: Tables) -> DataFrame:
+def factor_ranking_map(spark: SparkSession, tables: Tables, width: int = WIDTH) -> DataFrame:
     """Mean average precision when each viewer ranks all items and wants those that share its label."""
-    viewers, items = _viewers_and_items(read_vectors(spark, tables).withColumnRenamed("label", "truth_key"))
+    viewers, items = _viewers_and_items(read_vectors(spark, tables, width).withColumnRenamed("label", "truth_key"))
     truth = items.select("truth_key", F.col("id").alias("item_id"))
     means = mean_precision(factor_precision(viewers, items, truth, CUTOFFS))
     n_items = items.agg(F.count("*")).scalar()
     return means.select("n_viewers", n_items.alias("n_items"), *means.drop("n_viewers").columns)
 
 
-def vector_kmeans(spark: SparkSession, tables: Tables, k: int = 5) -> DataFrame:
+def vector_kmeans(spark: SparkSession, tables: Tables, k: int = 5, width: int = WIDTH) -> DataFrame:
     """The centres of the best of three k-means starts, with each cluster's size and cost."""
-    vectors = spread(read_vectors(spark, tables), "id")
+    vectors = spread(read_vectors(spark, tables, width), "id")
     (clustering,) = fit_kmeans(vectors, [k])
     members = clustering.assign(vectors).groupBy("cluster")
     sizes = members.agg(F.count("*").alias("n_members"), F.sum("distance").alias("cost"))
     return clustering.to_table(spark).join(sizes, "cluster")
 
 
-def nearest_centres(spark: SparkSession, tables: Tables) -> DataFrame:
+def nearest_centres(spark: SparkSession, tables: Tables, width: int = WIDTH) -> DataFrame:
     """Each vector's nearest centre, the squared distance to it, and the sum of all those distances.
 
     The centres are the table ``centres`` if ``tables`` names one, and otherwise the mean vector of each label.
     """
-    vectors = read_vectors(spark, tables)
+    vectors = read_vectors(spark, tables, width)
     if is_named(tables, "centres"):
         centres = read_table(spark, tables, "centres")
     else:
@@ -84,16 +86,20 @@ def nearest_centres(spark: SparkSession, tables: Tables) -> DataFrame:
     return with_totals(nearest, nearest.agg(F.sum("distance").alias("total_cost")))
 
 
-def matrix_csv_exchange(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def matrix_csv_exchange(
+    spark: SparkSession, tables: Tables, output: str | None = None, width: int = WIDTH
+) -> DataFrame:
     """Export the vectors as a CSV matrix and return its entries as they are read back."""
-    stored = export_matrix(spread(read_vectors(spark, tables), "id"), output or scratch_path(spark, "matrix"), WIDTH)
+    vectors = spread(read_vectors(spark, tables, width), "id")
+    stored = export_matrix(vectors, output or scratch_path(spark, "matrix"), width)
     return stored.select(F.col("id").alias("vec_id"), F.posexplode("vector").alias("col_idx", "entry"))
 
 
-def run(spark: SparkSession, tables: Tables, output: str) -> None:
+def run(spark: SparkSession, tables: Tables, output: str, width: int = WIDTH) -> None:
     """Write the neighbours, the clusters and a CSV export of the vectors."""
-    write_tables(output, neighbours=factor_neighbours(spark, tables), clusters=vector_kmeans(spark, tables))
-    matrix_csv_exchange(spark, tables, f"{output}/matrix_csv")
+    neighbours, clusters = factor_neighbours(spark, tables, width=width), vector_kmeans(spark, tables, width=width)
+    write_tables(output, neighbours=neighbours, clusters=clusters)
+    matrix_csv_exchange(spark, tables, f"{output}/matrix_csv", width)
 
 
 def _viewers_and_items(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:

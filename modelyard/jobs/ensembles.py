@@ -14,7 +14,7 @@ from modelyard.functions.columns import constant_array
 from modelyard.functions.vectors import sparse_vector
 from modelyard.operators.sampling import part, random_split
 from modelyard.operators.trees import DEFAULT_BINS, SEED, node_table, two_class_label
-from modelyard.plans.frames import collect_bounded, concurrently, small_table, spread, stacked, with_pinned
+from modelyard.plans.frames import collect_bounded, concurrently, for_every, small_table, spread, stacked, with_pinned
 from modelyard.plans.shared import materialize
 from modelyard.sources.libsvm import parse_examples
 from modelyard.sources.sinks import write_tables
@@ -22,7 +22,8 @@ from modelyard.sources.tables import Tables, read_table
 
 HOLDOUT = {"train": 0.7, "test": 0.3}
 ANY_WIDTH = 2**31 - 1
-MAX_USED_FEATURES = 1_000_000
+FEATURES_SETTING = "spark.modelyard.maxTreeFeatures"
+DEFAULT_MAX_FEATURES = 1_000_000
 
 LEARNERS = {
     "tree": partial(DecisionTreeClassifier, impurity="gini", maxDepth=5),
@@ -64,7 +65,8 @@ class Trial:
         """Split the parsed lines and fit the named :data:`LEARNERS` side by side."""
         examples = materialize(labelled_examples(parsed))
         train = part(examples, "train")
-        seen = collect_bounded(train.select(F.explode_outer("indices")).distinct(), MAX_USED_FEATURES, "features")
+        bound = int(parsed.sparkSession.conf.get(FEATURES_SETTING, str(DEFAULT_MAX_FEATURES)))
+        seen = collect_bounded(train.select(F.explode_outer("indices")).distinct(), bound, "features")
         used = sorted(index for (index,) in seen if index is not None)
         slicer = VectorSlicer(inputCol="sparse", outputCol="features", indices=used or [0])
         if not seen:
@@ -92,7 +94,7 @@ class Trial:
     def comparison(self) -> DataFrame:
         """:data:`COMPARISON_SCHEMA`: each model's size and its error on the test side."""
         if not self.models:
-            return small_table(self.examples.sparkSession, [], COMPARISON_SCHEMA)
+            return for_every(small_table(self.examples.sparkSession, [], COMPARISON_SCHEMA), model=LEARNERS)
         return stacked("model", {name: self._figures(name) for name in self.models})
 
     def descriptions(self) -> DataFrame:

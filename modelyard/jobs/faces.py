@@ -22,30 +22,22 @@ from modelyard.plans.frames import small_table, with_totals
 from modelyard.plans.joins import lookup
 from modelyard.plans.matrix import TallMatrix
 from modelyard.plans.shared import materialize
-from modelyard.sources.folders import read_files
-from modelyard.sources.images import decode_images, read_image_folder
+from modelyard.sources.folders import list_files
+from modelyard.sources.images import decode_images
 from modelyard.sources.matrix_csv import export_array, read_array
 from modelyard.sources.sinks import write_tables
 from modelyard.sources.tables import Tables, raw_path, read_table
 
 SIDE = 50
-N_PIXELS = SIDE * SIDE
 N_COMPONENTS = 10
 SPECTRUM_LENGTH = 300
 AGREEMENT_TOLERANCE = 1e-6
 
 
-def read_portraits(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The decoded files, from a folder tree of PNG and JPEG images or from the table of file contents."""
-    if folder := raw_path(tables, "face_files"):
-        return read_image_folder(spark, folder)
-    return decode_images(read_table(spark, tables, "face_files"))
-
-
 def list_face_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """The non-empty files with person and size, and the numbers of files. Files in a folder are not opened."""
     if folder := raw_path(tables, "face_files"):
-        sizes = read_files(spark, folder)
+        sizes = list_files(spark, folder)
     else:
         sizes = read_table(spark, tables, "face_files").withColumn("length", F.octet_length("content").cast("bigint"))
     path = local_path(F.col("path"))
@@ -60,75 +52,80 @@ def list_face_files(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def decode_face_images(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether each file decodes and, if so, its size and the totals of its colour channels."""
-    images = colour_totals(read_portraits(spark, tables)).withColumn("decoded", F.col("problem").isNull())
+    images = colour_totals(read_table(spark, tables, "face_files")).withColumn("decoded", F.col("problem").isNull())
     return images.select("path", "decoded", "width", "height", "channels", "red_sum", "green_sum", "blue_sum")
 
 
-def face_pixel_vectors(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each portrait as 50 x 50 grey values from 0 to 255, row by row."""
-    return map_matrix(_decoded(_grey_files(spark, tables)), "grey", lambda rows: rows, "pixels")
+def face_pixel_vectors(spark: SparkSession, tables: Tables, side: int = SIDE) -> DataFrame:
+    """Each portrait as ``side`` x ``side`` grey values from 0 to 255, row by row."""
+    return map_matrix(_stored_faces(spark, tables, side), "grey", lambda rows: rows, "pixels")
 
 
-def face_vectors_centred(spark: SparkSession, tables: Tables) -> DataFrame:
+def face_vectors_centred(spark: SparkSession, tables: Tables, side: int = SIDE) -> DataFrame:
     """Each portrait's grey values minus the mean face."""
-    faces = _stored_faces(spark, tables)
-    mean, _ = column_means(_matrix(faces))
+    faces = _stored_faces(spark, tables, side)
+    mean, _ = column_means(_matrix(faces, side))
     return map_matrix(faces, "grey", lambda rows: rows - mean, "centred")
 
 
-def mean_face(spark: SparkSession, tables: Tables) -> DataFrame:
+def mean_face(spark: SparkSession, tables: Tables, side: int = SIDE) -> DataFrame:
     """The mean grey value of each pixel, which centres any other portrait."""
-    mean, n_faces = column_means(_matrix(_decoded(_grey_files(spark, tables))))
-    rows = [(*divmod(position, SIDE), grey) for position, grey in enumerate(mean)] if n_faces else []
+    mean, n_faces = column_means(_matrix(_stored_faces(spark, tables, side), side))
+    rows = [(*divmod(position, side), grey) for position, grey in enumerate(mean)] if n_faces else []
     return small_table(spark, rows, "y int, x int, grey double")
 
 
-def eigenfaces(spark: SparkSession, tables: Tables, k: int = N_COMPONENTS) -> DataFrame:
+def eigenfaces(spark: SparkSession, tables: Tables, k: int = N_COMPONENTS, side: int = SIDE) -> DataFrame:
     """The leading principal components as pictures: one ``loading`` per component and pixel."""
-    return _as_pictures(spark, principal_components(_matrix(_stored_faces(spark, tables)), k))
+    return _as_pictures(spark, principal_components(_matrix(_stored_faces(spark, tables, side), side), k), side)
 
 
 def face_projections(
-    spark: SparkSession, tables: Tables, k: int = N_COMPONENTS, model_folder: str | None = None
+    spark: SparkSession, tables: Tables, k: int = N_COMPONENTS, model_folder: str | None = None, side: int = SIDE
 ) -> DataFrame:
     """Each portrait's coordinates along the leading principal components.
 
     With ``model_folder``, the mean face and the components are those that an earlier :func:`run` wrote there.
     """
-    faces = _stored_faces(spark, tables)
-    pca = _load_components(spark, model_folder).leading(k) if model_folder else principal_components(_matrix(faces), k)
+    faces = _stored_faces(spark, tables, side)
+    if model_folder:
+        pca = _load_components(spark, model_folder).leading(k)
+    else:
+        pca = principal_components(_matrix(faces, side), k)
     return _per_component(pca.project(faces, "grey", "entries")).withColumnRenamed("entry", "coordinate")
 
 
-def face_svd(spark: SparkSession, tables: Tables, k: int = N_COMPONENTS) -> DataFrame:
+def face_svd(spark: SparkSession, tables: Tables, k: int = N_COMPONENTS, side: int = SIDE) -> DataFrame:
     """The leading singular values of the centred portraits, with the left singular vectors keyed by file."""
-    faces = _stored_faces(spark, tables)
-    svd = truncated_svd(_matrix(faces), k)
+    faces = _stored_faces(spark, tables, side)
+    svd = truncated_svd(_matrix(faces, side), k)
     singular_value = F.element_at(constant_array(svd.singular_values), F.col("component"))
     return _per_component(svd.left_vectors(faces, "grey", "entries")).select(
         "path", "component", singular_value.alias("singular_value"), F.col("entry").alias("left_entry")
     )
 
 
-def face_singular_spectrum(spark: SparkSession, tables: Tables, k: int = SPECTRUM_LENGTH) -> DataFrame:
+def face_singular_spectrum(
+    spark: SparkSession, tables: Tables, k: int = SPECTRUM_LENGTH, side: int = SIDE
+) -> DataFrame:
     """The largest singular values and their running sum, for choosing the number of components."""
-    values = singular_values(_matrix(_stored_faces(spark, tables)), k)
+    values = singular_values(_matrix(_stored_faces(spark, tables, side), side), k)
     rows = zip(range(1, len(values) + 1), values, values.cumsum())
     return small_table(spark, rows, "k int, singular_value double, running_sum double")
 
 
-def pca_svd_agreement(spark: SparkSession, tables: Tables, k: int = N_COMPONENTS) -> DataFrame:
+def pca_svd_agreement(spark: SparkSession, tables: Tables, k: int = N_COMPONENTS, side: int = SIDE) -> DataFrame:
     """For each portrait, its PCA projection against its left singular row times the singular values."""
-    faces = _stored_faces(spark, tables)
-    return _agreement(faces, principal_components(_matrix(faces), k), truncated_svd(_matrix(faces), k))
+    faces = _stored_faces(spark, tables, side)
+    return _agreement(faces, principal_components(_matrix(faces, side), k), truncated_svd(_matrix(faces, side), k))
 
 
-def run(spark: SparkSession, tables: Tables, output: str) -> None:
+def run(spark: SparkSession, tables: Tables, output: str, side: int = SIDE) -> None:
     """Decode once, decompose both ways, check that the two agree, and export the matrices as CSV."""
-    files = materialize(_grey_files(spark, tables))
+    files = _grey_files(spark, tables, side)
     faces = _decoded(files)
-    spectrum = principal_components(_matrix(faces), SPECTRUM_LENGTH)
-    pca, svd = spectrum.leading(N_COMPONENTS), truncated_svd(_matrix(faces), N_COMPONENTS)
+    spectrum = principal_components(_matrix(faces, side), SPECTRUM_LENGTH)
+    pca, svd = spectrum.leading(N_COMPONENTS), truncated_svd(_matrix(faces, side), N_COMPONENTS)
 
     matrices = {
         "mean_face_csv": pca.mean[:, None],
@@ -140,10 +137,10 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
         export_array(spark, matrix, f"{output}/{name}")
 
     rank = len(svd.singular_values)
-    shapes = [("left_vectors", faces.count(), rank), ("singular_values", 1, rank), ("right_vectors", N_PIXELS, rank)]
+    shapes = [("left_vectors", faces.count(), rank), ("singular_values", 1, rank), ("right_vectors", side**2, rank)]
     write_tables(
         output,
-        eigenfaces=_as_pictures(spark, pca),
+        eigenfaces=_as_pictures(spark, pca, side),
         projections=pca.project(faces, "grey", "coordinates"),
         left_vectors=svd.left_vectors(faces, "grey", "entries"),
         shapes=small_table(spark, shapes, "factor string, n_rows bigint, n_columns int"),
@@ -159,25 +156,25 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
 
 def store_pixels(spark: SparkSession, tables: Tables, output: str) -> None:
     """Write the full decoded pixels of every portrait by path, and apart from them the files that do not decode."""
-    portraits = read_portraits(spark, tables)
+    portraits = decode_images(read_table(spark, tables, "face_files"))
     portraits.withColumn("decoded", F.col("problem").isNull()).write.parquet(output, partitionBy="decoded")
 
 
-def _grey_files(spark: SparkSession, tables: Tables) -> DataFrame:
-    return grey_vectors(read_portraits(spark, tables), SIDE, SIDE)
+def _grey_files(spark: SparkSession, tables: Tables, side: int) -> DataFrame:
+    return grey_vectors(read_table(spark, tables, "face_files"), side, side)
 
 
 def _decoded(files: DataFrame) -> DataFrame:
     return files.where(F.col("problem").isNull()).select("path", "grey")
 
 
-def _stored_faces(spark: SparkSession, tables: Tables) -> DataFrame:
+def _stored_faces(spark: SparkSession, tables: Tables, side: int) -> DataFrame:
     """``(path, grey)`` at one byte per pixel, stored so that later passes need not decode again."""
-    return materialize(_decoded(_grey_files(spark, tables)))
+    return _decoded(_grey_files(spark, tables, side))
 
 
-def _matrix(faces: DataFrame) -> TallMatrix:
-    return TallMatrix.of(faces, "grey", N_PIXELS)
+def _matrix(faces: DataFrame, side: int) -> TallMatrix:
+    return TallMatrix.of(faces, "grey", side**2)
 
 
 def _load_components(spark: SparkSession, folder: str) -> Components:
@@ -191,8 +188,8 @@ def _per_component(vectors: DataFrame) -> DataFrame:
     return entries.withColumn("component", F.col("component") + 1)
 
 
-def _as_pictures(spark: SparkSession, components: Components) -> DataFrame:
-    pictures = components.directions.T.reshape(-1, SIDE, SIDE).tolist()
+def _as_pictures(spark: SparkSession, components: Components, side: int) -> DataFrame:
+    pictures = components.directions.T.reshape(-1, side, side).tolist()
     return (
         small_table(spark, enumerate(pictures, start=1), "component int, picture array<array<double>>")
         .select("component", F.posexplode("picture").alias("y", "line"))

@@ -27,7 +27,7 @@ from modelyard.operators.trees import (
     node_table,
     two_class_label,
 )
-from modelyard.plans.frames import concurrently, small_table, stacked, with_totals
+from modelyard.plans.frames import concurrently, for_every, small_table, stacked, with_totals
 from modelyard.plans.shared import materialize
 from modelyard.sources.sinks import write_tables
 from modelyard.sources.tables import Tables
@@ -40,6 +40,7 @@ MAGNITUDES = (0.001, 0.01, 0.1, 1.0, 10.0)
 HOLDOUT_PENALTIES = (0.0, 0.001, 0.0025, 0.005, 0.01)
 TREE_DEPTHS = (1, 2, 3, 4, 5, 10, 20)
 IMPURITIES = ("entropy", "gini")
+CLASSIFIERS = ("logistic", "svm", "naive_bayes", "tree")
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,10 @@ class PageScorer:
     model: LinearModel
 
     @classmethod
-    def fit(cls, pages: DataFrame, with_category: bool = True) -> "PageScorer":
+    def fit(cls, pages: DataFrame, with_category: bool = True, descent: Descent = LOGISTIC) -> "PageScorer":
         """Learn the encoding and the weights from usable pages."""
         encoder = PageEncoder.fit(pages, with_category)
-        return cls(encoder, *_fit_encoded(pages, encoder, [LOGISTIC]))
+        return cls(encoder, *_fit_encoded(pages, encoder, [descent]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PageScorer":
@@ -117,28 +118,34 @@ class PageClassifiers:
         for name, model in {"logistic": self.logistic, "svm": self.svm}.items():
             verdicts = model.score(verdicts, features).withColumn(name, predicted_class(F.col("margin")))
         verdicts = self.tree.transform(_for_trees(verdicts)).withColumn("tree", F.col("prediction").cast("int"))
-        return verdicts.select("page_id", "label", _one_row_per_model("logistic", "svm", "naive_bayes", "tree"))
+        return verdicts.select("page_id", "label", _one_row_per_model(*CLASSIFIERS))
 
 
 def page_classifier_comparison(spark: SparkSession, tables: Tables) -> DataFrame:
     """Outcomes, accuracy and curve areas of the four classifiers on unscaled features."""
     pages = materialize(read_pages(spark, tables))
     if pages.isEmpty():
-        return small_table(spark, [], f"model string, {OUTCOME_SCHEMA}")
+        return for_every(small_table(spark, [], f"model string, {OUTCOME_SCHEMA}"), model=CLASSIFIERS)
     return binary_outcomes(PageClassifiers.fit(pages).classify(pages), ["model"])
 
 
-def page_svm_weights(spark: SparkSession, tables: Tables) -> DataFrame:
+def page_svm_weights(
+    spark: SparkSession, tables: Tables, rounds: int = 10, step: float = 1.0, penalty: float = 0.01
+) -> DataFrame:
     """The weights of a linear support vector machine on unscaled features; none without usable pages."""
     pages = materialize(read_pages(spark, tables))
-    (model,) = fit_linear_models(pages, F.col("features"), F.col("label"), N_FEATURES, [SVM])
+    descent = replace(SVM, iterations=rounds, step=step, l2=penalty)
+    (model,) = fit_linear_models(pages, F.col("features"), F.col("label"), N_FEATURES, [descent])
     return model.to_table(spark).where(F.lit(not pages.isEmpty()))
 
 
-def page_logistic_predictions(spark: SparkSession, tables: Tables) -> DataFrame:
+def page_logistic_predictions(
+    spark: SparkSession, tables: Tables, rounds: int = 10, step: float = 1.0, penalty: float = 0.0
+) -> DataFrame:
     """Every usable page's chance of lasting under a logistic model on its standardized category and features."""
     pages = materialize(read_pages(spark, tables))
-    return PageScorer.fit(pages).score(pages).select("page_id", "label", "probability", "prediction")
+    scorer = PageScorer.fit(pages, descent=replace(LOGISTIC, iterations=rounds, step=step, l2=penalty))
+    return scorer.score(pages).select("page_id", "label", "probability", "prediction")
 
 
 def page_naive_bayes_model(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -173,7 +180,8 @@ def page_feature_set_comparison(spark: SparkSession, tables: Tables) -> DataFram
     )
     bayes = category_bayes_verdicts(pages, "category", [1.0]).withColumn("variant", F.lit("category_bayes"))
     verdicts = logistic.union(bayes.select(logistic.columns))
-    return binary_outcomes(verdicts, ["variant"], "n").drop("tp", "fp", "fn", "tn")
+    outcomes = binary_outcomes(verdicts, ["variant"], "n").drop("tp", "fp", "fn", "tn")
+    return for_every(outcomes, variant=[*variants, "category_bayes"])
 
 
 def logistic_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -216,13 +224,15 @@ def tree_classifier_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     setting = ["impurity", "max_depth"]
     reached = leaves.groupBy(*setting).agg(F.max("depth").alias("depth"))
     outcomes = binary_outcomes(leaves.withColumn("n", F.col("n").cast("bigint")), setting, "n")
-    return outcomes.join(reached, setting).select(*setting, "n_rows", "depth", "tp", "fp", "fn", "tn", "roc_auc")
+    report = outcomes.join(reached, setting).select(*setting, "n_rows", "depth", "tp", "fp", "fn", "tn", "roc_auc")
+    return for_every(report, impurity=IMPURITIES, max_depth=TREE_DEPTHS)
 
 
 def naive_bayes_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     """Accuracy and ROC area of naive Bayes on the category alone, for each smoothing."""
     verdicts = category_bayes_verdicts(read_pages(spark, tables), "category", MAGNITUDES)
-    return binary_outcomes(verdicts, ["smoothing"], "n").select("smoothing", "n_rows", "accuracy", "roc_auc")
+    outcomes = binary_outcomes(verdicts, ["smoothing"], "n").select("smoothing", "n_rows", "accuracy", "roc_auc")
+    return for_every(outcomes, smoothing=MAGNITUDES)
 
 
 def run(spark: SparkSession, tables: Tables, output: str) -> None:

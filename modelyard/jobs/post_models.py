@@ -15,7 +15,7 @@ from modelyard.operators.word_vectors import learn_word_vectors
 from modelyard.plans.frames import concurrently, small_table, stacked
 from modelyard.plans.shared import materialize
 from modelyard.sources.sinks import write_and_reopen, write_tables
-from modelyard.sources.tables import Tables
+from modelyard.sources.tables import Tables, is_named, read_table
 
 EXAMPLE_WORDS = ("hockey", "legislation")
 N_SYNONYMS = 20
@@ -47,7 +47,12 @@ def word_vectors(spark: SparkSession, tables: Tables) -> DataFrame:
 def word_synonyms(
     spark: SparkSession, tables: Tables, words: Sequence[str] = EXAMPLE_WORDS, k: int = N_SYNONYMS
 ) -> DataFrame:
-    """The ``k`` terms closest by cosine to each given word that has a vector."""
+    """The ``k`` terms closest by cosine to each given word that has a vector.
+
+    If ``tables`` names stored ``word_vectors``, nothing is learned.
+    """
+    if is_named(tables, "word_vectors"):
+        return closest_terms(read_table(spark, tables, "word_vectors"), words, k)
     return closest_terms(materialize(word_vectors(spark, tables)), words, k)
 
 

@@ -14,7 +14,7 @@ from modelyard.functions.strings import path_segment
 from modelyard.functions.tokens import has_digit, is_short, is_stop_word, space_pieces, words
 from modelyard.operators.hashing import HashedTfIdf
 from modelyard.operators.sampling import sample_with_replacement, times_drawn
-from modelyard.operators.similarity import cosines_to, mean_cosines
+from modelyard.operators.similarity import cosines_to, mean_cosines, most_similar
 from modelyard.operators.vocabulary import Vocabulary, clean_tokens, find_rare_terms, is_rare, term_counts
 from modelyard.plans.frames import small_table, spread, stacked, with_totals
 from modelyard.plans.ordering import rank_in_group
@@ -149,6 +149,13 @@ def post_similarity(spark: SparkSession, tables: Tables, path_parts: Sequence[st
     )
 
 
+def related_posts(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
+    """For every test post, the ``k`` training posts with the highest positive TF-IDF cosine."""
+    train, test = (read_posts(spark, tables, name).select("path", "text") for name in ("train", "test"))
+    vocabulary = Vocabulary.fit(train)
+    return most_similar(vocabulary.tfidf(test), vocabulary.tfidf(train), k)
+
+
 def topic_similarity(spark: SparkSession, tables: Tables) -> DataFrame:
     """The mean TF-IDF cosine over all pairs of training posts, within each topic and across each two."""
     train = read_posts(spark, tables, "train")
@@ -162,6 +169,14 @@ def token_sample(spark: SparkSession, tables: Tables, fraction: float = 0.3, see
     return tokens.groupBy("term").agg(F.count("*").alias("n_occurrences"), n_sampled.alias("n_sampled"))
 
 
+def vocabulary_sample(spark: SparkSession, tables: Tables, fraction: float = 0.3, seed: int = 42) -> DataFrame:
+    """How often each distinct training term is drawn with replacement, among all terms and those without digits."""
+    terms = term_counts(read_posts(spark, tables, "train"), words(F.col("text")))
+    stages = F.array_compact(F.array(F.lit("word"), F.when(~has_digit(F.col("term")), "no_digits")))
+    staged = terms.select(F.explode(stages).alias("stage"), "term")
+    return staged.withColumn("n_sampled", times_drawn(fraction, seed, "stage", "term").cast("bigint"))
+
+
 def sample_poisson(spark: SparkSession, tables: Tables, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A sample of the training posts with replacement, for reading by eye; ``copy`` numbers a post's draws."""
     return sample_with_replacement(read_posts(spark, tables, "train").drop("post_set"), "path", fraction, seed)

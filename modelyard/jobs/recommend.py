@@ -1,59 +1,99 @@
-"""Recommending movies from taste factors learned on the rating log, and judging the recommendations."""
+"""Recommending movies from taste factors learned on the rating log, and judging the recommendations.
+
+If ``tables`` names ``viewer_factors`` and ``movie_factors``, as :func:`run` writes them, the queries answer from that
+stored model and fit nothing.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.draws import uniform_draw
+from modelyard.functions.parsing import whole_number
+from modelyard.functions.vectors import dot
+from modelyard.jobs.feeds import read_feed
 from modelyard.jobs.movies import with_titles
 from modelyard.jobs.ratings import EXAMPLE_VIEWER, read_rated
 from modelyard.operators.factorization import Factors, fit_factors
 from modelyard.operators.metrics import regression_errors
 from modelyard.operators.neighbours import best_matches, cosine_neighbours, matches_for_few
 from modelyard.operators.ranking import factor_precision, hit_precision, mean_precision
-from modelyard.plans.frames import spread, with_totals
-from modelyard.plans.joins import lookup
+from modelyard.plans.frames import concurrently, small_table, spread, with_totals
+from modelyard.plans.joins import Dimension, lookup, lookup_all
 from modelyard.plans.ordering import row_index
-from modelyard.plans.shared import materialize
+from modelyard.plans.shared import materialize, scratch_path
 from modelyard.sources.sinks import write_tables
-from modelyard.sources.tables import Tables, bad_input_lines, read_table
+from modelyard.sources.tables import Tables, bad_input_lines, is_named, read_table
 
 EXAMPLE_MOVIE = 567
 CUTOFFS = (10, 2000)
-
-
-def learn_tastes(spark: SparkSession, tables: Tables, penalty: float = 0.01) -> Factors:
-    """Rank-50 viewer and movie factors from all ratings."""
-    ratings = read_rated(spark, tables).select("user_id", "movie_id", "rating")
-    return fit_factors(ratings.toDF("user", "item", "rating"), penalty=penalty)
-
-
-def movie_recommender(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
+RANK = 50
+ROUNDS = 10
+PENALTY = 0.01
+TEST_SHARE = 0.2
+HOLDOUT_SEED = 42
+SWEEP = (
+    "rank int, penalty double, n_train bigint, n_test bigint, n_scored bigint, "
+    "train_rmse double, test_rmse double, baseline_rmse double"
+)
+
+
+def learn_tastes(
+    spark: SparkSession, tables: Tables, penalty: float = PENALTY, rank: int = RANK, rounds: int = ROUNDS
+) -> Factors:
+    """Viewer and movie factors from all ratings, or the stored ones if ``tables`` names them."""
+    if is_named(tables, "viewer_factors"):
+        return Factors(read_table(spark, tables, "viewer_factors"), read_table(spark, tables, "movie_factors"))
+    return fit_factors(_triples(read_rated(spark, tables)), rank, rounds, penalty)
+
+
+def movie_recommender(
+    spark: SparkSession, tables: Tables, k: int = 10, rank: int = RANK, rounds: int = ROUNDS, penalty: float = PENALTY
+) -> DataFrame:
     """The ``k`` best-scoring movies for every viewer, with titles. Movies already rated stay eligible."""
-    tastes = learn_tastes(spark, tables)
+    tastes = learn_tastes(spark, tables, penalty, rank, rounds)
     return _titled(best_matches(tastes.users, tastes.items, k), tables)
 
 
-def recommend_for_user(spark: SparkSession, tables: Tables, user_id: int = EXAMPLE_VIEWER, k: int = 10) -> DataFrame:
+def recommend_for_user(
+    spark: SparkSession,
+    tables: Tables,
+    user_id: int = EXAMPLE_VIEWER,
+    k: int = 10,
+    rank: int = RANK,
+    rounds: int = ROUNDS,
+    penalty: float = PENALTY,
+) -> DataFrame:
     """The ``k`` best-scoring movies for one viewer, from a single scan of the movie factors."""
-    tastes = learn_tastes(spark, tables)
+    tastes = learn_tastes(spark, tables, penalty, rank, rounds)
     return _titled(matches_for_few(tastes.users, [user_id], tastes.items, k, by_cosine=False), tables)
 
 
-def rating_factors(spark: SparkSession, tables: Tables) -> DataFrame:
+def rating_factors(
+    spark: SparkSession, tables: Tables, rank: int = RANK, rounds: int = ROUNDS, penalty: float = PENALTY
+) -> DataFrame:
     """The learned vector and the rating count of every viewer and movie."""
-    tastes = learn_tastes(spark, tables)
+    tastes = learn_tastes(spark, tables, penalty, rank, rounds)
     viewers, movies = tastes.users.select(F.lit("viewer"), "*"), tastes.items.select(F.lit("movie"), "*")
     return viewers.union(movies).toDF("side", "id", "n_ratings", "factors")
 
 
-def rating_predictions(spark: SparkSession, tables: Tables) -> DataFrame:
+def rating_predictions(
+    spark: SparkSession, tables: Tables, rank: int = RANK, rounds: int = ROUNDS, penalty: float = PENALTY
+) -> DataFrame:
     """Every rating beside the value that the factors give it, and the squared error."""
-    predictions = _predictions(learn_tastes(spark, tables), read_rated(spark, tables))
+    predictions = _predictions(learn_tastes(spark, tables, penalty, rank, rounds), read_rated(spark, tables))
     return predictions.withColumn("squared_error", (F.col("prediction") - F.col("rating")) ** 2)
 
 
-def similar_movies(spark: SparkSession, tables: Tables, k: int = 10) -> DataFrame:
+def similar_movies(
+    spark: SparkSession, tables: Tables, k: int = 10, rank: int = RANK, rounds: int = ROUNDS, penalty: float = PENALTY
+) -> DataFrame:
     """For every rated movie, lists of the ``k`` movies whose factors have the highest cosine to its own."""
-    movies = learn_tastes(spark, tables).items
+    movies = learn_tastes(spark, tables, penalty, rank, rounds).items
     matches = with_titles(materialize(cosine_neighbours(movies, k)).withColumnRenamed("match_id", "movie_id"), tables)
     lists = matches.groupBy("id").agg(F.collect_list(F.struct("rank", "movie_id", "title", "score")).alias("similar"))
     similar = F.coalesce(F.sort_array("similar"), F.array())
@@ -67,16 +107,102 @@ def similar_movies(spark: SparkSession, tables: Tables, k: int = 10) -> DataFram
     )
 
 
-def similar_items(spark: SparkSession, tables: Tables, movie_id: int = EXAMPLE_MOVIE, k: int = 10) -> DataFrame:
+def similar_items(
+    spark: SparkSession,
+    tables: Tables,
+    movie_id: int = EXAMPLE_MOVIE,
+    k: int = 10,
+    rank: int = RANK,
+    rounds: int = ROUNDS,
+    penalty: float = PENALTY,
+) -> DataFrame:
     """The ``k`` movies most like one movie, by the cosine of their factors."""
-    movies = learn_tastes(spark, tables).items
+    movies = learn_tastes(spark, tables, penalty, rank, rounds).items
     matches = _titled(matches_for_few(movies, [movie_id], movies, k, by_cosine=True), tables)
     return matches.toDF("query_id", "rank", "movie_id", "title", "cosine")
 
 
-def recommender_quality(spark: SparkSession, tables: Tables) -> DataFrame:
+def recommender_quality(
+    spark: SparkSession, tables: Tables, rank: int = RANK, rounds: int = ROUNDS, penalty: float = PENALTY
+) -> DataFrame:
     """One row on the fit to the viewers' own ratings: rating errors and mean average precision."""
-    return _quality(learn_tastes(spark, tables), read_rated(spark, tables))
+    return _quality(learn_tastes(spark, tables, penalty, rank, rounds), read_rated(spark, tables))
+
+
+def recommender_viewer_precision(
+    spark: SparkSession, tables: Tables, rank: int = RANK, rounds: int = ROUNDS, penalty: float = PENALTY
+) -> DataFrame:
+    """Where each viewer's rated movies rank among all movies under the learned factors, and the average precision."""
+    tastes = learn_tastes(spark, tables, penalty, rank, rounds)
+    return _precisions(tastes, read_rated(spark, tables), list_hits=True).withColumnRenamed("id", "user_id")
+
+
+def recommender_sweep(
+    spark: SparkSession,
+    tables: Tables,
+    ranks: Sequence[int] = (10, 50),
+    penalties: Sequence[float] = (0.01, 0.1),
+    rounds: int = ROUNDS,
+) -> DataFrame:
+    """Training and holdout RMSE by rank and penalty, beside that of always predicting the mean rating.
+
+    A fifth of the viewer-movie pairs is held out with all their ratings. Only those of fitted ids can be scored.
+    """
+    is_test, rating = uniform_draw(HOLDOUT_SEED, "user", "item") < TEST_SHARE, F.col("rating")
+    ratings = materialize(spread(_triples(read_rated(spark, tables))).withColumn("is_test", is_test))
+    train = ratings.where("NOT is_test")
+    mean = F.lit(train.agg(F.avg(rating)).first()[0]).cast("double")
+
+    def trial(rank: int, penalty: float) -> tuple:
+        in_test, prediction = F.col("is_test"), F.col("prediction")
+        scored = in_test & prediction.isNotNull()
+        compared = [(~in_test, prediction), (scored, prediction), (scored, mean)]
+        errors = [F.sqrt(F.avg(F.when(rows, (guess - rating) ** 2))) for rows, guess in compared]
+        predicted = fit_factors(train, rank, rounds, penalty).predict(ratings, "user", "item")
+        return rank, penalty, *predicted.agg(*map(F.count_if, (~in_test, in_test, scored)), *errors).first()
+
+    return small_table(spark, concurrently(spark, *[partial(trial, *one) for one in product(ranks, penalties)]), SWEEP)
+
+
+def stored_recommender_answers(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    rank: int = RANK,
+    rounds: int = ROUNDS,
+    penalty: float = PENALTY,
+) -> DataFrame:
+    """Fit and store the recommender, then answer the viewer-movie pairs of the delivered rating lines from it."""
+    folder = output or scratch_path(spark, "recommender")
+    learn_tastes(spark, tables, penalty, rank, rounds).save(folder)
+    ids = [whole_number(F.get(F.split("line", "\t"), position)) for position in range(2)]
+    pairs = read_feed(spark, tables, "ratings").select(*ids).toDF("user_id", "movie_id").dropna()
+    return answer_pairs(Factors.load(spark, folder), pairs)
+
+
+def answer_pairs(tastes: Factors, pairs: DataFrame, k: int = 10) -> DataFrame:
+    """For each distinct ``(user_id, movie_id)``: the prediction, the viewer's best movies and the movie's nearest.
+
+    Only the ids that were asked for are searched. Columns that need the factors of an unknown id are null.
+    """
+    pairs = materialize(pairs.select("user_id", "movie_id").distinct())
+
+    def asked(factors: DataFrame, key: str) -> DataFrame:
+        return materialize(lookup(factors, pairs.select(key).distinct().toDF("id"), "id", "left_semi"))
+
+    def with_lists(factors: DataFrame, matches: DataFrame, *names: str) -> Dimension:
+        lists = matches.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "match_id"))).alias("best"))
+        listed = factors.join(lists, "id", "left").select("id", F.coalesce("best.match_id", F.array()), "vector")
+        return Dimension(materialize(listed.toDF(*names)), names[0])
+
+    viewers, movies = asked(tastes.users, "user_id"), asked(tastes.items, "movie_id")
+    answers = lookup_all(
+        pairs,
+        with_lists(viewers, best_matches(viewers, tastes.items, k), "user_id", "recommended_ids", "viewer_factors"),
+        with_lists(movies, cosine_neighbours(tastes.items, k, of=movies), "movie_id", "similar_ids", "movie_factors"),
+    )
+    factors = [F.col("viewer_factors"), F.col("movie_factors")]
+    return answers.select(*pairs.columns, dot(*factors).alias("prediction"), "recommended_ids", "similar_ids", *factors)
 
 
 def viewer_average_precision(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -87,20 +213,25 @@ def viewer_average_precision(spark: SparkSession, tables: Tables) -> DataFrame:
     return hit_precision(hits.withColumnRenamed("user_id", "id"), CUTOFFS).withColumnRenamed("id", "user_id")
 
 
-def run(spark: SparkSession, tables: Tables, output: str) -> None:
+def run(
+    spark: SparkSession, tables: Tables, output: str, rank: int = RANK, rounds: int = ROUNDS, penalty: float = PENALTY
+) -> None:
     """Fit once, then write recommendations, both factor tables and the quality report."""
-    tastes = learn_tastes(spark, tables)
+    tastes = learn_tastes(spark, tables, penalty, rank, rounds)
     unrated = read_table(spark, tables, "ratings").agg(F.count_if(F.col("rating").isNull()).alias("n_unrated"))
+    tastes.save(output)
     write_tables(
         output,
         recommendations=_titled(best_matches(tastes.users, tastes.items, CUTOFFS[0]), tables),
-        viewer_factors=tastes.users,
-        movie_factors=tastes.items,
         quality=with_totals(_quality(tastes, read_rated(spark, tables)), unrated),
         **bad_input_lines(spark, tables),
     )
 
 
+def _triples(rated: DataFrame) -> DataFrame:
+    return rated.select("user_id", "movie_id", "rating").toDF("user", "item", "rating")
+
+
 def _titled(matches: DataFrame, tables: Tables) -> DataFrame:
     named = materialize(matches).toDF("user_id", "rank", "movie_id", "score")
     return with_titles(named, tables).select("user_id", "rank", "movie_id", "title", "score")
@@ -111,9 +242,13 @@ def _predictions(tastes: Factors, rated: DataFrame) -> DataFrame:
     return tastes.predict(pairs, "user_id", "movie_id")
 
 
-def _quality(tastes: Factors, rated: DataFrame) -> DataFrame:
-    errors = _predictions(tastes, rated).agg(*regression_errors(F.col("rating"), F.col("prediction")))
+def _precisions(tastes: Factors, rated: DataFrame, list_hits: bool = False) -> DataFrame:
     viewers = tastes.users.select("id", "vector", F.col("id").alias("truth_key"))
     truth = rated.select(F.col("user_id").alias("truth_key"), F.col("movie_id").alias("item_id"))
-    ranking = mean_precision(factor_precision(viewers, tastes.items, truth, CUTOFFS))
+    return factor_precision(viewers, tastes.items, truth, CUTOFFS, list_hits=list_hits)
+
+
+def _quality(tastes: Factors, rated: DataFrame) -> DataFrame:
+    errors = _predictions(tastes, rated).agg(*regression_errors(F.col("rating"), F.col("prediction")))
+    ranking = mean_precision(_precisions(tastes, rated))
     return with_totals(errors.select(F.col("n_rows").alias("n_ratings"), "mse", "rmse"), ranking)

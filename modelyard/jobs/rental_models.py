@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant_array
-from modelyard.jobs.rentals import HOLDOUT, HOLDOUT_SEED, TREE_FIELDS, RentalEncoder, read_hours, set_aside
+from modelyard.jobs.feeds import read_feed
+from modelyard.jobs.rentals import (
+    HOLDOUT,
+    HOLDOUT_SEED,
+    TREE_FIELDS,
+    RentalEncoder,
+    has_features,
+    read_hours,
+    set_aside,
+)
 from modelyard.operators.descent import Descent, LinearModel, fit_linear_models, score_all
 from modelyard.operators.metrics import regression_errors
 from modelyard.operators.sampling import part, random_split, split_sizes
@@ -25,10 +34,11 @@ from modelyard.operators.trees import (
     node_table,
     predict_at_depths,
 )
-from modelyard.plans.frames import concurrently, small_table, stacked, with_totals
-from modelyard.plans.shared import materialize
+from modelyard.plans.frames import concurrently, for_every, small_table, spread, stacked, with_totals
+from modelyard.plans.shared import materialize, scratch_path
+from modelyard.sources.delimited import RENTAL_LINES, parse_lines
 from modelyard.sources.sinks import write_tables
-from modelyard.sources.tables import Tables
+from modelyard.sources.tables import Tables, table_rows
 
 LEAST_SQUARES = Descent("squared", step=0.1)
 TARGETS = ("raw", "log")
@@ -51,9 +61,11 @@ class LinearDemand:
     model: LinearModel
 
     @classmethod
-    def fit(cls, hours: DataFrame, target: str, encoder: RentalEncoder) -> "LinearDemand":
-        """Take ten gradient steps."""
-        return cls(target, encoder, *_fit_linear(hours, encoder, target, [LEAST_SQUARES]))
+    def fit(
+        cls, hours: DataFrame, target: str, encoder: RentalEncoder, descent: Descent = LEAST_SQUARES
+    ) -> "LinearDemand":
+        """Take gradient steps from zero weights."""
+        return cls(target, encoder, *_fit_linear(hours, encoder, target, [descent]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, target: str) -> "LinearDemand":
@@ -80,9 +92,11 @@ class TreeDemand:
     model: DecisionTreeRegressionModel
 
     @classmethod
-    def fit(cls, hours: DataFrame, target: str) -> "TreeDemand":
-        """Grow a tree of the default depth."""
-        return cls(target, grow_regressor(_for_trees(hours, target)))
+    def fit(
+        cls, hours: DataFrame, target: str, max_depth: int = DEFAULT_DEPTH, max_bins: int = DEFAULT_BINS
+    ) -> "TreeDemand":
+        """Grow a tree that reduces variance."""
+        return cls(target, grow_regressor(_for_trees(hours, target), max_depth, max_bins))
 
     @classmethod
     def load(cls, folder: str, target: str) -> "TreeDemand":
@@ -100,15 +114,18 @@ def rental_demand_models(spark: SparkSession, tables: Tables) -> DataFrame:
     """MSE, MAE and RMSLE of a linear model and a tree, each fitted to raw and to log demand."""
     hours = materialize(read_hours(spark, tables, min_count=1))
     if hours.isEmpty():
-        return small_table(spark, [], COMPARISON_SCHEMA)
+        return for_every(small_table(spark, [], COMPARISON_SCHEMA), model=("linear", "tree"), target=TARGETS)
     return _compare(hours, *_fit_all(hours, RentalEncoder.fit(hours)))
 
 
-def rental_linear_weights(spark: SparkSession, tables: Tables) -> DataFrame:
+def rental_linear_weights(
+    spark: SparkSession, tables: Tables, rounds: int = 10, step: float = 0.1, penalty: float = 0.0
+) -> DataFrame:
     """The weight of every code value and measure in the linear model of raw demand; none without usable hours."""
     hours = read_hours(spark, tables)
     encoder = RentalEncoder.fit(hours)
-    return LinearDemand.fit(hours, "raw", encoder).weights(spark).where(F.lit(encoder.codes.width > 0))
+    descent = replace(LEAST_SQUARES, iterations=rounds, step=step, l2=penalty)
+    return LinearDemand.fit(hours, "raw", encoder, descent).weights(spark).where(F.lit(encoder.codes.width > 0))
 
 
 def rental_linear_errors(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -124,12 +141,14 @@ def rental_log_linear_predictions(spark: SparkSession, tables: Tables) -> DataFr
     return with_totals(predictions, predictions.agg(*_errors()).select("mse", "mae", "rmsle"))
 
 
-def rental_tree_predictions(spark: SparkSession, tables: Tables) -> DataFrame:
+def rental_tree_predictions(
+    spark: SparkSession, tables: Tables, max_depth: int = DEFAULT_DEPTH, max_bins: int = DEFAULT_BINS
+) -> DataFrame:
     """Every hour with rentals, with its leaf and prediction in the trees for raw and for log demand."""
     hours = materialize(read_hours(spark, tables, min_count=1))
     if hours.isEmpty():
         return small_table(spark, [], "target string, record_id bigint, cnt int, leaf int, prediction double")
-    trees = concurrently(spark, *[partial(TreeDemand.fit, hours, target) for target in TARGETS])
+    trees = concurrently(spark, *[partial(TreeDemand.fit, hours, target, max_depth, max_bins) for target in TARGETS])
     return stacked("target", {tree.target: tree.predict(hours) for tree in trees})
 
 
@@ -144,6 +163,49 @@ def rental_tree_nodes(spark: SparkSession, tables: Tables) -> DataFrame:
     return nodes.select("node_id", "depth", field, "threshold", "n_rows", F.col("value").alias("mean_cnt"))
 
 
+def rental_feed_predictions(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    rounds: int = 10,
+    step: float = 0.1,
+    penalty: float = 0.0,
+    max_depth: int = DEFAULT_DEPTH,
+    max_bins: int = DEFAULT_BINS,
+) -> DataFrame:
+    """Fit and store both models of raw demand, then predict every accepted line of the delivered rental files."""
+    folder, hours = output or scratch_path(spark, "demand_models"), materialize(read_hours(spark, tables))
+    encoder = RentalEncoder.fit(hours)
+    encoder.save(spark, folder)
+    if not hours.isEmpty():
+        descent = replace(LEAST_SQUARES, iterations=rounds, step=step, l2=penalty)
+        linear, tree = concurrently(
+            spark,
+            partial(LinearDemand.fit, hours, "raw", encoder, descent),
+            partial(TreeDemand.fit, hours, "raw", max_depth, max_bins),
+        )
+        _save_models(spark, folder, [linear], [tree])
+    lines = parse_lines(spread(read_feed(spark, tables, "hourly_rentals"), "line_id"), RENTAL_LINES, "line_id")
+    return predict_demand(table_rows(lines, "hourly_rentals"), folder).drop(*TREE_FIELDS)
+
+
+def predict_demand(records: DataFrame, model_folder: str) -> DataFrame:
+    """Add ``linear_prediction`` and ``tree_prediction`` from stored models of raw demand, without fitting anything.
+
+    Both are null for a record that lacks a feature, and for all records if there were no hours to train on.
+    """
+    spark, names = records.sparkSession, ("linear_prediction", "tree_prediction")
+    if not RentalEncoder.load(spark, model_folder).codes.width:
+        return records.withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
+    linear, tree = LinearDemand.load(spark, model_folder, "raw"), TreeDemand.load(model_folder, "raw")
+    fields = {name: F.when(has_features(), F.col(name)).otherwise(0) for name in TREE_FIELDS}
+    marked = records.select(F.struct("*").alias("record"), has_features().alias("known"), *TREE_FIELDS)
+    scored = linear.model.score(marked.withColumns(fields), linear.encoder.vector())
+    scored = tree.model.transform(scored.withColumn("features", array_to_vector(F.array(*TREE_FIELDS))))
+    predictions = [F.when(F.col("known"), F.col(source)) for source in ("margin", "prediction")]
+    return scored.select("record.*", *[value.alias(name) for value, name in zip(predictions, names)])
+
+
 def linear_schedule_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     """Holdout RMSLE by number of iterations at a small step, and by step at ten iterations."""
     by_iterations = [replace(LEAST_SQUARES, iterations=count, step=min(STEPS)) for count in ITERATION_COUNTS]
@@ -202,9 +264,13 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
         linear_weights=stacked("target", {model.target: model.weights(spark) for model in linear}),
         tree_sizes=small_table(spark, sizes, "target string, depth int, n_nodes int"),
     )
-    write_tables(f"{output}/linear", **{fit.target: fit.model.to_table(spark) for fit in linear})
+    _save_models(spark, output, linear, trees)
+
+
+def _save_models(spark: SparkSession, folder: str, linear: list[LinearDemand], trees: list[TreeDemand]) -> None:
+    write_tables(f"{folder}/linear", **{fit.target: fit.model.to_table(spark) for fit in linear})
     for tree in trees:
-        tree.model.save(f"{output}/trees/{tree.target}")
+        tree.model.save(f"{folder}/trees/{tree.target}")
 
 
 def _label(target: str) -> Column:

@@ -24,10 +24,15 @@ HOLDOUT_SEED = 42
 TREE_FIELDS = (*RENTAL_CODES, *RENTAL_MEASURES)
 
 
-def is_usable(min_count: int) -> Column:
-    """Whether an hour has all its codes, finite measures and at least ``min_count`` rentals."""
+def has_features() -> Column:
+    """Whether an hour has all its codes and finite measures, so that its demand can be predicted."""
     present = [F.col(code).isNotNull() for code in RENTAL_CODES] + [is_finite(F.col(name)) for name in RENTAL_MEASURES]
-    return reduce(and_, present, F.col("cnt") >= min_count)
+    return reduce(and_, present)
+
+
+def is_usable(min_count: int) -> Column:
+    """Whether an hour has all its features and at least ``min_count`` rentals."""
+    return (F.col("cnt") >= min_count) & has_features()
 
 
 def read_hours(spark: SparkSession, tables: Tables, min_count: int = 0) -> DataFrame:

@@ -11,7 +11,7 @@ from modelyard.functions.tokens import content_words, counted
 from modelyard.functions.vectors import sparse_vector
 from modelyard.operators.vocabulary import inverse_frequency, is_rare
 from modelyard.plans.frames import small_table
-from modelyard.plans.joins import lookup
+from modelyard.plans.joins import Dimension, lookup, lookup_all
 from modelyard.plans.shared import materialize
 from modelyard.sources.sinks import write_tables
 
@@ -43,10 +43,12 @@ def bucket_statistics(documents: DataFrame, groups: Sequence[str], n_buckets: in
         .agg(F.count("*").alias("df"))
         .select("*", F.inline(counted(F.split("bag", " "))))
         .withColumn("tf", F.col("tf") * F.col("df"))
-        .withColumn("rare", is_rare(F.sum("tf").over(Window.partitionBy("term"))))
     )
-    remaining = contents.where(~F.col("rare")).groupBy(*groups, bucket_of(F.col("term"), n_buckets), "bag", "df")
-    return contents.where("rare").select("term"), remaining.agg(F.sum("tf").alias("tf")).drop("bag")
+    totals = contents.groupBy("term").agg(F.sum("tf").alias("tf"))
+    rare_terms = materialize(totals.where(is_rare(F.col("tf"))).select("term"))
+    remaining = lookup(contents, rare_terms, "term", "left_anti")
+    by_bag = remaining.groupBy(*groups, bucket_of(F.col("term"), n_buckets), "bag", "df")
+    return rare_terms, by_bag.agg(F.sum("tf").alias("tf")).drop("bag")
 
 
 @dataclass(frozen=True)
@@ -82,8 +84,11 @@ class HashedTfIdf:
     def entries(self, documents: DataFrame) -> DataFrame:
         """``(path, term, term_count, bucket, bucket_tf, bucket_tfidf)``: each term and the entry it feeds."""
         terms = documents.select("path", F.inline(counted(content_words(F.col("text")))))
-        kept = lookup(terms, self.rare_terms, "term", "left_anti").select("*", bucket_of(F.col("term"), self.n_buckets))
-        weighed = lookup(kept, self.buckets.select("bucket", "df"), "bucket")
+        weighed = lookup_all(
+            terms.select("*", bucket_of(F.col("term"), self.n_buckets)),
+            Dimension(self.rare_terms, "term", "left_anti"),
+            Dimension(self.buckets.select("bucket", "df"), "bucket"),
+        )
         return weighed.withColumn("bucket_tf", F.sum("tf").over(Window.partitionBy("bucket", "path"))).select(
             "path",
             "term",

@@ -1,33 +1,41 @@
-"""Per-image work on the decoded images of :mod:`modelyard.sources.images`."""
+"""Grey vectors and colour totals of image files, given as ``(path, content)`` rows."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+
+from modelyard.sources.images import Reduction, decode_images
 
 # Shares of blue, green and red in a grey value, out of 256.
 GREY_WEIGHTS = np.array([29, 150, 77])
 
 
-def grey_vectors(images: DataFrame, width: int, height: int) -> DataFrame:
-    """``(path, grey, problem)``: each image in grey at a fixed size, one byte per pixel, row by row.
+def grey_vectors(files: DataFrame, width: int, height: int) -> DataFrame:
+    """A stored ``(path, grey, problem)``: each image in grey at a fixed size, one byte per pixel, row by row.
 
     Every target pixel takes the source pixel under its centre; the aspect ratio and alpha are ignored.
     """
 
-    def shrink(image: np.ndarray) -> bytes:
-        rows, columns = _under_centres(image.shape[0], height), _under_centres(image.shape[1], width)
-        return ((image[rows].take(columns, axis=1) @ GREY_WEIGHTS + 128) // 256).astype(np.uint8).tobytes()
+    def shrink(bands: Iterable[np.ndarray], source_height: int, source_width: int) -> bytes:
+        rows, columns, picked = _under_centres(source_height, height), _under_centres(source_width, width), []
+        for band in bands:
+            picked.append(band[rows[(rows >= 0) & (rows < len(band))]].take(columns, axis=1))
+            rows = rows - len(band)
+        return ((_in_colour(np.concatenate(picked)) @ GREY_WEIGHTS + 128) // 256).astype(np.uint8).tobytes()
+
+    return decode_images(files, Reduction("grey", pa.binary(), shrink)).select("path", "grey", "problem")
+
 
-    return _per_image(images, "grey", pa.binary(), shrink).select("path", "grey", "problem")
+def colour_totals(files: DataFrame) -> DataFrame:
+    """The size of each image, its ``red_sum, green_sum, blue_sum``, and the ``problem`` if it does not decode."""
 
+    def add_up(bands: Iterable[np.ndarray], *_: int) -> np.ndarray:
+        return sum(_in_colour(band).sum(0, np.int64).sum(0) for band in bands)
 
-def colour_totals(images: DataFrame) -> DataFrame:
-    """The images with ``red_sum, green_sum, blue_sum`` in place of their pixels."""
-    totals = _per_image(images, "sums", pa.list_(pa.int64()), lambda image: image.sum(0, np.int64).sum(0))
+    totals = decode_images(files, Reduction("sums", pa.list_(pa.int64()), add_up))
     blue, green, red = (F.col("sums")[channel] for channel in range(3))
     return totals.withColumns({"red_sum": red, "green_sum": green, "blue_sum": blue}).drop("sums")
 
@@ -36,17 +44,6 @@ def _under_centres(source_size: int, target_size: int) -> np.ndarray:
     return (2 * np.arange(target_size) + 1) * source_size // (2 * target_size)
 
 
-def _per_image(images: DataFrame, name: str, data_type: pa.DataType, measure: Callable) -> DataFrame:
-    """Replace ``pixels`` by ``measure`` of the ``[y, x, blue/green/red]`` array; null for an undecoded file."""
-
-    def in_colour(image: dict) -> np.ndarray:
-        stored = np.frombuffer(image["pixels"], np.uint8).reshape(image["height"], image["width"], image["channels"])
-        return np.broadcast_to(stored[:, :, :3], (image["height"], image["width"], 3))
-
-    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [measure(in_colour(image)) if image["pixels"] else None for image in batch.to_pylist()]
-            yield batch.drop_columns("pixels").append_column(name, pa.array(results, data_type))
-
-    schema = images.drop("pixels").withColumn(name, F.lit(None).cast(from_arrow_type(data_type))).schema
-    return images.mapInArrow(measure_batches, schema)
+def _in_colour(pixels: np.ndarray) -> np.ndarray:
+    """``[y, x, blue/green/red]`` from grey pixels or from colour with or without alpha."""
+    return np.broadcast_to(pixels[:, :, :3], (*pixels.shape[:2], 3))

@@ -7,6 +7,7 @@ stored although all of them are smoothed.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from modelyard.functions.tokens import content_words, counted, space_pieces
 from modelyard.operators.hashing import N_BUCKETS, bucket_of, bucket_statistics
 from modelyard.operators.vocabulary import inverse_frequency
 from modelyard.plans.frames import collect_bounded, small_table
-from modelyard.plans.joins import lookup
+from modelyard.plans.joins import Dimension, lookup_all
 from modelyard.plans.shared import materialize
 from modelyard.sources.sinks import write_tables
 
@@ -95,7 +96,7 @@ class TopicModel:
 
     def label(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``predicted_topic``: the likeliest topic, the first by name on ties."""
-        terms = lookup(self._hashed_terms(documents), self.buckets, "bucket")
+        terms = self._weighed_terms(documents)
         kept = documents.drop("text").columns
         evidence = terms.groupBy(*kept).agg(
             _per_topic("sum(tf * coalesce(get(gains, {}), 0))", len(self.topics)).alias("gains"),
@@ -109,16 +110,21 @@ class TopicModel:
         likeliest = F.array_min(F.zip_with(topics, "gains", surprise))["topic"]
         return evidence.select(*kept, likeliest.alias("predicted_topic"))
 
-    def _hashed_terms(self, documents: DataFrame) -> DataFrame:
-        """The documents' other columns with ``bucket`` and ``tf``. Each document keeps a row, if only with tf 0."""
+    @cached_property
+    def _tables(self) -> list[Dimension]:
+        """What terms are looked up in. Kept with the model, so that a stream measures them once and not per batch."""
+        rare = [] if self.rare_terms is None else [Dimension(self.rare_terms.withColumn("_rare", F.lit(True)), "term")]
+        return [*rare, Dimension(self.buckets, "bucket")]
+
+    def _weighed_terms(self, documents: DataFrame) -> DataFrame:
+        """The documents' other columns with ``tf, weight, gains``. Each document keeps a row, if only with tf 0."""
         tokenizer = space_pieces if self.rare_terms is None else content_words
         terms = documents.select("*", F.inline_outer(counted(tokenizer(F.col("text"))))).drop("text")
+        weighed = lookup_all(terms.select("*", bucket_of(F.col("term"), self.n_buckets)), *self._tables)
         counts = F.col("term").isNotNull()
         if self.rare_terms is not None:
-            terms = lookup(terms, self.rare_terms.withColumn("_rare", F.lit(True)), "term")
             counts &= F.col("_rare").isNull()
-        hashed = {"bucket": bucket_of(F.col("term"), self.n_buckets), "tf": F.when(counts, F.col("tf")).otherwise(0)}
-        return terms.withColumns(hashed).drop("term", "_rare")
+        return weighed.withColumn("tf", F.when(counts, F.col("tf")).otherwise(0)).drop("term", "_rare")
 
 
 def _per_topic(aggregate: str, n_topics: int) -> Column:

@@ -80,7 +80,8 @@ class Vocabulary:
 
     def weigh_terms(self, words: DataFrame) -> DataFrame:
         """Add ``df`` and the ``weight`` of one occurrence to rows with a ``term``. Dropped terms count as unseen."""
-        kept = self.terms.where(~is_rare(F.col("n_occurrences")))
+        asked = lookup(self.terms, words.select("term").distinct(), "term", "left_semi")
+        kept = materialize(asked.where(~is_rare(F.col("n_occurrences"))))
         return lookup(words, kept, "term").select(
             *words.columns,
             F.coalesce("df", F.lit(0)).alias("df"),

@@ -1,38 +1,31 @@
 """Skip-gram word vectors, learned by Spark's Word2Vec.
 
-Word2Vec sends its whole model to every task, so the vocabulary that it trains is bounded. If a corpus has more
-terms, the most frequent ones are trained and each of the others gets the mean vector of the trained words around
-its occurrences, which takes only joins and aggregations.
+Every frequent term is trained. Word2Vec holds its whole model in the submitting process and in every task, so a
+model beyond ``spark.modelyard.wordModelBytes`` is an error: raise that setting along with the memory of both.
 """
 
 import math
 
 from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import quick_draw
-from modelyard.operators.statistics import mean_vector
 from modelyard.operators.vocabulary import term_counts
 from modelyard.plans.frames import core_count
-from modelyard.plans.joins import lookup
 from modelyard.plans.shared import materialize
 
-MAX_TRAINED_TERMS = 1_000_000
+MODEL_SETTING = "spark.modelyard.wordModelBytes"
+DEFAULT_MODEL_BYTES = 2**30
+# Each value of a term is kept twice in single precision: as a word and as a context.
+BYTES_PER_VALUE = 8
 # Tasks learn apart and their vectors are averaged, which only works if each sees enough text.
 MIN_TOKENS_PER_TASK = 50_000
 
 
 def learn_word_vectors(
-    documents: DataFrame,
-    tokens: Column,
-    width: int = 100,
-    window: int = 5,
-    min_count: int = 5,
-    seed: int = 42,
-    max_trained_terms: int = MAX_TRAINED_TERMS,
+    documents: DataFrame, tokens: Column, width: int = 100, window: int = 5, min_count: int = 5, seed: int = 42
 ) -> DataFrame:
     """``(term, n_occurrences, vector)`` for the terms that occur at least ``min_count`` times, after one pass.
 
@@ -44,9 +37,9 @@ def learn_word_vectors(
     n_terms, n_tokens = frequent.agg(F.count("*"), F.sum("n_occurrences")).first()
     if not n_terms:
         return frequent.withColumn("vector", F.array().cast("array<double>"))
-    if n_terms > max_trained_terms:
-        one_too_many = frequent.orderBy(F.desc("n_occurrences")).limit(max_trained_terms + 1)
-        min_count = one_too_many.agg(F.min("n_occurrences")).first()[0] + 1
+    n_bytes = n_terms * width * BYTES_PER_VALUE
+    if n_bytes > int(documents.sparkSession.conf.get(MODEL_SETTING, str(DEFAULT_MODEL_BYTES))):
+        raise ValueError(f"a model of {n_terms} terms needs {n_bytes} bytes, more than {MODEL_SETTING} allows")
 
     learner = Word2Vec(
         inputCol="tokens",
@@ -58,25 +51,4 @@ def learn_word_vectors(
         seed=seed,
     )
     learned = learner.fit(sentences).getVectors()
-    trained = learned.select("word", vector_to_array(F.col("vector"))).toDF("term", "vector")
-    if n_terms <= max_trained_terms:
-        return frequent.join(trained, "term")
-
-    trained = materialize(trained)
-    others = frequent.where(F.col("n_occurrences") < min_count).select("term")
-    vectors = trained.union(_from_contexts(sentences, others, trained, window))
-    average = trained.agg(mean_vector("vector")).scalar()
-    return frequent.join(vectors, "term", "left").withColumn("vector", F.coalesce("vector", average))
-
-
-def _from_contexts(sentences: DataFrame, terms: DataFrame, trained: DataFrame, window: int) -> DataFrame:
-    """``(term, vector)`` for those of ``terms`` that ever occur near a trained word."""
-
-    def with_context(term: Column, at: Column) -> Column:
-        start = F.greatest(at - window, F.lit(0))
-        return F.struct(term.alias("term"), F.slice("tokens", start + 1, at - start + window + 1).alias("context"))
-
-    occurrences = lookup(sentences.select(F.inline(F.transform("tokens", with_context))), terms, "term", "left_semi")
-    nearby = occurrences.select("term", F.explode("context").alias("neighbour")).groupBy("term", "neighbour").count()
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")), F.col("count").cast("double")))
-    return lookup(nearby, trained.toDF("neighbour", "vector"), "neighbour", "inner").groupBy("term").agg(mean)
+    return frequent.join(learned.select("word", vector_to_array(F.col("vector"))).toDF("term", "vector"), "term")

@@ -1,10 +1,10 @@
 """Small steps that most jobs need: parallelism, whole-table figures, and moving model-sized data."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
-COPIES_PER_TASK = 64
 
 
 def core_count(frame: DataFrame) -> int:
@@ -33,19 +32,6 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(core_count(scan), *(keys or [F.monotonically_increasing_id()]))
 
 
-def fan_out(frame: DataFrame, key: str, n_keys: int, n_copies: int, name: str) -> DataFrame:
-    """Repeat each of a few large rows ``n_copies`` times, numbered in ``name``.
-
-    Many copies are made in two steps, so that no task writes all copies of a row.
-    """
-    if n_copies <= COPIES_PER_TASK:
-        return frame.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-    step = math.isqrt(n_copies)
-    firsts = frame.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1), F.lit(step))))
-    copies = F.sequence(name, F.least(F.col(name) + step, F.lit(n_copies)) - 1)
-    return firsts.repartition(n_keys * math.ceil(n_copies / step), key, name).withColumn(name, F.explode(copies))
-
-
 def with_pinned(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is evaluated exactly once per row.
 
@@ -66,6 +52,13 @@ def stacked(name: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (frame.select(F.lit(key).alias(name), "*") for key, frame in frames.items()))
 
 
+def for_every(report: DataFrame, **settings: Iterable) -> DataFrame:
+    """A report with a row for every combination of the settings. Missing ones get counts of 0 and null figures."""
+    keys = small_table(report.sparkSession, product(*settings.values()), report.select(*settings).schema.toDDL())
+    counts = [name for name, data_type in report.dtypes if data_type in ("int", "bigint")]
+    return keys.join(report, list(settings), "left").fillna(0, counts)
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch all rows of a model-sized frame, or fail plainly if there are more than ``max_rows``."""
     rows = frame.limit(max_rows + 1).collect()

@@ -131,13 +131,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """One row per non-empty line: ``file_name``, the layout's fields and ``bad_line``.
+def parse_lines(lines: DataFrame, layout: Layout, origin: str = "file_name") -> DataFrame:
+    """One row per non-empty line: the column ``origin``, the layout's fields and ``bad_line``.
 
     An accepted line has a null ``bad_line``. A rejected one has null fields and its untouched text there.
     """
     split = lines.where(F.col("line") != "").select(
-        "file_name", "line", F.split("line", re.escape(layout.delimiter)).alias("parts")
+        origin, "line", F.split("line", re.escape(layout.delimiter)).alias("parts")
     )
     parts = F.col("parts")
     parsed = with_pinned(split, **{field.name: field.parse(field.text(parts)) for field in layout.fields})
@@ -145,7 +145,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     counted = F.size(parts) == layout.n_fields if layout.exact else F.size(parts) >= layout.n_fields
     typed = [field.accepts(field.text(parts), F.col(field.name)) for field in layout.fields]
     return parsed.withColumn("accepted", reduce(and_, typed, counted)).select(
-        "file_name",
+        origin,
         *[F.when(F.col("accepted"), F.col(field.name)).alias(field.name) for field in layout.fields],
         F.when(~F.col("accepted"), F.col("line")).alias("bad_line"),
     )

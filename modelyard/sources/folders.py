@@ -1,14 +1,78 @@
-"""Folder trees, read as one row per file. Spark's file listing leaves out files without any byte."""
+"""Folder trees, read as one row per file.
 
+Spark's own listing leaves out empty files and names that begin with ``_`` or ``.``, and gathers all others in one
+process. Here tasks list and open the files, on any file system that PyArrow supports. Only the checksum files that
+Hadoop writes beside its own are passed over.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.plans.arrays import spans_of_size
+from modelyard.plans.frames import small_table
+from modelyard.plans.shared import file_system, materialize
+
+ENTRY_SCHEMA = "path string, length bigint, is_folder boolean"
+# The subfolders of this many levels are dealt out over the tasks before each is listed to the bottom.
+DEALT_LEVELS = 2
+BYTES_AT_ONCE = 2**24
+BYTES_PER_TASK = 2**27
+OPEN_COST_BYTES = 2**14
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``(path, length)`` of the files below a folder or glob, without opening any."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    if not matches:
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    roots = [(match.getPath().toString(), match.getLen(), match.isDirectory()) for match in matches]
+    entries = small_table(spark, roots, ENTRY_SCHEMA)
+    for level in range(DEALT_LEVELS + 1):
+        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = dealt.mapInArrow(partial(_open_folders, recursive=level == DEALT_LEVELS), ENTRY_SCHEMA)
+    is_checksum = F.col("path").rlike(r"/\.[^/]+\.crc$")
+    return materialize(entries.where(~F.col("is_folder") & ~is_checksum).drop("is_folder"))
+
 
 def read_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """``(path, length, content)`` of the files below a folder or glob. Only selecting ``content`` opens them."""
-    return spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True).select("path", "length", "content")
+    """``(path, length, content)`` of the files below a folder or glob."""
+    files = list_files(spark, pattern)
+    n_bytes = files.agg(F.sum(F.col("length") + OPEN_COST_BYTES)).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK) + 1
+    return files.repartition(n_tasks, "path").mapInArrow(_open_files, "path string, length bigint, content binary")
 
 
 def read_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     """``(path, text)`` with each file whole. Bytes that are not UTF-8 become replacement characters."""
     return read_files(spark, pattern).select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
+
+
+def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries."""
+    for batch in batches:
+        yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
+        for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+            system, inner = file_system(folder)
+            found = system.get_file_info(FileSelector(inner, recursive=recursive))
+            paths = [folder + entry.path.removeprefix(inner) for entry in found]
+            kinds = [entry.type == FileType.Directory for entry in found]
+            yield pa.record_batch([paths, [entry.size for entry in found], kinds], schema=batch.schema)
+
+
+def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in spans_of_size(batch["length"].to_numpy(), BYTES_AT_ONCE):
+            files = batch.slice(start, end - start)
+            yield files.append_column("content", pa.array(map(_content, files["path"].to_pylist()), pa.binary()))
+
+
+def _content(path: str) -> bytes:
+    system, inner = file_system(path)
+    with system.open_input_file(inner) as file:
+        return file.readall()

@@ -1,107 +1,127 @@
-"""Decoded images, from a folder tree or from a table of file contents.
+"""Decoding image files and reducing each to what a job needs of it, in the same step.
 
-Both readers give :data:`IMAGE_SCHEMA`. ``pixels`` is laid out as in Spark's image source: row by row, with the
-channels in the order blue, green, red, alpha. A file that does not decode has only ``path`` and ``problem``.
+Pixels are laid out as in Spark's image source: row by row, with the channels in the order blue, green, red, alpha.
 """
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.plans.frames import spread
-from modelyard.plans.shared import scratch_path
+from modelyard.plans.shared import file_system, materialize, scratch_path
 from modelyard.sources import png
 
-IMAGE_SCHEMA = pa.schema(
-    {
-        "path": pa.string(),
-        "width": pa.int32(),
-        "height": pa.int32(),
-        "channels": pa.int32(),
-        "pixels": pa.binary(),
-        "problem": pa.string(),
-    }
-)
-# Where each stored channel sits in a PNG pixel, by number of channels.
-PNG_CHANNEL_ORDER = {1: [0], 3: [2, 1, 0], 4: [2, 1, 0, 3]}
-# The marks by which other formats are known.
-JPEG_START, JPEG_END, GIF_START = b"\xff\xd8\xff", b"\xff\xd9", b"GIF8"
+# Where each stored channel sits in a PNG pixel, by number of channels. The alpha of a grey image is dropped.
+PNG_CHANNEL_ORDER = {1: [0], 2: [0], 3: [2, 1, 0], 4: [2, 1, 0, 3]}
+JPEG_START, JPEG_SCAN, JPEG_END = b"\xff\xd8\xff", b"\xff\xda", b"\xff\xd9"
+# The first bytes of the formats that Java reads: JPEG, PNG, GIF, BMP, and TIFF in both byte orders.
+JAVA_FORMATS = (JPEG_START, png.FILE_START, b"GIF8", b"BM", b"II*\0", b"MM\0*")
 MAX_PENDING_BYTES = 32 * 2**20
 
 
-def read_image_folder(spark: SparkSession, pattern: str) -> DataFrame:
-    """Decode the files below a folder or glob in the JVM: JPEG, PNG and whatever else Java reads."""
-    files = spark.read.format("image").load(pattern, recursiveFileLookup=True).select("image.*")
-    # The source reports an escaped URI; the other readers give paths as they are listed.
-    path = F.url_decode(F.replace(F.regexp_replace("origin", ":///", ":/"), F.lit("+"), F.lit("%2B")))
-    decoded = F.col("height") > 0
-    return files.select(
-        path.alias("path"),
-        F.when(decoded, F.col("width")).alias("width"),
-        F.when(decoded, F.col("height")).alias("height"),
-        F.when(decoded, F.col("nChannels")).alias("channels"),
-        F.when(decoded, F.col("data")).alias("pixels"),
-        F.when(~decoded, "not a readable image").alias("problem"),
-    )
+@dataclass(frozen=True)
+class Reduction:
+    """What to keep of an image: ``reduce(bands, height, width)`` gets its ``[y, x, channel]`` rows band by band."""
 
+    name: str
+    data_type: pa.DataType
+    reduce: Callable[[Iterable[np.ndarray], int, int], object]
 
-def decode_images(files: DataFrame) -> DataFrame:
-    """Decode ``(path, content)`` rows.
+    @property
+    def schema(self) -> pa.Schema:
+        """The columns of :func:`decode_images`."""
+        sizes = dict.fromkeys(("width", "height", "channels"), pa.int32())
+        return pa.schema({"path": pa.string(), **sizes, self.name: self.data_type, "problem": pa.string()})
 
-    Plain 8-bit PNG is decoded where it lies. Any JPEG, GIF or other kind of PNG is first written to the shared
-    folder, because Spark's image source reads only files.
+    def row(self, path: str, bands: Iterable[np.ndarray], height: int, width: int, channels: int) -> dict:
+        """The result for one image."""
+        reduced = self.reduce(bands, height, width)
+        return {"path": path, "width": width, "height": height, "channels": channels, self.name: reduced}
+
+
+ALL_PIXELS = Reduction("pixels", pa.binary(), lambda bands, *_: b"".join(band.tobytes() for band in bands))
+
+
+def decode_images(files: DataFrame, reduction: Reduction = ALL_PIXELS) -> DataFrame:
+    """A stored row of ``reduction.schema`` for each ``(path, content)``; only a ``problem`` if it does not decode.
+
+    The contents are read once. Plain PNG is decoded and reduced on the spot, in bands if it is large. Other formats
+    are put into at most 256 subfolders of the shared folder, because Spark's image source reads only files.
     """
-    content = F.col("content")
-    plain_png = F.substring(content, png.FORMAT.start + 1, png.FORMAT.stop - png.FORMAT.start).isin(*png.CHANNELS)
-    needs_jvm = (
-        (F.startswith(content, F.lit(png.FILE_START)) & ~plain_png)
-        | (F.startswith(content, F.lit(JPEG_START)) & F.contains(content, F.lit(JPEG_END)))
-        | F.startswith(content, F.lit(GIF_START))
-    ).eqNullSafe(True)
-    decoded = spread(files.where(~needs_jvm), "path").mapInArrow(_decode, from_arrow_schema(IMAGE_SCHEMA))
-    others = files.where(needs_jvm)
-    return decoded if others.isEmpty() else decoded.unionByName(_decode_through_files(others))
-
-
-def _decode_through_files(files: DataFrame) -> DataFrame:
-    """The text writer stores a value's bytes as they are; the line break that it adds bothers no decoder."""
-    spark, folder = files.sparkSession, scratch_path(files.sparkSession, "images")
-    keyed = files.withColumn("key", F.sha2("path", 256))
-    keyed.select("key", F.col("content").cast("string")).write.partitionBy("key").text(folder)
-    decoded = read_image_folder(spark, folder).withColumn("key", F.regexp_extract("path", r"/key=(\w+)/[^/]+$", 1))
-    return keyed.select("key", "path").join(decoded.drop("path").hint("merge"), "key").drop("key")
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather images by shape, up to a bounded number of bytes, and restore each stack at once."""
+    spark, schema = files.sparkSession, from_arrow_schema(reduction.schema)
+    folder = scratch_path(spark, "images")
+    first_pass = partial(_decode, reduction=reduction, folder=folder)
+    decoded = materialize(spread(files.select("path", "content"), "path").mapInArrow(first_pass, schema))
+    is_staged = F.col("width").isNull() & F.col("problem").isNull()
+    if decoded.where(is_staged).isEmpty():
+        return decoded
+
+    images = spark.read.format("image").load(folder, recursiveFileLookup=True, dropInvalid=True).select("image.*")
+    reduced = images.mapInArrow(partial(_reduce_staged, reduction=reduction), schema).withColumnRenamed("path", "key")
+    staged = decoded.where(is_staged).select("path", F.sha2("path", 256).alias("key")).join(reduced, "key", "left")
+    staged = staged.drop("key").withColumn("problem", F.when(F.col("width").isNull(), "not a readable image"))
+    return decoded.where(~is_staged).unionByName(materialize(staged))
+
+
+def _decode(batches: Iterator[pa.RecordBatch], reduction: Reduction, folder: str) -> Iterator[pa.RecordBatch]:
+    """Gather small images by shape, up to a bounded number of bytes, and restore each stack at once."""
     pending, pending_bytes = defaultdict(list), 0
     for batch in batches:
-        failures = []
-        for file in batch.to_pylist():
+        rows = []
+        for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
             try:
-                scanlines, channels = png.read_scanlines(file["content"])
+                if content and content.startswith(JAVA_FORMATS) and not png.is_plain(content):
+                    _stage(path, content, folder)
+                    rows.append({"path": path})
+                elif (header := png.read_header(content)).n_bytes > png.BAND_BYTES:
+                    order = PNG_CHANNEL_ORDER[header.channels]
+                    bands = (band[..., order] for band in png.read_bands(content))
+                    rows.append(reduction.row(path, bands, header.height, header.width, len(order)))
+                else:
+                    scanlines = png.read_scanlines(content)
+                    pending[header].append((path, scanlines))
+                    pending_bytes += header.n_bytes
             except ValueError as problem:
-                failures.append({"path": file["path"], "problem": str(problem)})
-                continue
-            pending[scanlines.shape, channels].append((file["path"], scanlines))
-            pending_bytes += scanlines.size
+                rows.append({"path": path, "problem": str(problem)})
             if pending_bytes > MAX_PENDING_BYTES:
-                yield from _restore(pending)
+                yield from _restore(pending, reduction)
                 pending, pending_bytes = defaultdict(list), 0
-        yield pa.RecordBatch.from_pylist(failures, IMAGE_SCHEMA)
-    yield from _restore(pending)
+        yield pa.RecordBatch.from_pylist(rows, reduction.schema)
+    yield from _restore(pending, reduction)
 
 
-def _restore(stacks: dict) -> Iterator[pa.RecordBatch]:
-    for (_, channels), files in stacks.items():
+def _restore(stacks: dict, reduction: Reduction) -> Iterator[pa.RecordBatch]:
+    for header, files in stacks.items():
         paths, scanlines = zip(*files)
-        restored = png.unfilter(np.stack(scanlines), channels)
-        images = np.stack([restored[..., channel] for channel in PNG_CHANNEL_ORDER[channels]], axis=-1)
-        shape = {"height": images.shape[1], "width": images.shape[2], "channels": channels}
-        rows = [{"path": path, **shape, "pixels": image.tobytes()} for path, image in zip(paths, images)]
-        yield pa.RecordBatch.from_pylist(rows, IMAGE_SCHEMA)
+        restored = header.high_bytes(png.unfilter(np.stack(scanlines), header.pixel_bytes))
+        images = np.stack([restored[..., channel] for channel in PNG_CHANNEL_ORDER[header.channels]], axis=-1)
+        rows = [reduction.row(path, [image], *image.shape) for path, image in zip(paths, images)]
+        yield pa.RecordBatch.from_pylist(rows, reduction.schema)
+
+
+def _stage(path: str, content: bytes, folder: str) -> None:
+    """Write a file under the hash of its path. Java would fill in the rest of a cut JPEG, so that is refused here."""
+    if content.startswith(JPEG_START) and content.rfind(JPEG_END) <= content.rfind(JPEG_SCAN):
+        raise ValueError("incomplete pixel data")
+    key = hashlib.sha256(path.encode()).hexdigest()
+    system, subfolder = file_system(f"{folder}/{key[:2]}")
+    system.create_dir(subfolder)
+    with system.open_output_stream(f"{subfolder}/{key}") as file:
+        file.write(content)
+
+
+def _reduce_staged(batches: Iterator[pa.RecordBatch], reduction: Reduction) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for image in batch.to_pylist():
+            pixels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+            rows.append(reduction.row(image["origin"].rpartition("/")[2], [pixels], *pixels.shape))
+        yield pa.RecordBatch.from_pylist(rows, reduction.schema)

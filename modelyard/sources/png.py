@@ -3,6 +3,7 @@
 import struct
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,46 +11,75 @@ import numpy as np
 FILE_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR"
 # The header's bit depth, colour type, compression, filter method and interlacing.
 FORMAT = slice(24, 29)
-# Channels of the plain formats: grey, colour, and colour with alpha.
-CHANNELS = {bytes([8, 0, 0, 0, 0]): 1, bytes([8, 2, 0, 0, 0]): 3, bytes([8, 6, 0, 0, 0]): 4}
+# Channels by colour type: grey, colour, grey with alpha, and colour with alpha.
+CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
+PLAIN_FORMATS = {bytes([depth, colour_type, 0, 0, 0]) for depth in (8, 16) for colour_type in CHANNELS}
 CHUNK_HEAD = ">I4s"
 CHECKSUM_BYTES = 4
 SUB, UP, AVERAGE, PAETH = 1, 2, 3, 4
-MAX_IMAGE_BYTES = 2**28
+BAND_BYTES = 2**25
 
 
-def read_scanlines(content: bytes | None) -> tuple[np.ndarray, int]:
-    """The inflated rows of a file, each led by its filter type, and the number of channels.
+class Header(NamedTuple):
+    """The size of an image and of its samples."""
 
-    Raises ``ValueError`` with the reason if the file is no complete 8-bit PNG without palette or interlacing.
-    """
+    width: int
+    height: int
+    channels: int
+    sample_bytes: int
+
+    @property
+    def pixel_bytes(self) -> int:
+        """The bytes of one pixel."""
+        return self.channels * self.sample_bytes
+
+    @property
+    def n_bytes(self) -> int:
+        """The bytes of all inflated rows."""
+        return self.height * (1 + self.width * self.pixel_bytes)
+
+    def high_bytes(self, pixels: np.ndarray) -> np.ndarray:
+        """Restored pixels at eight bits per channel."""
+        return pixels[..., :: self.sample_bytes]
+
+
+def is_plain(content: bytes) -> bool:
+    """Whether the file is a PNG of 8 or 16 bits per channel, without palette or interlacing."""
+    return content.startswith(FILE_START) and content[FORMAT] in PLAIN_FORMATS
+
+
+def read_header(content: bytes | None) -> Header:
+    """The header of a plain file. This and the other readers raise ``ValueError`` with the reason for any other."""
     if not content:
         raise ValueError("no content")
-    channels = CHANNELS.get(content[FORMAT])
-    if not content.startswith(FILE_START) or channels is None:
+    if not is_plain(content):
         raise ValueError("not a readable image")
-    width, height = struct.unpack_from(">II", content, len(FILE_START))
-    n_bytes = height * (1 + width * channels)
-    if width == 0 or not 0 < n_bytes <= MAX_IMAGE_BYTES:
+    width, height, depth, colour_type = struct.unpack_from(">IIBB", content, len(FILE_START))
+    if not width or not height:
         raise ValueError("implausible size")
+    return Header(width, height, CHANNELS[colour_type], depth // 8)
 
-    inflater = zlib.decompressobj()
-    try:
-        inflated = inflater.decompress(b"".join(_data_chunks(content)), n_bytes + 1)
-    except zlib.error as error:
-        raise ValueError("damaged pixel data") from error
-    if len(inflated) != n_bytes or not inflater.eof:
-        raise ValueError("incomplete pixel data")
-    scanlines = np.frombuffer(inflated, np.uint8).reshape(height, -1)
-    if scanlines[:, 0].max() > PAETH:
-        raise ValueError("damaged pixel data")
-    return scanlines, channels
-
-
-def unfilter(scanlines: np.ndarray, channels: int) -> np.ndarray:
-    """Restore the pixels of a stack of equally sized images, as ``[image, y, x, channel]``."""
+
+def read_scanlines(content: bytes | None) -> np.ndarray:
+    """All inflated rows of a file, each led by its filter type."""
+    (scanlines,) = _inflate(content, read_header(content).n_bytes)
+    return scanlines
+
+
+def read_bands(content: bytes, band_bytes: int = BAND_BYTES) -> Iterator[np.ndarray]:
+    """The pixels of an image of any size as ``[y, x, channel]``, a bounded number of rows at a time."""
+    header, above = read_header(content), []
+    for scanlines in _inflate(content, band_bytes):
+        pixels = unfilter(np.vstack([*above, scanlines])[None], header.pixel_bytes)[0, len(above) :]
+        # The next band refers to this one's last row, which is put before it as a row without a filter.
+        above = [np.insert(pixels[-1].ravel(), 0, 0)]
+        yield header.high_bytes(pixels)
+
+
+def unfilter(scanlines: np.ndarray, pixel_bytes: int) -> np.ndarray:
+    """Restore the pixels of a stack of equally sized images, as ``[image, y, x, byte]``."""
     filters = scanlines[:, :, 0]
-    pixels = scanlines[:, :, 1:].reshape(*filters.shape, -1, channels).copy()
+    pixels = scanlines[:, :, 1:].reshape(*filters.shape, -1, pixel_bytes).copy()
     two_sided = filters.max(axis=1) >= AVERAGE
     for restore, chosen in ((_restore_by_rows, ~two_sided), (_restore_by_diagonals, two_sided)):
         if chosen.any():
@@ -57,6 +87,24 @@ def unfilter(scanlines: np.ndarray, channels: int) -> np.ndarray:
     return pixels
 
 
+def _inflate(content: bytes, band_bytes: int) -> Iterator[np.ndarray]:
+    header = read_header(content)
+    row_bytes = header.n_bytes // header.height
+    step = max(band_bytes // row_bytes, 1) * row_bytes
+    inflater, waiting = zlib.decompressobj(), b"".join(_data_chunks(content))
+    for left in range(header.n_bytes, 0, -step):
+        try:
+            inflated = inflater.decompress(waiting, step if left > step else left + 1)
+        except zlib.error as error:
+            raise ValueError("damaged pixel data") from error
+        if len(inflated) != min(left, step) or left <= step and not inflater.eof:
+            raise ValueError("incomplete pixel data")
+        scanlines, waiting = np.frombuffer(inflated, np.uint8).reshape(-1, row_bytes), inflater.unconsumed_tail
+        if scanlines[:, 0].max() > PAETH:
+            raise ValueError("damaged pixel data")
+        yield scanlines
+
+
 def _data_chunks(content: bytes) -> Iterator[bytes]:
     position = FORMAT.stop + CHECKSUM_BYTES
     while (start := position + struct.calcsize(CHUNK_HEAD)) <= len(content):

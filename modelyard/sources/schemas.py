@@ -22,7 +22,8 @@ SCHEMAS = {
     "posts": "path string, text string",
     "feed_lines": "feed string, file_name string, line string",
     "embeddings": "vec_id bigint, embedding array<double>, label int",
-    "viewer_factors": "id bigint, vector array<double>",
-    "movie_factors": "id bigint, vector array<double>",
+    "viewer_factors": "id bigint, n_ratings bigint, vector array<double>",
+    "movie_factors": "id bigint, n_ratings bigint, vector array<double>",
+    "word_vectors": "term string, n_occurrences bigint, vector array<double>",
     "centres": "cluster int, centre array<double>",
 }

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.plans.shared import materialize
+from modelyard.plans.ordering import row_index
 from modelyard.sources import delimited
 from modelyard.sources.folders import read_files, read_text_files
 from modelyard.sources.schemas import RENTAL_CODES, RENTAL_MEASURES, SCHEMAS
@@ -52,8 +52,7 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
         if name in LAYOUTS:
             return table_rows(_parse_files(spark, path, name), name)
         if name == "sparse_examples":
-            lines = delimited.read_lines(spark, path)
-            return materialize(lines.select(F.monotonically_increasing_id().alias("example_id"), "line"))
+            return _numbered_lines(spark, path)
         if name == "face_files":
             return read_files(spark, path).select("path", "content")
         if name == "posts":
@@ -76,6 +75,13 @@ def bad_input_lines(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]
     }
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(example_id, line)``, counted from 1 through the files in the order of their paths, however they are split."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    numbered = row_index(spark.read.text(path).select(place.alias("place"), "value"), ["place"])
+    return numbered.select(F.col("row_idx") + 1, "value").toDF("example_id", "line")
+
+
 def _parse_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     return delimited.parse_lines(delimited.read_lines(spark, path), LAYOUTS[name])
 
@@ -83,4 +89,4 @@ def _parse_files(spark: SparkSession, path: str, name: str) -> DataFrame:
 def _name_rental_fields(rows: DataFrame) -> DataFrame:
     codes = [F.col("codes")[position].alias(name) for position, name in enumerate(RENTAL_CODES)]
     measures = [F.col("measures")[position].alias(name) for position, name in enumerate(RENTAL_MEASURES)]
-    return rows.select("record_id", *codes, *measures, "cnt")
+    return rows.select(*rows.drop("codes", "measures", "cnt").columns, *codes, *measures, "cnt")

@@ -83,8 +83,8 @@ def assert_scalable_plan(frame) -> None:
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))", plan)
 
 
-def png_bytes(pixels: np.ndarray, filters=(0, 1, 2, 3, 4)) -> bytes:
-    """Encode ``[y, x, channel]`` pixels byte by byte, cycling through the row filters, in two data chunks."""
+def png_bytes(pixels: np.ndarray, filters=(0, 1, 2, 3, 4), depth=8) -> bytes:
+    """Encode ``[y, x, byte]`` pixels one by one, cycling through the row filters, in two data chunks."""
     height, width, channels = pixels.shape
     rows = np.pad(pixels.astype(int).reshape(height, -1), ((1, 0), (channels, 0))).tolist()
     stream = bytearray()
@@ -99,7 +99,7 @@ def png_bytes(pixels: np.ndarray, filters=(0, 1, 2, 3, 4)) -> bytes:
     def chunk(kind: bytes, data: bytes) -> bytes:
         return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
-    header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, 0)
+    header = struct.pack(">IIBBBBB", width, height, depth, {1: 0, 3: 2, 4: 6}[8 * channels // depth], 0, 0, 0)
     data = zlib.compress(stream)
     chunks = [chunk(b"IHDR", header), chunk(b"IDAT", data[:5]), chunk(b"IDAT", data[5:]), chunk(b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(chunks)

@@ -44,6 +44,14 @@ def test_rare_vectors_get_a_cluster_and_no_cluster_is_empty(spark):
     assert sorted(clustering.centres.tolist()) == [[0, 0], [0, 0.001], [5, 5]] and clustering.cost == 0
 
 
+@pytest.mark.parametrize("first_planted", [0, 99_980])
+def test_twenty_distant_rows_among_a_hundred_thousand_get_a_start(spark, first_planted):
+    planted = f"id BETWEEN {first_planted} AND {first_planted + 19}"
+    points = spark.range(100_000).selectExpr(f"array(sin(id) + if({planted}, 1000, 0), cos(7 * id)) AS vector")
+    (clustering,) = fit_kmeans(points, [3], iterations=0)
+    assert clustering.centres[:, 0].max() > 990
+
+
 def test_cost_and_ties_under_given_centres(spark):
     clustering = Clustering(np.array([[1.0, 0.0], [10.0, 0.0], [3.0, 0.0]]), 0.0)
     points = keyed(spark, np.array([[0.0, 0.0], [2.0, 0.0], [10.0, 0.0]]))

@@ -20,10 +20,17 @@ ROWS_WITHOUT_DATA = {
     "linear_schedule_sweep": 11,
     "logistic_holdout_sweep": 5,
     "logistic_sweep": 14,
+    "naive_bayes_sweep": 5,
+    "page_classifier_comparison": 4,
+    "page_feature_set_comparison": 3,
     "rating_profile": 1,
     "recommender_quality": 1,
+    "recommender_sweep": 4,
+    "rental_demand_models": 4,
     "rental_linear_errors": 1,
     "rental_tree_sweep": 14,
+    "tree_classifier_sweep": 14,
+    "tree_ensemble_comparison": 3,
     "vocabulary_funnel": 6,
     "word_list_weights": 6,
 }

@@ -1,3 +1,6 @@
+import struct
+import zlib
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -28,8 +31,9 @@ def column(frame, name):
 @given(st.integers(1, 9), st.integers(1, 9), st.sampled_from([1, 3, 4]), st.lists(st.integers(0, 4), min_size=1))
 def test_png_round_trip_with_any_row_filters(height, width, channels, filters):
     images = np.random.default_rng(height).integers(0, 256, (2, height, width, channels))
-    scanlines = [png.read_scanlines(png_bytes(image, filters[::step]))[0] for image, step in zip(images, (1, -1))]
+    scanlines = [png.read_scanlines(png_bytes(image, filters[::step])) for image, step in zip(images, (1, -1))]
     assert (png.unfilter(np.stack(scanlines), channels) == images).all()
+    assert (np.concatenate(list(png.read_bands(png_bytes(images[0], filters), band_bytes=30))) == images[0]).all()
 
 
 def test_a_file_cut_or_damaged_within_its_pixel_data_is_refused():
@@ -70,18 +74,33 @@ def test_a_folder_tree_decodes_like_the_table(spark, small, tmp_path):
     assert sorted(column(faces.list_face_files(spark, tree), "n_bytes")) == sorted(map(len, files.values()))
 
 
-def test_jpeg_gif_and_palette_images_decode_from_a_folder_and_from_a_table(spark, tables, tmp_path):
+def test_other_formats_decode_alike_from_a_folder_and_from_a_table_unless_cut(spark, tables, tmp_path):
     tree, java = tmp_path / "tree", spark._jvm
     tree.mkdir()
     (tree / "plain.png").write_bytes(png_bytes(np.full((16, 16, 3), [200, 100, 50])))
-    for source, target in [("plain.png", "lossy.jpg"), ("plain.png", "old.gif"), ("old.gif", "palette.png")]:
+    (tree / "_deep.png").write_bytes(png_bytes(np.full((16, 16, 2), [124, 0]), depth=16))
+    conversions = [("plain.png", target) for target in ("lossy.jpg", "old.gif", "raw.bmp")]
+    for source, target in [*conversions, ("old.gif", "palette.png")]:
         image = java.javax.imageio.ImageIO.read(java.java.io.File(str(tree / source)))
         java.javax.imageio.ImageIO.write(image, target[-3:], java.java.io.File(str(tree / target)))
+    # The damage is made up for the test. The second file has an early end marker, as a thumbnail leaves one.
+    cut_short = (tree / "lossy.jpg").read_bytes()[:-4]
+    (tree / "cut.jpg").write_bytes(cut_short)
+    (tree / "thumbnail.jpg").write_bytes(cut_short[:2] + b"\xff\xfe\x00\x04\xff\xd9" + cut_short[2:])
+    (tree / "cut.bmp").write_bytes((tree / "raw.bmp").read_bytes()[:-99])
     rows = [(file.name, file.read_bytes()) for file in tree.iterdir()]
-    cut_short = ("cut.jpg", (tree / "lossy.jpg").read_bytes()[:-4])
-    for inputs in ({"face_files": str(tree)}, tables(face_files=[*rows, cut_short])):
+    for inputs in ({"face_files": str(tree)}, tables(face_files=rows)):
+        assert faces.decode_face_images(spark, inputs).where("NOT decoded").count() == 3
         pixels = column(faces.face_pixel_vectors(spark, inputs), "pixels")
-        np.testing.assert_allclose(pixels, np.full((4, 2500), 124), atol=2)
+        np.testing.assert_allclose(pixels, np.full((6, 2500), 124), atol=2)
+
+
+def test_a_huge_image_is_decoded_in_bands(spark, tables):
+    side, packer = 9500, zlib.compressobj(1)
+    data = b"".join(packer.compress(b"\0" + b"\1\2\3" * side) for _ in range(side)) + packer.flush()
+    content = png.FILE_START + struct.pack(">IIBBBBB4xI4s", side, side, 8, 2, 0, 0, 0, len(data), b"IDAT") + data
+    (row,) = faces.decode_face_images(spark, tables(face_files=[("huge", content)])).collect()
+    assert row == ("huge", True, side, side, 3, side**2, 2 * side**2, 3 * side**2)
 
 
 def test_centring(spark, tiny, portraits):

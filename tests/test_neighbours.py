@@ -33,7 +33,7 @@ def test_top_rows_equal_a_stable_sort(n_rows, k, n_values, seed):
 
 @pytest.mark.parametrize("block_rows", [30, 1000])
 @pytest.mark.parametrize("score", ["dot", "closeness"])
-def test_best_matches_equal_brute_force_with_many_ties(spark, score, block_rows):
+def test_best_matches_equal_brute_force_with_many_ties(spark, without_broadcasts, score, block_rows):
     rng = np.random.default_rng(0)
     queries, candidates = rng.integers(-2, 3, (70, 4)).astype(float), rng.integers(-2, 3, (90, 4)).astype(float)
     scores = queries @ candidates.T if score == "dot" else -np.square(queries[:, None] - candidates).sum(axis=2)
@@ -44,17 +44,21 @@ def test_best_matches_equal_brute_force_with_many_ties(spark, score, block_rows)
     ]
     found = neighbours.best_matches(keyed(spark, queries), keyed(spark, candidates), 5, score, block_rows)
     assert sorted(found.collect()) == expected
-    assert "Join" not in executed_plan(found)
+    assert "Join" not in executed_plan(found) and "Exchange" not in executed_plan(found)
+    with without_broadcasts():
+        tiled = neighbours.best_matches(keyed(spark, queries), keyed(spark, candidates), 5, score, block_rows)
+        assert sorted(tiled.collect()) == expected and "Join" not in executed_plan(tiled)
 
 
-def test_exact_neighbours_across_tiles(spark):
+def test_exact_neighbours_across_tiles(spark, without_broadcasts):
     vectors = np.random.default_rng(1).normal(size=(120, 6))
-    assert recall_of(neighbours.cosine_neighbours(keyed(spark, vectors), 10, block_rows=50), vectors) == 1
+    with without_broadcasts():
+        assert recall_of(neighbours.cosine_neighbours(keyed(spark, vectors), 10, block_rows=50), vectors) == 1
 
 
 def test_approximate_neighbours_of_the_sample_embeddings(spark, medium):
     vectors = np.array([row["embedding"] for row in read_rows(medium, "embeddings")])
-    assert recall_of(embeddings.approx_factor_neighbours(spark, medium), vectors) >= 0.85
+    assert recall_of(embeddings.approx_factor_neighbours(spark, medium), vectors) >= 0.9
 
 
 @pytest.mark.parametrize("n_vectors", [12, 900])

@@ -1,9 +1,12 @@
+import hashlib
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from modelyard.jobs import recommend
-from modelyard.operators.factorization import fit_factors
+from modelyard.operators import factorization
 from modelyard.plans.frames import small_table
 from tests.helpers import read_rows
 from tests.test_ranking import average_precisions
@@ -47,20 +50,30 @@ def test_factors_keep_long_ids_and_solve_the_last_half_step(spark, small, tastes
 
 
 @pytest.mark.parametrize("hot_sides", [["user"], ["item"], ["user", "item"]])
-def test_ids_with_a_third_of_all_ratings_are_split_and_rejoined(spark, hot_sides):
+def test_splitting_an_id_with_a_third_of_all_ratings_changes_no_factor(spark, hot_sides):
     rng = np.random.default_rng(0)
     ratings = pd.DataFrame({"user": rng.integers(100, size=9000), "item": rng.integers(80, size=9000)})
-    ratings.loc[:3000, hot_sides] = 0
-    ratings["rating"] = (rng.random((100, 3))[ratings.user] * rng.random((80, 3))[ratings.item]).sum(axis=1) * 3
+    ratings.loc[:2999, ["user", "item"]] = np.arange(3000)[:, None]
+    ratings.loc[:2999, hot_sides] = 0
+    ratings["rating"] = (rng.random((3000, 3))[ratings.user] * rng.random((3000, 3))[ratings.item]).sum(axis=1) * 3
     frame = small_table(spark, ratings.itertuples(index=False), "user bigint, item bigint, rating double")
-    factors = fit_factors(frame, rank=3, penalty=0.001, min_ratings_per_slot=1)
-    users, items = by_id(factors.users), by_id(factors.items)
-    assert (len(users), len(items)) == (100, 80)
+    whole, split = (factorization.fit_factors(frame, rank=3, penalty=0.001, n_blocks=n) for n in (1, 5))
+    users, items = by_id(split.users), by_id(split.items)
+    assert (len(users), len(items)) == (ratings.user.nunique(), ratings.item.nunique())
+    np.testing.assert_allclose(users, by_id(whole.users), atol=1e-6)
+    np.testing.assert_allclose(items, by_id(whole.items), atol=1e-6)
     assert_users_are_optimal(ratings, users, items, 0.001)
     errors = (users.loc[ratings.user].to_numpy() * items.loc[ratings.item].to_numpy()).sum(axis=1) - ratings.rating
     assert np.sqrt(np.mean(errors**2)) < 0.1 * ratings.rating.std()
 
 
+def test_no_block_holds_all_ratings_of_a_hot_id(spark):
+    pairs = spark.range(9000).selectExpr("if(id < 3000, 0, id % 100) AS user", "id AS item")
+    placed, split_sides = factorization._place(pairs, n_blocks=9, piece_pairs=1000)
+    sizes = [row["count"] for row in placed.where("user = 0").groupBy("user_block").count().collect()]
+    assert split_sides == {"user"} and max(sizes) < 1000
+
+
 def test_predictions_keep_repeats_and_fit_the_ratings(spark, small, fitted_once, log):
     result = recommend.rating_predictions(spark, small).toArrow().to_pandas()
     keys = ["user_id", "movie_id", "rating"]
@@ -114,3 +127,47 @@ def test_quality_equals_brute_force(spark, small, tastes, fitted_once, log):
     predicted = scores.stack().loc[list(zip(log.user_id, log.movie_id))].to_numpy()
     assert quality.mse == pytest.approx(np.mean((predicted - log.rating) ** 2))
     assert (quality.n_ratings, quality.n_viewers) == (len(log), len(scores))
+
+
+def test_each_viewers_hits_equal_brute_force(spark, small, tastes, fitted_once, log):
+    scores, truths = by_id(tastes.users) @ by_id(tastes.items).T, log.groupby("user_id").movie_id.agg(set)
+    rows = recommend.recommender_viewer_precision(spark, small).collect()
+    assert len(rows) == len(truths)
+    for row in rows:
+        ranking, truth = scores.loc[row.user_id].sort_values(ascending=False, kind="stable").index, truths[row.user_id]
+        ranks = np.flatnonzero(ranking.isin(truth))
+        assert (row.n_truth, row.hit_ids, row.hit_ranks) == (len(truth), ranking[ranks].tolist(), (ranks + 1).tolist())
+        assert [row.ap_10, row.ap_2000, row.ap_full] == pytest.approx(average_precisions(ranking, truth, [10, 2000]))
+
+
+def test_delivered_pairs_are_answered_from_the_stored_model(spark, small, tastes, fitted_once):
+    lines = [row["line"] or "" for row in read_rows(small, "feed_lines") if row["feed"] == "ratings"]
+    found = [re.match(r"(-?[0-9]+)\t(-?[0-9]+)(?:\t|$)", line) for line in lines]
+    pairs = {(int(match[1]), int(match[2])) for match in found if match}
+    rows = recommend.stored_recommender_answers(spark, small).collect()
+    assert sorted(row[:2] for row in rows) == sorted(pair for pair in pairs if max(map(abs, pair)) < 2**63)
+
+    viewers, movies = by_id(tastes.users), by_id(tastes.items)
+    matrix, ids = movies.to_numpy(), movies.index.to_numpy()
+    for row in rows:
+        best = similar = None
+        if row.user_id in viewers.index:
+            best = ids[np.argsort(-matrix @ viewers.loc[row.user_id].to_numpy(), kind="stable")[:10]].tolist()
+        if row.movie_id in movies.index:
+            cosines = matrix @ movies.loc[row.movie_id].to_numpy() / np.linalg.norm(matrix, axis=1)
+            similar = [key for key in ids[np.argsort(-cosines, kind="stable")[:11]] if key != row.movie_id]
+        assert (row.recommended_ids, row.similar_ids) == (best, similar)
+        assert row.prediction == (best and similar and pytest.approx(np.dot(row.viewer_factors, row.movie_factors)))
+
+
+def test_the_sweep_keeps_held_out_pairs_out_of_the_fit(spark, tiny):
+    rated = pd.read_parquet(f"{tiny}/ratings.parquet").dropna(subset="rating")
+    digests = [hashlib.md5(f"42:{user}:{movie}".encode()) for user, movie in zip(rated.user_id, rated.movie_id)]
+    is_test = np.array([int(digest.hexdigest()[:8], 16) / 2**32 < 0.2 for digest in digests])
+    train, test = rated[~is_test], rated[is_test]
+    scored = test[test.user_id.isin(train.user_id) & test.movie_id.isin(train.movie_id)]
+    loose, tight = sorted(recommend.recommender_sweep(spark, tiny, ranks=[10], rounds=3).collect())
+    for row in (loose, tight):
+        assert (row.n_train, row.n_test, row.n_scored) == (len(train), len(test), len(scored))
+        assert row.baseline_rmse == pytest.approx(np.sqrt(np.mean((scored.rating - train.rating.mean()) ** 2)))
+    assert loose.train_rmse < tight.train_rmse < tight.test_rmse < loose.test_rmse

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import product
 from string import ascii_lowercase
 
@@ -8,16 +9,16 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import functions as F
 
-from modelyard.functions.tokens import words
 from modelyard.jobs import post_models, post_models_sql, posts, posts_sql
 from modelyard.operators.hashing import HashedTfIdf
+from modelyard.operators.similarity import most_similar
 from modelyard.operators.topics import TopicModel
 from modelyard.operators.vocabulary import clean_tokens, find_rare_terms
-from modelyard.operators.word_vectors import learn_word_vectors
+from modelyard.operators.word_vectors import MODEL_SETTING
 from modelyard.plans.frames import small_table
 from modelyard.plans.shared import materialize
+from modelyard.session import overridden
 from tests.helpers import read_rows, sql
 
 
@@ -150,9 +151,107 @@ def test_synonyms_come_from_the_same_vocabulary(spark, tables):
     assert all(row.term in VOCABULARIES[row.word][1:] for row in synonyms)
 
 
-def test_terms_beyond_the_trained_vocabulary_get_vectors_from_their_contexts(spark):
-    extra = [("near", "hoca puck hocb " * 6), ("alone", "hermit " * 5)]
-    documents = small_table(spark, two_topic_corpus() + extra, "path string, text string")
-    vectors = materialize(learn_word_vectors(documents, words(F.col("text")), max_trained_terms=54))
-    assert [len(row.vector) for row in vectors.collect()] == [100] * 56
-    assert all(row.term in VOCABULARIES["hockey"] for row in post_models.closest_terms(vectors, ["puck"]).collect())
+def test_a_word_model_beyond_its_memory_setting_is_an_error(spark, tiny):
+    with overridden(spark, {MODEL_SETTING: "1000"}), pytest.raises(ValueError, match=MODEL_SETTING):
+        post_models.word_vectors(spark, tiny)
+
+
+def test_word_vectors_of_a_large_sample_follow_topics_and_contexts(spark, medium):
+    train = [post for post in read_rows(medium, "posts") if "/train/" in post["path"]]
+    vectors = materialize(post_models.word_vectors(spark, medium))
+    learned = {row.term: np.array(row.vector) / np.linalg.norm(row.vector) for row in vectors.collect()}
+    tokens = [[word for word in words_of(post) if word in learned] for post in train]
+    by_topic = defaultdict(Counter)
+    for post, own in zip(train, tokens):
+        by_topic[post["path"].split("/")[-2]].update(own)
+    overall = sum(by_topic.values(), Counter())
+    topic_of = {term: topic for topic, own in by_topic.items() for term in own if 2 * own[term] > overall[term]}
+    leading = sorted(topic_of, key=lambda term: (-overall[term], term))[:200]
+    units = np.array([learned[term] for term in leading])
+    nearest = (units @ units.T - 2 * np.eye(200)).argmax(axis=1)
+    assert sum(topic_of[term] == topic_of[leading[other]] for term, other in zip(leading, nearest)) >= 100
+
+    synonyms = post_models.closest_terms(vectors, post_models.EXAMPLE_WORDS).collect()
+    for word in post_models.EXAMPLE_WORDS:
+        nearby = Counter(token for own in tokens if word in own for token in own)
+        lifts = [nearby[row.term] / overall[row.term] for row in synonyms if row.word == word]
+        assert sum(lift > 2 * nearby.total() / overall.total() for lift in lifts) >= 10
+
+
+def test_labelling_reads_the_texts_once_when_nothing_can_be_broadcast(spark, tiny, without_broadcasts):
+    model, test = TopicModel.fit(posts.read_posts(spark, tiny, "train")), posts.read_posts(spark, tiny, "test")
+    n_read = spark.sparkContext.accumulator(0)
+    watched = test.mapInArrow(lambda batches: (n_read.add(len(batch)) or batch for batch in batches), test.schema)
+    with without_broadcasts():
+        labels = sorted(model.label(watched).collect())
+    assert n_read.value == test.count() and labels == sorted(replace(model).label(test).collect())
+
+
+HAND_POSTS = [
+    ("train/hockey/1", "Cat cat dog the x 4u"),
+    ("train/hockey/2", "dog emu, emu"),
+    ("train/baseball/3", "emu cat once"),
+    ("test/hockey/4", "cat zebra"),
+    ("test/hockey/5", None),
+]
+
+
+def test_term_reports_equal_counts_made_by_hand(spark, tables):
+    folder = tables(posts=HAND_POSTS)
+    assert {row.stage: row[1:] for row in posts.vocabulary_funnel(spark, folder).collect()} == {
+        "space": (8, 12),
+        "word": (7, 12),
+        "no_digits": (6, 11),
+        "no_stop_words": (5, 10),
+        "no_short": (4, 9),
+        "no_rare": (3, 8),
+    }
+    firsts = {row.listing: row[2:] for row in posts.top_terms(spark, folder, k=1).collect()}
+    assert firsts["top_all"] == ("cat", 3)
+    assert (firsts["bottom_no_short"], firsts["bottom_no_rare"]) == (("once", 1), ("dog", 2))
+    weights = posts.word_list_weights(spark, folder, {"list": ["cat", "once", "zebra"]}).collect()
+    expected = {"cat": math.log(4 / 3), "once": math.log(4), "zebra": math.log(4)}
+    assert {row.term: row.weight for row in weights} == pytest.approx(expected)
+
+
+def test_similarities_equal_cosines_made_by_hand(spark, tables):
+    # All three kept terms weigh alike, so the posts point along (2, 1, 0), (0, 1, 2) and (1, 0, 1).
+    folder, across = tables(posts=HAND_POSTS), 2 / math.sqrt(10)
+    assert [row.cosine for row in sorted(posts.post_similarity(spark, folder).collect())] == pytest.approx(
+        [across, 1, 1 / 5]
+    )
+    assert sorted(posts.topic_similarity(spark, folder).collect()) == [
+        ("baseball", "hockey", 2, pytest.approx(across)),
+        ("hockey", "hockey", 1, pytest.approx(1 / 5)),
+    ]
+    cat_share = math.log(4 / 3) / math.hypot(math.log(4 / 3), math.log(4))
+    assert sorted(posts.related_posts(spark, folder).collect()) == [
+        ("test/hockey/4", 1, "train/hockey/1", pytest.approx(cat_share * 2 / math.sqrt(5))),
+        ("test/hockey/4", 2, "train/baseball/3", pytest.approx(cat_share / math.sqrt(2))),
+    ]
+
+
+def test_most_similar_documents_across_tiles_equal_dense_products(spark):
+    rng = np.random.default_rng(0)
+    weights = rng.random((90, 30)) * (rng.random((90, 30)) < 0.15)
+    weights[60:70] = weights[59]
+    rows = [(f"{row:02}", f"t{term}", weight) for (row, term), weight in np.ndenumerate(weights)]
+    frame = small_table(spark, rows, "path string, term string, tfidf double")
+    found = most_similar(frame.where("path < '30'"), frame.where("path >= '30'"), 5, block_rows=16)
+    units = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
+    cosines = (units[:30, None] * units[30:]).sum(axis=2)
+    assert sorted(found.collect()) == [
+        (f"{query:02}", rank, f"{match + 30}", pytest.approx(cosines[query, match]))
+        for query in range(30)
+        for rank, match in enumerate(np.argsort(-cosines[query], kind="stable")[:5], start=1)
+        if cosines[query, match] > 0
+    ]
+
+
+def test_the_vocabulary_sample_draws_each_distinct_term_alike(spark, small):
+    terms = {word for post in read_rows(small, "posts") if "/train/" in post["path"] for word in words_of(post)}
+    rows = posts.vocabulary_sample(spark, small).collect()
+    for stage, expected in {"word": terms, "no_digits": {term for term in terms if not re.search(r"\d", term)}}.items():
+        drawn = {row.term: row.n_sampled for row in rows if row.stage == stage}
+        assert drawn.keys() == expected and max(drawn.values()) > 1
+        assert sum(drawn.values()) == pytest.approx(0.3 * len(expected), abs=5 * math.sqrt(0.3 * len(expected)))

@@ -1,4 +1,5 @@
 import math
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -7,7 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from modelyard.jobs import ensembles, feeds_sql, page_models, pages_sql, rental_models, rental_models_sql, rentals_sql
-from modelyard.jobs.rentals import TREE_FIELDS
+from modelyard.jobs.rentals import HOLDOUT, HOLDOUT_SEED, TREE_FIELDS, read_hours
+from modelyard.operators.sampling import random_split
 from modelyard.operators.trees import grow_regressor, predict_at_depths
 from modelyard.plans.frames import small_table
 from tests.helpers import sql
@@ -27,6 +29,22 @@ def best_single_split(features, targets, impurity):
     )
 
 
+def greedy_tree(features, targets, is_train, depth, n_bins):
+    """Predictions of a variance-reducing tree over equal-frequency bins, grown plainly on the training rows."""
+    edges = [np.unique(np.quantile(own, np.arange(1, n_bins) / n_bins, method="lower")) for own in features[is_train].T]
+    sides = np.hstack([values[:, None] <= own for values, own in zip(features.T, edges)])
+    predictions, nodes = np.empty(len(targets)), [(np.arange(len(targets)), depth)]
+    while nodes:
+        rows, depth_left = nodes.pop()
+        left, values = sides[rows[is_train[rows]]], targets[rows[is_train[rows]]]
+        predictions[rows] = values.mean()
+        balance = left.sum(axis=0) * (~left).sum(axis=0)
+        gains = ((values - values.mean()) @ left) ** 2 * (balance > 0) / np.maximum(balance, 1)
+        if depth_left and gains.max() > 1e-9:
+            nodes += [(rows[sides[rows, gains.argmax()] == side], depth_left - 1) for side in (True, False)]
+    return predictions
+
+
 def test_a_cut_tree_predicts_like_one_grown_to_that_depth(spark):
     rng = np.random.default_rng(0)
     rows = [(n, x.tolist(), float(np.sin(6 * x[0]) + x[1])) for n, x in enumerate(rng.random((300, 2)))]
@@ -108,11 +126,34 @@ def test_rental_tree_nodes_split_the_named_fields(spark, small):
 def test_rental_tree_sweep(spark, small):
     rows = rental_models.rental_tree_sweep(spark, small).collect()
     rmsle = {(row.sweep, row.max_depth, row.max_bins): row.rmsle for row in rows}
-    assert len(rmsle) == 14 and all(0 < error < 2 for error in rmsle.values())
+    assert len(rmsle) == 14
+    hours = random_split(read_hours(spark, small), "record_id", HOLDOUT, HOLDOUT_SEED).toArrow().to_pandas()
+    features, is_train = hours[list(TREE_FIELDS)].to_numpy(float), (hours.split == "train").to_numpy()
+    for (_, depth, n_bins), error in rmsle.items():
+        gaps = np.log1p(greedy_tree(features, hours.cnt.to_numpy(float), is_train, depth, n_bins)) - np.log1p(hours.cnt)
+        assert error == pytest.approx(np.sqrt(np.mean(gaps[~is_train] ** 2)), rel=0.3)
     assert {row.n_train + row.n_test for row in rows} == {sql(small, rentals_sql.RENTAL_FEATURES).num_rows}
     assert rmsle["bins", 5, 32] == rmsle["depth", 5, 32] < min(rmsle["depth", 1, 32], rmsle["bins", 5, 2])
 
 
+def test_delivered_rentals_are_predicted_by_the_stored_models(spark, small, tmp_path):
+    rows = rental_models.rental_feed_predictions(spark, small, str(tmp_path / "models")).collect()
+    accepted = [row for row in sql(small, feeds_sql.LOAD_RENTAL_FILES).to_pylist() if row["bad_line"] is None]
+    assert len({row.line_id for row in rows}) == len(rows) == len(accepted)
+    weights = {row[:2]: row.weight for row in rental_models.rental_linear_weights(spark, small).collect()}
+    expected = defaultdict(list)
+    for record in accepted:
+        prediction = None
+        if None not in record["codes"] + record["measures"]:
+            prediction = sum(weights.get(position, 0) for position in zip(TREE_FIELDS, record["codes"]))
+            prediction += sum(weights[name, None] * value for name, value in zip(TREE_FIELDS[8:], record["measures"]))
+        expected[record["record_id"]].append(pytest.approx(prediction))
+    assert all(row.linear_prediction in expected[row.record_id] for row in rows)
+    assert all((row.linear_prediction is None) == (row.tree_prediction is None) for row in rows)
+    actual, predicted = np.array([(row.cnt, row.tree_prediction) for row in rows if None not in row]).T
+    assert np.mean((actual - predicted) ** 2) < actual.var()
+
+
 def test_ensembles_beat_guessing_on_the_holdout(spark, small):
     labels = np.array(sql(small, feeds_sql.LOAD_SPARSE_EXAMPLES)["label"])
     rows = {row.model: row for row in ensembles.tree_ensemble_comparison(spark, small).collect()}
@@ -126,19 +167,27 @@ def test_ensembles_beat_guessing_on_the_holdout(spark, small):
     assert forest.count() == rows["forest"].n_wrong
 
 
-def test_the_described_boosted_trees_give_the_predicted_scores(spark, small):
-    described = ensembles.ensemble_descriptions(spark, small).collect()
-    nodes = {(row.tree, row.node_id): row for row in described if row.model == "boosted"}
-    predictions = {row.example_id: row for row in ensembles.boosted_predictions(spark, small).collect()}
-    for example in sql(small, feeds_sql.LOAD_SPARSE_EXAMPLES).to_pylist():
-        vector, score = dict(zip(example["indices"], example["entries"])), 0.0
+def test_the_described_trees_give_the_predictions(spark, small):
+    nodes = {(row.model, row.tree, row.node_id): row for row in ensembles.ensemble_descriptions(spark, small).collect()}
+
+    def leaves(model, vector):
         for tree in range(3):
-            node = nodes[tree, 1]
+            node = nodes[model, tree, 1]
             while node.leaf_value is None:
-                node = nodes[tree, 2 * node.node_id + (vector.get(node.feature_idx, 0) > node.threshold)]
-            score += node.tree_weight * node.leaf_value
-        predicted = predictions[example["example_id"]]
+                node = nodes[model, tree, 2 * node.node_id + (vector.get(node.feature_idx, 0) > node.threshold)]
+            yield node
+
+    boosted = {row.example_id: row for row in ensembles.boosted_predictions(spark, small).collect()}
+    forest = {row.example_id: row.prediction for row in ensembles.forest_predictions(spark, small).collect()}
+    n_unanimous = 0
+    for example in sql(small, feeds_sql.LOAD_SPARSE_EXAMPLES).to_pylist():
+        vector, predicted = dict(zip(example["indices"], example["entries"])), boosted[example["example_id"]]
+        score = sum(leaf.tree_weight * leaf.leaf_value for leaf in leaves("boosted", vector))
         assert (predicted.score, predicted.prediction) == (pytest.approx(score), score > 0)
+        votes = {leaf.leaf_value for leaf in leaves("forest", vector)}
+        assert forest[example["example_id"]] in votes
+        n_unanimous += len(votes) == 1
+    assert n_unanimous > len(forest) / 2
 
 
 def test_a_huge_feature_index_costs_nothing(spark, tables):

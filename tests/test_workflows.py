@@ -18,8 +18,10 @@ from modelyard.jobs import (
     page_models_sql,
     pages,
     pages_sql,
+    post_models,
     posts_sql,
     ratings_sql,
+    recommend,
     rentals,
     rentals_sql,
     viewers_sql,
@@ -136,6 +138,9 @@ def test_recommend(spark, run, tiny):
     stored = {name: str(output.folder / name) for name in ("viewer_factors", "movie_factors")}
     rescored = embeddings.factor_top_items(spark, stored).withColumnRenamed("item_id", "movie_id")
     assert_same_table(rescored.toArrow(), output["recommendations"].drop_columns("title"))
+    without_ratings = stored | {"movies": f"{tiny}/movies.parquet"}
+    served = recommend.movie_recommender(spark, without_ratings).drop("title")
+    assert_same_table(served.toArrow(), output["recommendations"].drop_columns("title"))
 
 
 def test_clusters(run):
@@ -226,13 +231,15 @@ def test_posts(run, tiny):
     output = run("posts", "posts")
     assert_same_table(output["topic_sizes"], sql(tiny, posts_sql.LOAD_POST_FOLDERS))
     assert_same_table(output["hashing/rare_terms"], sql(tiny, posts_sql.RARE_WORDS))
-    assert output["vectors"].num_rows == output["corpus"].num_rows
+    assert output["vectors"].num_rows == len(read_rows(tiny, "posts")) >= output["corpus"].num_rows
 
 
-def test_post_models_from_two_folder_trees(run, raw):
+def test_post_models_from_two_folder_trees(spark, run, raw):
     output = run("post_models", train_posts=raw / "posts" / "train", test_posts=raw / "posts" / "test")
     assert np.sum(output["test_report"]["n_true"]) == output["test_labels"].num_rows > 40
     assert output["word_vectors"].num_rows > 50
+    served = post_models.word_synonyms(spark, {"word_vectors": str(output.folder / "word_vectors")})
+    assert_same_table(served.toArrow(), output["synonyms"])
 
 
 def test_an_existing_output_is_never_replaced(spark, tiny, tmp_path):
