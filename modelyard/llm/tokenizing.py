@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from modelyard.llm.batches import slices_of_bytes
+from modelyard.llm.batches import flat_bytes, slices_of_bytes
 from modelyard.llm.rows import whole_text
 from modelyard.plans.arrays import counting_up
 
@@ -71,6 +71,15 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: i
     )
 
 
+def _with_punctuation_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a-z and a following full stop or comma, so that a word is not encoded again with each."""
+    data, offsets = flat_bytes(texts)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cuts = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    buffers = [None, pa.py_buffer(offsets + cuts.searchsorted(offsets)), pa.py_buffer(np.insert(data, cuts, ord(" ")))]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
+
+
 class _TextEncoder:
     """Encodes whole texts."""
 
@@ -96,11 +105,15 @@ class _WordEncoder(_TextEncoder):
         if len(self.ids_of(" \t\n")):
             raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
         self.divider = self.ids_of(DIVIDER)
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str("a.b,c") if tokenizer.pre_tokenizer else []
+        self.cuts_at_punctuation = [part for part, _ in parts] == list("a.b,c")
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.words) > MAX_KNOWN_WORDS:
             self._forget()
+        if self.cuts_at_punctuation:
+            texts = _with_punctuation_apart(texts)
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
         found = pc.index_in(self.words, value_set=words.dictionary).fill_null(-1).to_numpy()

@@ -85,7 +85,7 @@ def test_the_query_packs_all_tokens_nearly_without_waste(spark, small):
 @pytest.mark.parametrize("name, by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_sequences_of_odd_rows_give_back_every_piece(spark, name, by_word):
     rows = [*ODD_ROWS, (1, "It's é ́ ΟΔΟΣ a<|endoftext|>b 12\x1c3 x\x85y"), (2, "a " * 63), (3, "a " * 64)]
-    rows.append((4, "a word that is the divider: \x01 ."))
+    rows.append((4, "a word that is the divider: \x01 . Marks: a.b,c e.g., so...'s end.<|endoftext|>, z"))
     docs = samples.with_clashing_columns(documents(spark, rows))
     packed = pack_pieces(tokenize_pieces(docs, tokenizer_file(name), 64, by_word=by_word), 64)
     sequences = {row.sequence_id: bytes(row.ids) for row in assemble_sequences(packed).collect()}
