@@ -94,7 +94,8 @@ def salted_join(
         marked = frame.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.drop("_hot_key").fillna({"_salts": 1})
 
-    salt = F.when(F.col("_salts") > 1, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), "_salts")).otherwise(0)
+    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
+    salt = F.when(F.col("_salts") > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), "_salts")).otherwise(0)
     dealt = with_salt_count(facts).withColumn("_salt", salt)
     repeated = with_salt_count(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")

@@ -150,7 +150,7 @@ def test_delivered_rentals_are_predicted_by_the_stored_models(spark, small, tmp_
         expected[record["record_id"]].append(pytest.approx(prediction))
     assert all(row.linear_prediction in expected[row.record_id] for row in rows)
     assert all((row.linear_prediction is None) == (row.tree_prediction is None) for row in rows)
-    actual, predicted = np.array([(row.cnt, row.tree_prediction) for row in rows if None not in row]).T
+    actual, predicted = np.array([(row.cnt, row.tree_prediction) for row in rows if None not in tuple(row)]).T
     assert np.mean((actual - predicted) ** 2) < actual.var()
 
 
