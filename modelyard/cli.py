@@ -97,7 +97,8 @@ def _query(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     job, table = STREAMS[options.job]
     model = [options.model] if "model" in options else []
-    job(read_inbox(build_session(), table, options.inbox, options.files_per_batch), *model, options.output)
+    upkeep = {"compact": options.compact} if "compact" in options else {}
+    job(read_inbox(build_session(), table, options.inbox, options.files_per_batch), *model, options.output, **upkeep)
 
 
 def _is_query(function: Callable) -> bool:
@@ -156,4 +157,6 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--files-per-batch", metavar="N", type=int)
         if "model_folder" in inspect.signature(function).parameters:
             job.add_argument("--model", metavar="FOLDER", required=True, help="a model that a workflow stored")
+        if "compact" in inspect.signature(function).parameters:
+            job.add_argument("--compact", action="store_true", help="end with a snapshot that makes reading cheaper")
     return parser

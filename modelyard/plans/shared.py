@@ -45,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly within a folder; none if it does not exist."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(location)] if files.exists(location) else []
+
+
 def file_system(path: str) -> tuple[FileSystem, str]:
     """The PyArrow file system and the path within it for a path as Spark spells it, so that a task can open it."""
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))

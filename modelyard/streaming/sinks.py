@@ -1,6 +1,6 @@
 """Streaming sinks that neither lose nor double a row when a job stops at any point and is started again."""
 
-import re
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from modelyard.plans.frames import small_table
 from modelyard.plans.ordering import top_per_group
-from modelyard.plans.shared import path_exists, rename_path
+from modelyard.plans.shared import names_in, path_exists, rename_path
 from modelyard.session import overridden
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -51,21 +52,21 @@ class BatchLog:
 class KeyedTable:
     """A Parquet table that is upserted by key, with one partition per batch; a key's latest row counts.
 
-    Nothing is rewritten or removed. When a batch is repeated after a failure, only the keys that its earlier
-    attempt did not store are added. Every ``full_every``-th batch also carries over the unchanged keys, so a
-    reader never needs the partitions before it and they can be archived.
+    Every batch stores just its changed rows, and nothing is rewritten or removed. When a batch is repeated after a
+    failure, only the keys that its earlier attempt did not store are added. :meth:`compact` keeps reading cheap.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
-    full_every: int = 100
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store one batch of rows, at most one per key."""
-        self._add_missing(changed, batch_id)
-        if batch_id and batch_id % self.full_every == 0:
-            self._add_missing(self.read(changed.sparkSession), batch_id)
+        spark, partition = changed.sparkSession, f"{self.path}/batch={batch_id}"
+        if path_exists(spark, partition):
+            stored = spark.read.schema(self.schema).parquet(partition)
+            changed = changed.join(stored, [changed[key].eqNullSafe(stored[key]) for key in self.keys], "left_anti")
+        changed.write.parquet(partition, mode="append")
 
     def writer(self, stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
         """A writer that upserts the stream's changed rows, after passing each batch through ``per_batch``."""
@@ -76,20 +77,33 @@ class KeyedTable:
         return stream.writeStream.outputMode("update").foreachBatch(store)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current row of every key."""
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        versions = spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
-        newest = max((int(re.findall(r"/batch=(\d+)/", file)[-1]) for file in versions.inputFiles()), default=0)
-        # The newest batch may still be incomplete, so reading starts at the last full one before it.
-        needed = versions.where(F.col("batch") >= (newest - 1) // self.full_every * self.full_every)
-        return top_per_group(needed, self.keys, [F.desc("batch")], 1, "_age").drop("batch", "_age")
-
-    def _add_missing(self, rows: DataFrame, batch_id: int) -> None:
-        spark, partition = rows.sparkSession, f"{self.path}/batch={batch_id}"
-        if path_exists(spark, partition):
-            rows = rows.join(spark.read.schema(self.schema).parquet(partition), list(self.keys), "left_anti")
-        rows.write.parquet(partition, mode="append")
+        """The current row of every key, from the latest snapshot and the batches after it."""
+        return self._as_of(spark, math.inf)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Take a snapshot of all batches but the newest, which may be incomplete. It can run beside the stream.
+
+        Readers then no longer open the partitions of those batches, so these can be archived.
+        """
+        complete = _batch_ids(spark, self.path)[:-1]
+        if complete:
+            BatchLog(self._snapshots, self.schema).append(self._as_of(spark, complete[-1]), complete[-1])
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}/_snapshots"
+
+    def _as_of(self, spark: SparkSession, last_id: float) -> DataFrame:
+        snapshot = [batch_id for batch_id in _batch_ids(spark, self._snapshots) if batch_id <= last_id][-1:]
+        covered = max(snapshot, default=-1)
+        later = [batch_id for batch_id in _batch_ids(spark, self.path) if covered < batch_id <= last_id]
+        schema = f"{self.schema}, batch bigint"
+        versions = small_table(spark, [], schema)
+        for folder, batch_ids in ((self._snapshots, snapshot), (self.path, later)):
+            if batch_ids:
+                partitions = [f"{folder}/batch={batch_id}" for batch_id in batch_ids]
+                versions = versions.union(spark.read.schema(schema).option("basePath", folder).parquet(*partitions))
+        return top_per_group(versions, self.keys, [F.desc("batch")], 1, "_age").drop("batch", "_age")
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
@@ -102,3 +116,7 @@ def drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     with overridden(spark, {PARTITIONS_SETTING: n_partitions}):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name.removeprefix("batch=")) for name in names_in(spark, folder) if name.startswith("batch="))

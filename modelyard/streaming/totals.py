@@ -3,6 +3,7 @@
 Each job upserts into ``<output>/table`` and records its progress in ``<output>/progress``; started again with the
 same ``output``, it continues with the files it has not seen. There is no watermark, because a late rating must
 count however late it is. The state holds one small row per key and is pre-aggregated before the shuffle.
+With ``compact``, a run ends by taking a snapshot of the table, which spares later readers its history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from modelyard.streaming.inbox import replay
 from modelyard.streaming.sinks import KeyedTable, drain
 
 
-def update_viewer_totals(ratings: DataFrame, output: str) -> DataFrame:
+def update_viewer_totals(ratings: DataFrame, output: str, compact: bool = False) -> DataFrame:
     """Bring each viewer's rating count, range and mean up to date with a stream, and return the table."""
     totals = (
         ratings.where(F.col("rating").isNotNull())
@@ -27,10 +28,10 @@ def update_viewer_totals(ratings: DataFrame, output: str) -> DataFrame:
             F.avg("rating").alias("mean_rating"),
         )
     )
-    return _upsert(totals, ["user_id"], output)
+    return _upsert(totals, ["user_id"], output, compact)
 
 
-def update_period_counts(ratings: DataFrame, output: str) -> DataFrame:
+def update_period_counts(ratings: DataFrame, output: str, compact: bool = False) -> DataFrame:
     """Bring the ratings per UTC day and part of the day up to date with a stream, and return the table."""
     rated_at = F.col("rated_at")
     counts = (
@@ -38,7 +39,7 @@ def update_period_counts(ratings: DataFrame, output: str) -> DataFrame:
         .groupBy(day_start(rated_at).alias("day_start"), time_of_day(hour_of_day(rated_at)).alias("time_of_day"))
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
     )
-    return _upsert(counts, ["day_start", "time_of_day"], output)
+    return _upsert(counts, ["day_start", "time_of_day"], output, compact)
 
 
 def stream_viewer_rating_totals(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -51,8 +52,10 @@ def stream_time_of_day_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     return update_period_counts(replay(spark, tables, "ratings"), scratch_path(spark, "period_counts"))
 
 
-def _upsert(aggregate: DataFrame, keys: list[str], output: str) -> DataFrame:
+def _upsert(aggregate: DataFrame, keys: list[str], output: str, compact: bool) -> DataFrame:
     columns = ", ".join(f"{name} {data_type}" for name, data_type in aggregate.dtypes)
     table = KeyedTable(f"{output}/table", columns, keys)
     drain(aggregate.sparkSession, table.writer(aggregate), f"{output}/progress")
+    if compact:
+        table.compact(aggregate.sparkSession)
     return table.read(aggregate.sparkSession)

@@ -34,6 +34,12 @@ def test_viewer_totals_resume(awkward, interrupted):
     assert_same_table(result, sql(awkward, totals_sql.STREAM_VIEWER_RATING_TOTALS))
 
 
+def test_viewer_totals_are_unchanged_by_compaction(awkward, interrupted, tmp_path):
+    result = interrupted("ratings", lambda stream, output: totals.update_viewer_totals(stream, output, compact=True))
+    assert (tmp_path / "output" / "table" / "_snapshots" / "batch=0").exists()
+    assert_same_table(result, sql(awkward, totals_sql.STREAM_VIEWER_RATING_TOTALS))
+
+
 def test_period_counts_resume_and_take_in_late_rows(awkward, interrupted):
     result = interrupted("ratings", totals.update_period_counts)
     assert_same_table(result, sql(awkward, totals_sql.STREAM_TIME_OF_DAY_COUNTS))
@@ -64,12 +70,32 @@ def test_a_half_stored_batch_is_completed_without_doubles(spark, tmp_path):
     assert spark.read.parquet(table.path).count() == 4
 
 
-def test_partitions_before_a_full_batch_are_no_longer_needed(spark, tmp_path):
-    table = KeyedTable(str(tmp_path / "table"), "key int, value int", ["key"], full_every=3)
+def test_a_repeated_batch_does_not_double_a_null_key(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), "key int, value int", ["key"])
+    for _ in range(2):
+        table.upsert(small_table(spark, [(None, 1)], table.schema), 0)
+    assert spark.read.parquet(table.path).collect() == [(None, 1, 0)]
+
+
+def test_every_batch_stores_only_its_own_rows(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), "key int, value int", ["key"])
+    for batch_id in (99, 100, 101):
+        table.upsert(small_table(spark, [(batch_id, 0)], table.schema), batch_id)
+    assert sorted(spark.read.parquet(table.path).collect()) == [(99, 0, 99), (100, 0, 100), (101, 0, 101)]
+
+
+def test_partitions_within_a_snapshot_are_no_longer_needed(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), "key int, value int", ["key"])
+    table.compact(spark)
+    assert table.read(spark).collect() == []
     for batch_id in range(5):
         table.upsert(small_table(spark, [(batch_id, batch_id), (9, batch_id)], table.schema), batch_id)
-    assert sorted(table.read(spark).collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (9, 4)]
-    assert sorted(spark.read.parquet(f"{table.path}/batch=3").collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, 3)]
+        if batch_id % 2 == 0:
+            table.compact(spark)
+    for batch_id in range(4):
+        (tmp_path / "table" / f"batch={batch_id}").rename(tmp_path / f"archived-{batch_id}")
+    table.upsert(small_table(spark, [(4, 4), (8, 4), (9, 4)], table.schema), 4)
+    assert sorted(table.read(spark).collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (8, 4), (9, 4)]
 
 
 @pytest.mark.parametrize("n_files", [1, 6])
