@@ -7,7 +7,6 @@ only the deepest fit.
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -71,10 +70,10 @@ def node_table(spark: SparkSession, model: Model) -> DataFrame:
         weights = [1.0]
         saved = spark.read.schema(SAVED_NODE).parquet(f"{path}/data").withColumn("tree", F.lit(0))
 
-    links = saved.select("tree", "id", "leftChild", "rightChild").toArrow().to_pandas()
-    places = pd.concat([_place_nodes(tree.sort_values("id")) for _, tree in links.groupby("tree")])
+    placed_schema = f"{saved.schema.toDDL()}, node_id int, leaves_before int"
+    placed = saved.groupBy("tree").applyInArrow(_place_nodes, placed_schema)
     inner = F.col("leftChild") >= 0
-    return saved.join(spark.createDataFrame(pa.Table.from_pandas(places, preserve_index=False)), ["tree", "id"]).select(
+    return placed.select(
         "tree",
         constant_array(weights)[F.col("tree")].alias("tree_weight"),
         "node_id",
@@ -126,10 +125,13 @@ def _growth(examples: DataFrame, max_depth: int, max_bins: int) -> dict:
     return {"maxDepth": max_depth, "maxBins": max_bins, "cacheNodeIds": max_depth > 2 * DEFAULT_DEPTH, "seed": SEED}
 
 
-def _place_nodes(tree: pd.DataFrame) -> pd.DataFrame:
-    """Number the nodes of one tree, which Spark saves parents first."""
-    node_ids = np.ones(len(tree), dtype=np.int32)
-    for parent, left, right in tree.loc[tree.leftChild >= 0, ["id", "leftChild", "rightChild"]].to_numpy().tolist():
-        node_ids[left], node_ids[right] = 2 * node_ids[parent], 2 * node_ids[parent] + 1
-    is_leaf = (tree.leftChild < 0).to_numpy()
-    return tree[["tree", "id"]].assign(node_id=node_ids, leaves_before=(is_leaf.cumsum() - is_leaf).astype(np.int32))
+def _place_nodes(tree: pa.Table) -> pa.Table:
+    """Number the nodes of one tree, a level at a time. Spark's own ids count them from 0, left subtrees first."""
+    tree = tree.sort_by("id")
+    left, right = tree["leftChild"].to_numpy(), tree["rightChild"].to_numpy()
+    is_leaf, node_ids, level = left < 0, np.ones(len(tree), np.int32), np.array([0])
+    while len(parents := level[~is_leaf[level]]):
+        level = np.concatenate([left[parents], right[parents]])
+        node_ids[level] = np.concatenate([2 * node_ids[parents], 2 * node_ids[parents] + 1])
+    leaves_before = (is_leaf.cumsum() - is_leaf).astype(np.int32)
+    return tree.append_column("node_id", pa.array(node_ids)).append_column("leaves_before", pa.array(leaves_before))
