@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.llm.batches import slices_of_bytes
 from modelyard.llm.components import connected_components
 from modelyard.llm.pigeonhole import BUCKET_ROWS, close_circles
-from modelyard.llm.rows import KEY, KEY_SCHEMA, attach, key_columns, whole_text, without_repeats
+from modelyard.llm.rows import KEY, KEY_SCHEMA, key_columns, one_row_for_each, whole_text
 from modelyard.llm.simhash import shingle_fingerprints
 from modelyard.plans.joins import salted_join
 from modelyard.plans.shared import store
@@ -59,10 +59,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns, even if it is repeated."""
-    keepers = near_duplicate_groups(docs, shingle_words, max_bits).where("kept").select(*KEY).distinct()
-    kept, _ = attach(without_repeats(docs), keepers, "left_semi")
-    return kept
+    """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns, even if it is repeated.
+
+    Of rows that differ only outside id and text, the same one stays on every run.
+    """
+    return one_row_for_each(docs, near_duplicate_groups(docs, shingle_words, max_bits).where("kept"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:

@@ -1,5 +1,6 @@
 """Identifying documents, so that narrow results can be computed apart from the texts and joined back to them."""
 
+import re
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def whole_text() -> Column:
@@ -54,9 +56,24 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 
 def without_repeats(docs: DataFrame, *more_keys: str) -> DataFrame:
     """One row of those that are equal in id, text and ``more_keys``. Each task drops its own repeats first."""
+    return _first_of_each(docs, *_key_values(), *more_keys)
+
+
+def one_row_for_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each :data:`KEY` in ``wanted``. Dropping repeats and joining share one shuffle."""
+    # Keys that differed even in nullability would be cast for the join, and the texts shuffled again.
+    own, asked = (F.struct(*key).cast(f"struct<{KEY_SCHEMA}>") for key in (key_columns(), KEY))
     name = unused_name(docs)
-    copies = Window.partitionBy(*_key_values(), *more_keys).orderBy(F.octet_length(whole_text()))
-    return docs.withColumn(name, F.row_number().over(copies)).where(F.col(name) == 1).drop(name)
+    single = _first_of_each(docs.withColumn(name, own), name)
+    return single.join(wanted.select(asked.alias(name)).distinct(), name).drop(name)
+
+
+def _first_of_each(docs: DataFrame, *keys: Column | str) -> DataFrame:
+    """A hash of the other columns decides among rows with equal keys, so a retried task chooses the same one."""
+    others = [name for name, data_type in docs.dtypes if name != "text" and not UNHASHABLE_TYPE.search(data_type)]
+    copies = Window.partitionBy(*keys).orderBy(F.xxhash64(*[f"`{name.replace('`', '``')}`" for name in others]))
+    number = unused_name(docs)
+    return docs.withColumn(number, F.row_number().over(copies)).where(F.col(number) == 1).drop(number)
 
 
 def _key_values() -> tuple[Column, Column]:
