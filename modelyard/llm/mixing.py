@@ -54,7 +54,9 @@ class Mix:
         passes = self.taken().where(taken > 0).withColumn("before", F.explode(F.sequence(F.lit(0), taken - 1, size)))
         rest = taken - F.col("before")
         copies = passes.select(*KEY, "source", F.when(rest < size, rest.cast("int")).alias("n_words"))
-        joined, name = attach(without_repeats(docs, "source"), copies, "inner")
+        # The narrow table shows whether the texts need the extra shuffle that merges repeated rows.
+        repeats = self.documents.where(size > 0).groupBy(*KEY, "source").count().where(F.col("count") > 1)
+        joined, name = attach(docs if repeats.isEmpty() else without_repeats(docs, "source"), copies, "inner")
         copy = F.col(name)
         words = F.split("text", rf"(?<!{SPACE}|^)(?={SPACE})")
         cut = F.array_join(F.slice(words, 1, copy["n_words"]), "")

@@ -1,8 +1,10 @@
 """Rows for the tests of the corpus operators. All texts are made up."""
 
+import io
 import random
 import re
 from collections import Counter
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -89,3 +91,9 @@ def components(nodes, links) -> dict:
 
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def n_text_shuffles(frame) -> int:
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput.*\btext#", plan.getvalue()))
