@@ -66,3 +66,20 @@ def test_approximate_neighbours_when_a_third_are_copies(spark, n_vectors):
     vectors = np.random.default_rng(2).normal(size=(n_vectors, 16))
     vectors[::3] = vectors[0]
     assert recall_of(neighbours.approximate_cosine_neighbours(keyed(spark, vectors), 10), vectors) >= 0.85
+
+
+def test_approximate_neighbours_are_the_same_from_a_broadcast_and_from_regions(spark, without_broadcasts):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(12, 8))[rng.integers(12, size=1500)] + 0.5 * rng.normal(size=(1500, 8))
+    in_place = neighbours.approximate_cosine_neighbours(keyed(spark, vectors), 10)
+    assert recall_of(in_place, vectors) >= 0.9 and "Exchange" not in executed_plan(in_place)
+    with without_broadcasts():
+        tiled = neighbours.approximate_cosine_neighbours(keyed(spark, vectors), 10, block_rows=400)
+        np.testing.assert_allclose(sorted(tiled.collect()), sorted(in_place.collect()))
+
+
+@pytest.mark.parametrize("n_vectors", [0, 1, 4])
+def test_approximate_neighbours_of_fewer_vectors_than_places(spark, n_vectors):
+    found = neighbours.approximate_cosine_neighbours(keyed(spark, np.eye(n_vectors)), 10)
+    others = [(own, other) for own in range(n_vectors) for other in range(n_vectors) if own != other]
+    assert [(row.id, row.match_id) for row in sorted(found.collect())] == others
