@@ -3,8 +3,12 @@
 import math
 from os.path import commonprefix
 
+import numpy as np
+
 PROBE_CHARS = 12
 PROBE_DRIFT = 128
+COLUMNS_PER_LOOK = 32
+LETTER_CLASSES = 64
 
 
 def is_similar(left: str, right: str, min_similarity: float) -> bool:
@@ -13,17 +17,24 @@ def is_similar(left: str, right: str, min_similarity: float) -> bool:
     if abs(len(left) - len(right)) > allowed:
         return False
     left, right = _differing_parts(left, right)
-    return _quick_alignment(left, right, allowed) <= allowed or edit_distance(left, right) <= allowed
+    return _quick_alignment(left, right, allowed) <= allowed or edit_distance(left, right, allowed) <= allowed
+
 
+def edit_distance(left: str, right: str, limit: float = math.inf) -> int:
+    """The Levenshtein distance, by Myers' method of keeping a column of the table in the bits of two numbers.
 
-def edit_distance(left: str, right: str) -> int:
-    """The Levenshtein distance, by Myers' method of keeping a column of the table in the bits of two numbers."""
+    Values never fall along the diagonal that ends in the result, so the first seen there above ``limit`` is returned.
+    """
     places: dict[str, int] = {}
     for position, char in enumerate(left):
         places[char] = places.get(char, 0) | 1 << position
     column = (1 << len(left)) - 1
     rises, falls = column, 0
-    for char in right:
+    for done, char in enumerate(right):
+        if done % COLUMNS_PER_LOOK == 0 and (row := done + len(left) - len(right)) > 0:
+            above = (1 << row) - 1
+            if (so_far := done + (rises & above).bit_count() - (falls & above).bit_count()) > limit:
+                return so_far
         matches = places.get(char, 0) | falls
         level = (((matches & rises) + rises) ^ rises) | matches
         grows = (falls | (column ^ (level | rises))) << 1 | 1
@@ -32,6 +43,41 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def letter_classes(text: str) -> np.ndarray:
+    """A small number for each character. Characters that share one can only make strings seem closer."""
+    return (np.frombuffer(text.encode("utf-32-le"), "<u4") % LETTER_CLASSES).astype(np.uint8)
+
+
+def distance_floors(heads: np.ndarray, lengths: np.ndarray, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Lower bounds on the distances of many pairs, from the corner of each table that the strings' beginnings span.
+
+    ``heads`` has a row with the first :func:`letter_classes` of each string, padded to a multiple of 64. The corner is
+    filled as in :func:`edit_distance`, in strips of 64 rows, and read on the diagonal that ends in the result.
+    """
+    rows = np.minimum(lengths[longer], heads.shape[1])
+    columns = np.maximum(rows - (lengths[longer] - lengths[shorter]), 0)
+    wanted = np.ascontiguousarray(heads[shorter, : columns.max()].T)
+    ending = [np.flatnonzero(columns == done + 1) for done in range(len(wanted))]
+    grown, shrunk = np.ones_like(wanted), np.zeros_like(wanted)
+    floors, firsts = np.where(columns > 0, columns, rows), longer * LETTER_CLASSES
+    for top in range(0, rows.max(), 64):
+        places = np.zeros((len(heads), LETTER_CLASSES), np.uint64)
+        for bit in range(64):
+            places[np.arange(len(heads)), heads[:, top + bit]] |= np.uint64(1 << bit)
+        rises, falls = np.full(len(rows), 2**64 - 1, np.uint64), np.zeros(len(rows), np.uint64)
+        above, last = rises >> np.clip(top + 64 - rows, 0, 64).astype(np.uint64), np.zeros((2, len(rows)), np.uint64)
+        for done, ends in enumerate(ending):
+            matches = places.take(firsts + wanted[done]) | shrunk[done]
+            level = (((matches & rises) + rises) ^ rises) | matches | falls
+            up, down = falls | ~(level | rises), rises & level
+            grows, shrinks = up << 1 | grown[done], down << 1 | shrunk[done]
+            grown[done], shrunk[done] = up >> 63, down >> 63
+            rises, falls = shrinks | ~(level | grows), grows & level
+            last[0, ends], last[1, ends] = rises[ends], falls[ends]
+        floors = floors + np.bitwise_count(last[0] & above) - np.bitwise_count(last[1] & above)
+    return floors
+
+
 def _quick_alignment(left: str, right: str, enough: int) -> int:
     """The cost of one way to align the strings, found by cutting both at shared passages until it is low enough."""
     cost, unaligned = max(len(left), len(right)), [(left, right)]

@@ -5,45 +5,46 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import let
 from modelyard.llm.batches import slices_of_bytes
 from modelyard.llm.line_links import TILE_BYTES, similar_line_groups
-from modelyard.llm.pigeonhole import close_circles
+from modelyard.llm.line_seeds import SHARD_SEEDS, candidate_circles
 from modelyard.llm.rows import KEY, KEY_SCHEMA, attach, key_columns, whole_text, with_fields
-from modelyard.llm.simhash import gram_fingerprints
-from modelyard.plans.arrays import counting_up, spans_of_size
+from modelyard.plans.arrays import counting_up
 from modelyard.plans.frames import stacked
-from modelyard.plans.joins import salted_join
+from modelyard.plans.joins import lookup
 from modelyard.plans.shared import store
 
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Any character that normalising keeps: neither ASCII punctuation nor ASCII white space.
 SUBSTANCE = r"[^\p{Punct}\s]"
 BYTES_AT_ONCE = 2**22
-BYTES_PER_VOTE = 2**16
 
 
 def dedup_lines(
-    docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8, tile_bytes: int = TILE_BYTES
+    docs: DataFrame, min_similarity: float = 0.8, tile_bytes: int = TILE_BYTES, shard_seeds: int = SHARD_SEEDS
 ) -> DataFrame:
     """Every row of ``docs`` with repeated lines cut from its ``text``, and with ``n_lines`` and ``n_removed_lines``.
 
     Lines end at ``\\n`` and are compared in the form that :func:`normalise` gives them. Two are linked if their
-    fingerprints differ in at most ``max_bits`` bits and their edit similarity is at least ``min_similarity``. Of each
-    connected group, only the occurrence that comes first by id and line number stays, in its original spelling.
+    edit similarity is at least ``min_similarity``; :mod:`modelyard.llm.line_seeds` finds such pairs and says which it
+    can miss. Of each connected group, only the occurrence that comes first by id and line number stays, in its
+    original spelling.
 
     Lines of only white space and punctuation always stay. Null and empty texts stay as they are and have no lines;
     long texts and lines are compared whole. A null id counts as larger than all others, and different texts under
     one id are ordered by their hash. Repeated rows count as one document and get equal results. No documents give
     no rows, and other columns are passed on.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     lines = store(_distinct_lines(docs), "distinct_lines")
-    members = store(_with_spelling(docs, _candidates(lines, max_bits)), "candidate_lines")
-    groups = similar_line_groups(members.drop("first"), max_bits, min_similarity, tile_bytes)
+    circles = store(candidate_circles(lines, min_similarity, shard_seeds), "line_circles")
+    members = store(lookup(lines, circles, "node", "inner"), "candidate_lines")
+    groups = similar_line_groups(members.drop("first"), min_similarity, tile_bytes)
 
     rivals = members.select("node", "first").join(groups, "node", "left")
     winners = rivals.groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
@@ -61,12 +62,12 @@ def normalise(text: str) -> list[bytes]:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """A ``node`` number, the fingerprint and the ``first`` place of each normal form, known by a 128-bit digest."""
+    """A ``node`` number, the ``first`` place and the spelling of each normal form."""
     texts = docs.select(*key_columns(), F.make_valid_utf8(whole_text()).alias("text"))
-    occurrences = texts.mapInArrow(_occurrences, f"{KEY_SCHEMA}, line_no int, fingerprint bigint, digest binary")
+    occurrences = texts.mapInArrow(_occurrences, f"{KEY_SCHEMA}, line_no int, line string")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY, "line_no")
-    distinct = occurrences.groupBy("fingerprint", "digest").agg(F.min(place).alias("first"))
-    return distinct.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
+    distinct = occurrences.groupBy("line").agg(F.min(place).alias("first"))
+    return distinct.select(F.monotonically_increasing_id().alias("node"), "first", "line")
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,46 +77,14 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.array([len(line) for own in per_text for line in own])
         lines, filled = [line for own in per_text for line in own if line], lengths > 0
         if lines:
-            spans = spans_of_size(lengths[filled], BYTES_PER_VOTE)
-            prints = np.concatenate([gram_fingerprints(lines[start:end]) for start, end in spans])
             yield (
                 rows.select(KEY)
                 .take(np.repeat(np.arange(len(counts)), counts)[filled])
                 .append_column("line_no", pa.array(counting_up(counts)[filled], pa.int32()))
-                .append_column("fingerprint", pa.array(prints))
-                .append_column("digest", pa.array(map(xxhash.xxh3_128_digest, lines), pa.binary()))
+                .append_column("line", pa.array(lines, pa.string()))
             )
 
 
-def _candidates(lines: DataFrame, max_bits: int) -> DataFrame:
-    """The lines whose fingerprint is shared or has a close partner, once for each circle that it lies in."""
-    prints = lines.groupBy("fingerprint").agg(F.min("node").alias("head"), F.count("*").alias("count"))
-    prints = store(prints, "line_fingerprints")
-    close = close_circles(prints, max_bits).select("fingerprint", F.xxhash64("table", "root").alias("circle"))
-    shared = prints.where(F.col("count") > 1).withColumn("circle", F.col("fingerprint"))
-    circles = store(close.join(prints, "fingerprint").unionByName(shared), "line_circles")
-    placed = salted_join(lines, circles.drop("count"), "fingerprint", "inner", counts=prints)
-    return placed.select("circle", "node", "fingerprint", (F.col("node") == F.col("head")).alias("is_head"), "first")
-
-
-def _with_spelling(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add each candidate's normal form as ``line``, fetched from the document in which it first occurs."""
-    owner = [F.col("first")[key].alias(key) for key in KEY]
-    wanted = candidates.groupBy(*owner).agg(F.collect_list(F.struct(*candidates.columns)).alias("wanted"))
-    joined, name = attach(docs.select("doc_id", "text"), wanted, "inner")
-
-    def picked(lines: Column) -> Column:
-        return F.transform(F.col(name)["wanted"], lambda row: row.withField("line", lines[row["first"]["line_no"]]))
-
-    def normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = [normalise(line)[0].decode() for line in batch["line"].to_pylist()]
-            yield batch.drop_columns("line").append_column("line", pa.array(lines, batch["line"].type))
-
-    raw = joined.select(F.inline(let(F.split(F.make_valid_utf8(whole_text()), "\n"), picked)))
-    return raw.mapInArrow(normalised, raw.schema)
-
-
 def _shortened(staying: Column) -> Column:
     """A struct of the text with only the numbered lines and those without substance, and its line counts."""
 

@@ -11,28 +11,31 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.batches import whole_groups
 from modelyard.llm.components import LINK_SCHEMA, connected_components
-from modelyard.llm.edit_distance import is_similar
+from modelyard.llm.edit_distance import LETTER_CLASSES, distance_floors, is_similar, letter_classes
+from modelyard.llm.line_seeds import allowed_edits, sketch_test
 from modelyard.plans.joins import lookup
 from modelyard.plans.shared import store
 
 TILE_BYTES = 2**22
 # Counted for each line on top of its length, which also bounds the number of lines in a tile.
 ROW_BYTES = 512
+DIRECT_MISSES = 2
+PAIRS_AT_ONCE = 2**13
+MIN_BULK_PAIRS = 256
+MAX_HEAD_CHARS = 2048
 
 
-def similar_line_groups(
-    members: DataFrame, max_bits: int, min_similarity: float, tile_bytes: int = TILE_BYTES
-) -> DataFrame:
-    """Connected groups ``(node, root)`` of lines that are close in both fingerprint and spelling.
+def similar_line_groups(members: DataFrame, min_similarity: float, tile_bytes: int = TILE_BYTES) -> DataFrame:
+    """Connected groups ``(node, root)`` of lines that are close in both sketch and spelling.
 
-    ``members`` is a stored table ``(circle, node, fingerprint, is_head, line)`` in which any two lines with close
-    fingerprints share a circle, and one line of each fingerprint is its head.
+    ``members`` is a stored table ``(circle, node, sketch, slack, is_head, line)`` in which any two candidates share a
+    circle, and at least one line of each circle is a head.
 
     A circle that fits a tile is settled there. A larger one is cut into chunks that each meet all of its heads,
     which connects a crowd of similar lines in linear time. The lines left outside the circle's largest group then
     meet every chunk, so no link is missed.
     """
-    verify = partial(_verified_links, max_bits=max_bits, min_similarity=min_similarity)
+    verify = partial(_verified_links, min_similarity=min_similarity)
     members = members.withColumn("root", F.col("node"))
     large = store(_chunk_counts(members, tile_bytes, "n_chunks").where(F.col("n_chunks") > 1), "large_circles")
     if large.isEmpty():
@@ -72,31 +75,69 @@ def _tiles(hosts: DataFrame, guests: DataFrame) -> DataFrame:
     return placed.unionByName(visiting).withColumn("tile", F.xxhash64("circle", "chunk", "guest_chunk"))
 
 
-def _verified_links(tiles: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
+def _verified_links(tiles: DataFrame, min_similarity: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, edges in whole_groups(batches, ["tile"]):
-            prints, lines = rows["fingerprint"].to_numpy().view(np.uint64), rows["line"].to_pylist()
+            slacks, lines = rows["slack"].to_numpy(), rows["line"].to_pylist()
             before = rows["root"].to_numpy()
             after = before.copy()
             for start, end in pairwise(edges.tolist()):
-                _merge_similar(after[start:end], prints[start:end], lines[start:end], max_bits, min_similarity)
+                tile = slice(start, end)
+                _merge_similar(after[tile], rows["sketch"][tile], slacks[tile], lines[tile], min_similarity)
             nodes, moved = np.unique(np.stack([before, after])[:, before != after], axis=1)
             yield pa.record_batch({"node": nodes, "root": moved})
 
-    rows = tiles.select("tile", "root", "fingerprint", "line").repartition("tile").sortWithinPartitions("tile")
-    return rows.mapInArrow(verify, LINK_SCHEMA)
+    rows = tiles.select("tile", "root", "sketch", "slack", "line").repartition("tile").distinct()
+    return rows.sortWithinPartitions("tile", F.length("line")).mapInArrow(verify, LINK_SCHEMA)
 
 
 def _merge_similar(
-    roots: np.ndarray, prints: np.ndarray, lines: list[str], max_bits: int, min_similarity: float
+    roots: np.ndarray, sketches: pa.Array, slacks: np.ndarray, lines: list[str], min_similarity: float
 ) -> None:
-    """Merge the ``roots`` of a tile's linked lines in place. Lines that are connected already are not compared."""
+    """Merge the ``roots`` of a tile's linked lines, which come shortest first, in place.
+
+    Lines that are connected already are not compared. Once a line has failed against a few rivals, its other pairs
+    wait to be sifted in bulk.
+    """
+    codes = [letter_classes(line) for line in lines]
+    letters = np.array([np.bincount(own, minlength=LETTER_CLASSES) for own in codes], np.int32)
+    lengths = letters.sum(axis=1)
+    allowed = allowed_edits(lengths, min_similarity)
+    shortest = np.searchsorted(lengths, lengths - allowed)
+    agree = sketch_test(sketches, slacks)
+
+    def link(line: int, rival: int) -> bool:
+        if roots[line] != roots[rival] and is_similar(lines[line], lines[rival], min_similarity):
+            low, high = sorted((roots[line], roots[rival]))
+            roots[roots == high] = low
+        return roots[line] == roots[rival]
+
+    waiting, n_waiting = [], 0
     for line in range(1, len(lines)):
-        close = np.bitwise_count(prints[:line] ^ prints[line]) <= max_bits
-        rivals = np.flatnonzero(close & (roots[:line] != roots[line]))
-        while len(rivals):
-            rival, rivals = rivals[0], rivals[1:]
-            if is_similar(lines[line], lines[rival], min_similarity):
-                low, high = sorted((roots[line], roots[rival]))
-                roots[roots == high] = low
-                rivals = rivals[roots[rivals] != low]
+        rivals = shortest[line] + np.flatnonzero(roots[shortest[line] : line] != roots[line])
+        rivals = rivals[agree(line, rivals)]
+        rivals = rivals[np.minimum(letters[rivals], letters[line]).sum(axis=1) >= lengths[line] - allowed[line]]
+        misses = 0
+        while len(rivals) and misses < DIRECT_MISSES:
+            misses += not link(line, rivals[0])
+            rivals = rivals[1:][roots[rivals[1:]] != roots[line]]
+        if len(rivals):
+            waiting.append(np.c_[np.full(len(rivals), line), rivals])
+            n_waiting += len(rivals)
+        if n_waiting >= PAIRS_AT_ONCE or (waiting and line == len(lines) - 1):
+            for pair in _sifted(np.concatenate(waiting), codes, lengths, allowed).tolist():
+                link(*pair)
+            waiting, n_waiting = [], 0
+
+
+def _sifted(pairs: np.ndarray, codes: list[np.ndarray], lengths: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """The pairs ``(longer, shorter)`` without those whose beginnings or endings alone take too many edits."""
+    for direction in (1, -1):
+        if len(pairs) >= MIN_BULK_PAIRS:
+            limits = allowed[pairs[:, 0]]
+            used, sides = np.unique(pairs, return_inverse=True)
+            heads = np.zeros((len(used), min((limits.max() * 3 // 2 // 64 + 1) * 64, MAX_HEAD_CHARS)), np.uint8)
+            for head, line in zip(heads, used):
+                head[: lengths[line]] = codes[line][::direction][: len(head)]
+            pairs = pairs[distance_floors(heads, lengths[used], *sides.reshape(-1, 2).T) <= limits]
+    return pairs

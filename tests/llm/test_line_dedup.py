@@ -1,13 +1,15 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm.edit_distance import edit_distance, is_similar
+from modelyard.llm.edit_distance import distance_floors, edit_distance, is_similar, letter_classes
 from modelyard.llm.line_dedup import dedup_lines, normalise
 from modelyard.llm.line_links import similar_line_groups
-from modelyard.llm.simhash import gram_fingerprints
+from modelyard.llm.line_seeds import SHARD_SEEDS, candidate_circles
 from modelyard.plans.frames import small_table
 from tests.helpers import assert_scalable_plan
 from tests.llm import samples
@@ -23,15 +25,14 @@ def plain_distance(left: str, right: str) -> int:
     return row[-1]
 
 
-def are_linked(left: tuple[int, str], right: tuple[int, str]) -> bool:
-    close = ((left[0] ^ right[0]) % 2**64).bit_count() <= 3
-    return close and 5 * edit_distance(left[1], right[1]) <= max(len(left[1]), len(right[1]))
+def are_linked(left: str, right: str) -> bool:
+    longest = max(len(left), len(right))
+    return 5 * abs(len(left) - len(right)) <= longest and 5 * edit_distance(left, right) <= longest
 
 
 def plain_dedup(rows):
     forms = {form for _, text in rows for form in normalise(text or "") if form}
-    lines = {form: (int(gram_fingerprints([form])[0]), form.decode()) for form in forms}
-    groups = components(forms, [pair for pair in combinations(forms, 2) if are_linked(*map(lines.get, pair))])
+    groups = components(forms, [pair for pair in combinations(forms, 2) if are_linked(*map(bytes.decode, pair))])
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: id_order(row[0])):
         kept, raw = [], (text or "").split("\n")
@@ -52,6 +53,21 @@ def test_edit_distance_and_similarity_equal_the_full_table(left, right, threshol
     assert is_similar(left, right, threshold) == (distance <= round((1 - threshold) * max(len(left), len(right)), 6))
 
 
+def test_distance_floors_are_never_too_high_and_exact_for_whole_strings():
+    texts = sorted((prose(number % 5, 60)[number : 7 * number] for number in range(1, 31)), key=len)
+    lengths, (shorter, longer) = np.array([len(text) for text in texts]), np.triu_indices(len(texts), 1)
+    heads = np.array([letter_classes(text.ljust(192)) for text in texts])
+    spelled = [letter_classes(text).tobytes().decode() for text in texts]
+    distances = [plain_distance(spelled[a], spelled[b]) for a, b in zip(longer, shorter)]
+    assert distance_floors(heads, lengths, longer, shorter).tolist() == distances
+    assert (distance_floors(heads[:, :64], lengths, longer, shorter) <= distances).all()
+
+
+def test_lines_that_only_share_a_passage_stay(spark):
+    rows = [(number, f"{prose(number, 4 + number % 20)} {prose(500, 25)}") for number in range(120)]
+    assert same_rows(dedup_lines(documents(spark, rows)).collect(), plain_dedup(rows))
+
+
 def test_the_result_equals_comparing_all_pairs_of_lines(spark):
     notice = prose(1, 120)
     rows = [
@@ -71,20 +87,41 @@ def test_the_result_equals_comparing_all_pairs_of_lines(spark):
     assert notice in texts[10] and sum(notice in texts[number] for number in range(10, 50)) < 4
 
 
+@pytest.mark.parametrize("bounds", [{}, {"shard_seeds": SHARD_SEEDS // 2**12}])
+def test_near_copies_of_every_length_go_as_by_edit_similarity_alone(spark, bounds):
+    # The lines and their corruptions are made up for the test.
+    rng, lines = random.Random(3), ["la " * 700, "la " * 300 + prose(7, 9) + " la" * 380]
+    for length in (5, 9, 16, 27, 31, 45, 63, 100, 127, 250, 500, 1100, 2500):
+        first, second, third, fourth = (prose(rng.random(), 600).replace(" ", "q")[:length] for _ in range(4))
+        typos = set(rng.sample(range(length), max(1, length // 10)))
+        lines += [first, "".join("7" if at in typos else char for at, char in enumerate(first))]
+        lines += [second, "8" * (length // 4) + second]
+        lines += [third, third[: length // 2] + third[length // 2 + length // 5 :]]
+        lines += [fourth, "9" * (length // 5 + 1) + fourth[length // 5 + 1 :]]
+    rows = list(enumerate(lines))
+    got = dedup_lines(documents(spark, rows), **bounds).collect()
+    assert same_rows(got, plain_dedup(rows))
+    assert sum(row.n_removed_lines for row in got) >= 40
+
+
 def test_circles_larger_than_a_tile_lose_no_link(spark):
     rng = random.Random(2)
     lines = [(rng.choice([0, 1, 7, 63, 511]), f"{prose(rng.randrange(4), 8)} {number}") for number in range(90)]
     lines += [(0, prose(number, 8)) for number in range(10, 20)]
     heads = {fingerprint: node for node, (fingerprint, _) in enumerate(lines)}
-    rows = [(0, node, fingerprint, heads[fingerprint] == node, line) for node, (fingerprint, line) in enumerate(lines)]
-    members = small_table(spark, rows, "circle bigint, node bigint, fingerprint bigint, is_head boolean, line string")
+    rows = [(0, node, bits.to_bytes(8), 3, heads[bits] == node, line) for node, (bits, line) in enumerate(lines)]
+    schema = "circle bigint, node bigint, sketch binary, slack int, is_head boolean, line string"
 
     nodes = range(len(lines))
-    groups = components(nodes, [(a, b) for a, b in combinations(nodes, 2) if are_linked(lines[a], lines[b])])
-    got = similar_line_groups(members, 3, 0.8, tile_bytes=6000).collect()
+    close = [(a, b) for a, b in combinations(nodes, 2) if (lines[a][0] ^ lines[b][0]).bit_count() <= 3]
+    groups = components(nodes, [(a, b) for a, b in close if are_linked(lines[a][1], lines[b][1])])
+    got = similar_line_groups(small_table(spark, rows, schema), 0.8, tile_bytes=6000).collect()
     assert same_rows(got, [(node, min(group)) for node, group in groups.items() if node != min(group)])
 
 
-def test_a_fingerprint_does_not_depend_on_its_neighbours_in_the_batch():
-    lines = [b"a", b"ab", prose(1, 500).encode(), b"abc", b"a"]
-    assert gram_fingerprints(lines).tolist() == [gram_fingerprints([line])[0] for line in lines]
+def test_candidates_do_not_depend_on_their_neighbours_in_the_batch(spark):
+    texts = ["a", "ab", prose(1, 500), "abcde", prose(1, 490), "abcdé", prose(2, 20), "abc", prose(2, 19)]
+    lines = small_table(spark, list(enumerate(texts)), "node bigint, line string")
+    together, apart = (candidate_circles(dealt, 0.8).collect() for dealt in (lines.coalesce(1), lines.repartition(9)))
+    assert same_rows(together, apart)
+    assert {row.node for row in together} == {2, 3, 4, 5, 6, 8}
