@@ -45,22 +45,27 @@ class Mix:
         totals = self.spans.groupBy(place).agg(F.sum("n_words").alias("taken"))
         return self.documents.select("*", place).join(totals, "place", "left").drop("place").fillna({"taken": 0})
 
-    def texts(self, docs: DataFrame) -> DataFrame:
+    def texts(self, docs: DataFrame, whole: bool = False) -> DataFrame:
         """The rows of the planned ``docs``, once for each time that the mix takes them, with all their columns.
 
-        A source's target may be reached within a document; that one copy ends after its last taken word.
+        A source's target may be reached within a document; that one copy ends after its last taken word. With
+        ``whole``, the source instead ends at the nearest document boundary, the later one on a tie, and so may miss its
+        target or pass its ceiling by half of that document.
         """
         size, taken = F.col("size"), F.col("taken")
         passes = self.taken().where(taken > 0).withColumn("before", F.explode(F.sequence(F.lit(0), taken - 1, size)))
         rest = taken - F.col("before")
-        copies = passes.select(*KEY, "source", F.when(rest < size, rest.cast("int")).alias("n_words"))
+        copies = passes.where(2 * rest >= size) if whole else passes
+        copies = copies.select(*KEY, "source", F.when(rest < size, rest.cast("int")).alias("n_words"))
         # The narrow table shows whether the texts need the extra shuffle that merges repeated rows.
         repeats = self.documents.where(size > 0).groupBy(*KEY, "source").count().where(F.col("count") > 1)
         joined, name = attach(docs if repeats.isEmpty() else without_repeats(docs, "source"), copies, "inner")
         copy = F.col(name)
+        own = joined.where(F.col("source").cast("string").eqNullSafe(copy["source"]))
+        if whole:
+            return own.drop(name)
         words = F.split("text", rf"(?<!{SPACE}|^)(?={SPACE})")
         cut = F.array_join(F.slice(words, 1, copy["n_words"]), "")
-        own = joined.where(F.col("source").cast("string").eqNullSafe(copy["source"]))
         return own.withColumn("text", F.when(copy["n_words"].isNull(), F.col("text")).otherwise(cut)).drop(name)
 
 
