@@ -1,11 +1,14 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from modelyard.llm import line_seeds
 from modelyard.llm.edit_distance import distance_floors, edit_distance, is_similar, letter_classes
 from modelyard.llm.line_dedup import dedup_lines, normalise
 from modelyard.llm.line_links import similar_line_groups
@@ -125,3 +128,17 @@ def test_candidates_do_not_depend_on_their_neighbours_in_the_batch(spark):
     together, apart = (candidate_circles(dealt, 0.8).collect() for dealt in (lines.coalesce(1), lines.repartition(9)))
     assert same_rows(together, apart)
     assert {row.node for row in together} == {2, 3, 4, 5, 6, 8}
+
+
+def test_a_large_shard_is_connected_in_a_few_times_the_memory_of_its_seeds():
+    # The lines are random letters, made up for the test; each is followed by a copy with another ending.
+    letters = np.random.default_rng(0).integers(97, 123, (10_000, 120), dtype=np.uint8)
+    lines = [row.tobytes().decode() + ending for row in letters for ending in "12"]
+    rows = pa.record_batch({"node": range(len(lines)), "line": lines})
+    shard = line_seeds._band_rows(rows, np.full(len(lines), 121), 6, 1, 0.8)
+    tracemalloc.start()
+    roots = line_seeds._connect(shard, 0.8)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert roots.tolist() == [node - node % 2 for node in range(len(lines))]
+    assert peak < 4 * shard["seeds"].nbytes
