@@ -37,3 +37,15 @@ def test_solving_blocks_in_turns_changes_no_factor(spark):
     fits = [factorization.fit_factors(random_ratings(spark), rank=30, iterations=1, n_blocks=n) for n in sizes]
     at_once, in_turns = ([[*row[:2], *row.vector] for row in sorted(fit.users.collect())] for fit in fits)
     np.testing.assert_allclose(in_turns, at_once, atol=1e-9)
+
+
+def test_predicting_without_broadcasts_keeps_no_vector_per_row_on_disk(spark, without_broadcasts):
+    vectors = spark.range(900).selectExpr("id", "transform(sequence(1, 100), n -> sin(hash(id, n))) AS vector")
+    factors = factorization.Factors(vectors, vectors)
+    pairs = spark.range(2000).selectExpr("int(nullif(id % 950, 7)) AS user", "pmod(hash(id % 1900), 950) AS item")
+    expected = factors.predict(pairs, "user", "item").collect()
+    earlier = files_on_disk(spark)
+    with without_broadcasts():
+        predicted = factors.predict(pairs, "user", "item", min_turn_bytes=1)
+        assert sorted(predicted.collect(), key=repr) == sorted(expected, key=repr)
+    assert sum(size for path, size in files_on_disk(spark).items() if path not in earlier) < 2000 * 100
