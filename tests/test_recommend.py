@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -171,3 +172,17 @@ def test_the_sweep_keeps_held_out_pairs_out_of_the_fit(spark, tiny):
         assert (row.n_train, row.n_test, row.n_scored) == (len(train), len(test), len(scored))
         assert row.baseline_rmse == pytest.approx(np.sqrt(np.mean((scored.rating - train.rating.mean()) ** 2)))
     assert loose.train_rmse < tight.train_rmse < tight.test_rmse < loose.test_rmse
+
+
+def test_the_sweep_runs_one_fit_at_a_time(spark, tiny, tastes, monkeypatch):
+    events = []
+
+    def fit(*_):
+        events.append("start")
+        time.sleep(0.2)
+        events.append("end")
+        return tastes
+
+    monkeypatch.setattr(recommend, "fit_factors", fit)
+    recommend.recommender_sweep(spark, tiny, ranks=[50])
+    assert events == ["start", "end"] * 2
