@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from modelyard.jobs import embeddings
 from modelyard.operators import neighbours
 from modelyard.plans.frames import small_table
+from modelyard.plans.tiles import Tiling
 from tests.helpers import executed_plan, read_rows
 
 
@@ -56,6 +57,14 @@ def test_exact_neighbours_across_tiles(spark, without_broadcasts):
         assert recall_of(neighbours.cosine_neighbours(keyed(spark, vectors), 10, block_rows=50), vectors) == 1
 
 
+def test_an_exact_search_never_tiles_more_than_a_few_times_its_rows(spark, without_broadcasts, monkeypatch):
+    vectors, sizes, apply = np.random.default_rng(4).normal(size=(120, 6)), [], Tiling.apply
+    monkeypatch.setattr(Tiling, "apply", lambda tiling, *how: sizes.append(tiling.rows.count()) or apply(tiling, *how))
+    with without_broadcasts():
+        assert recall_of(neighbours.cosine_neighbours(keyed(spark, vectors), 10, block_rows=24), vectors) == 1
+    assert max(sizes) <= 3 * (120 + 120)
+
+
 def test_approximate_neighbours_of_the_sample_embeddings(spark, medium):
     vectors = np.array([row["embedding"] for row in read_rows(medium, "embeddings")])
     assert recall_of(embeddings.approx_factor_neighbours(spark, medium), vectors) >= 0.9
