@@ -1,5 +1,6 @@
 """A decision tree, a random forest and boosted trees on sparse two-class examples, judged on a 30% holdout."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +25,9 @@ HOLDOUT = {"train": 0.7, "test": 0.3}
 ANY_WIDTH = 2**31 - 1
 FEATURES_SETTING = "spark.modelyard.maxTreeFeatures"
 DEFAULT_MAX_FEATURES = 1_000_000
+DENSE_VALUES_PER_TASK = 2**23
+# What a learner keeps for a row beside its features, counted as so many values.
+ROW_VALUES = 32
 
 LEARNERS = {
     "tree": partial(DecisionTreeClassifier, impurity="gini", maxDepth=5),
@@ -71,7 +75,7 @@ class Trial:
         slicer = VectorSlicer(inputCol="sparse", outputCol="features", indices=used or [0])
         if not seen:
             return cls(examples, slicer, {})
-        narrow = slicer.transform(train)
+        narrow = slicer.transform(_in_bounded_tasks(train, len(used)))
         fits = [partial(LEARNERS[name](maxBins=DEFAULT_BINS, seed=SEED).fit, narrow) for name in names]
         return cls(examples, slicer, dict(zip(names, concurrently(parsed.sparkSession, *fits))))
 
@@ -170,5 +174,13 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
         trial.scorer(name).save(f"{output}/models/{name}")
 
 
+def _in_bounded_tasks(train: DataFrame, n_features: int) -> DataFrame:
+    """Deal the examples by the size of their dense rows, which the size of their files says nothing about."""
+    n_tasks = math.ceil(train.count() * (n_features + ROW_VALUES) / DENSE_VALUES_PER_TASK)
+    if n_tasks <= train.rdd.getNumPartitions():
+        return train
+    return materialize(train.drop("indices").repartition(n_tasks, "example_id").sortWithinPartitions("example_id"))
+
+
 def _parsed_lines(spark: SparkSession, tables: Tables) -> DataFrame:
     return parse_examples(spread(read_table(spark, tables, "sparse_examples"), "example_id"))

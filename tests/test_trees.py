@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from modelyard.jobs.rentals import HOLDOUT, HOLDOUT_SEED, TREE_FIELDS, read_hour
 from modelyard.operators.sampling import random_split
 from modelyard.operators.trees import grow_regressor, predict_at_depths
 from modelyard.plans.frames import small_table
+from modelyard.sources.libsvm import parse_examples
 from tests.helpers import sql
 
 
@@ -194,3 +196,15 @@ def test_a_huge_feature_index_costs_nothing(spark, tables):
     lines = [(n, "1 2147483647:5" if n % 2 else "0") for n in range(60)]
     rows = ensembles.tree_ensemble_comparison(spark, tables(sparse_examples=lines)).collect()
     assert [row.n_wrong for row in rows] == [0, 0, 0]
+
+
+def test_wide_examples_reach_the_learners_in_tasks_of_bounded_size(spark, monkeypatch):
+    def task_sizes(rows):
+        return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setitem(ensembles.LEARNERS, "boosted", lambda **_: SimpleNamespace(fit=task_sizes))
+    lines = spark.range(16_000).selectExpr("id AS example_id", "concat(id % 2, ' ', id + 1, ':1') AS line")
+    trial = ensembles.Trial.fit(parse_examples(lines), "boosted")
+    sizes = trial.models["boosted"]
+    assert sum(sizes) == trial.examples.where("split = 'train'").count()
+    assert max(sizes) * len(trial.slicer.getIndices()) < 10_000_000
