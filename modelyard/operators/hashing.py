@@ -1,5 +1,6 @@
 """TF-IDF over a fixed number of hash buckets. Terms that share a bucket add up."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,12 +11,14 @@ from modelyard.functions.columns import map_runs
 from modelyard.functions.tokens import content_words, counted
 from modelyard.functions.vectors import sparse_vector
 from modelyard.operators.vocabulary import inverse_frequency, is_rare
-from modelyard.plans.frames import small_table
-from modelyard.plans.joins import Dimension, lookup, lookup_all
+from modelyard.plans.frames import core_count, small_table
+from modelyard.plans.joins import Dimension, lookup, lookup_all, measured_bytes
 from modelyard.plans.shared import materialize
 from modelyard.sources.sinks import write_tables
 
 N_BUCKETS = 2**18
+# A row per term, with its path, takes tens of times the room of the text.
+TEXT_BYTES_PER_TASK = 2**22
 
 
 def bucket_of(term: Column, n_buckets: int) -> Column:
@@ -82,13 +85,20 @@ class HashedTfIdf:
         write_tables(folder, rare_terms=self.rare_terms, buckets=self.buckets, sizes=sizes)
 
     def entries(self, documents: DataFrame) -> DataFrame:
-        """``(path, term, term_count, bucket, bucket_tf, bucket_tfidf)``: each term and the entry it feeds."""
-        terms = documents.select("path", F.inline(counted(content_words(F.col("text")))))
+        """``(path, term, term_count, bucket, bucket_tf, bucket_tfidf)``: each term and the entry it feeds.
+
+        The documents are dealt over tasks by their measured size, which bounds the terms that any one task sorts.
+        """
+        texts = documents.select("path", "text")
+        n_tasks = max(math.ceil(measured_bytes(texts) / TEXT_BYTES_PER_TASK), core_count(texts))
+        terms = texts.repartition(n_tasks, "path").select("path", F.inline(counted(content_words(F.col("text")))))
         weighed = lookup_all(
             terms.select("*", bucket_of(F.col("term"), self.n_buckets)),
             Dimension(self.rare_terms, "term", "left_anti"),
             Dimension(self.buckets.select("bucket", "df"), "bucket"),
         )
+        # Spark drops this shuffle unless a join has moved the terms.
+        weighed = weighed.repartition(n_tasks, "path")
         return weighed.withColumn("bucket_tf", F.sum("tf").over(Window.partitionBy("bucket", "path"))).select(
             "path",
             "term",

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
+from pyspark.sql import functions as F
 
 from modelyard.jobs import post_models, post_models_sql, posts, posts_sql
+from modelyard.operators import hashing
 from modelyard.operators.hashing import HashedTfIdf
 from modelyard.operators.similarity import most_similar
 from modelyard.operators.topics import TopicModel
@@ -255,3 +257,12 @@ def test_the_vocabulary_sample_draws_each_distinct_term_alike(spark, small):
         drawn = {row.term: row.n_sampled for row in rows if row.stage == stage}
         assert drawn.keys() == expected and max(drawn.values()) > 1
         assert sum(drawn.values()) == pytest.approx(0.3 * len(expected), abs=5 * math.sqrt(0.3 * len(expected)))
+
+
+def test_hashed_entries_are_summed_in_tasks_sized_by_the_text(spark, monkeypatch):
+    monkeypatch.setattr(hashing, "TEXT_BYTES_PER_TASK", 5000, raising=False)
+    documents = spark.range(2000).selectExpr("string(id) AS path", "'cat dog cat emu' AS text")
+    entries = HashedTfIdf.fit(documents).entries(documents).withColumn("task", F.spark_partition_id()).collect()
+    sums = Counter((row.term, row.bucket_tf) for row in entries)
+    assert sums == {("cat", 2): 2000, ("dog", 1): 2000, ("emu", 1): 2000}
+    assert max(Counter(row.task for row in entries).values()) < 500
