@@ -1,6 +1,8 @@
 import random
 import tracemalloc
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from modelyard.llm.line_dedup import dedup_lines, normalise
 from modelyard.llm.line_links import similar_line_groups
 from modelyard.llm.line_seeds import SHARD_SEEDS, candidate_circles
 from modelyard.plans.frames import small_table
+from modelyard.plans.shared import shared_folder
 from tests.helpers import assert_scalable_plan
 from tests.llm import samples
 from tests.llm.samples import ODD_ROWS, components, documents, id_order, prose, same_rows
@@ -142,3 +145,46 @@ def test_a_large_shard_is_connected_in_a_few_times_the_memory_of_its_seeds():
     tracemalloc.stop()
     assert roots.tolist() == [node - node % 2 for node in range(len(lines))]
     assert peak < 4 * shard["seeds"].nbytes
+
+
+def shards_of(lines, band, n_shards):
+    batch = pa.record_batch({"node": range(len(lines)), "line": lines})
+    rows = line_seeds._band_rows(batch, np.array([len(line) for line in lines]), band, n_shards, 0.8)
+    return [rows.filter(rows["shard"].to_numpy() == name) for name in np.unique(rows["shard"])]
+
+
+def test_more_shards_do_not_report_near_copies_more_often():
+    lines = [prose(number, 100)[:300] + ending for number in range(100) for ending in "12"]
+    reported = pa.concat_batches([line_seeds._members(shard, 0.8) for shard in shards_of(lines, 8, 20)])
+    assert set(reported["node"].to_pylist()) == set(range(len(lines)))
+    assert len(reported) < 1.2 * len(lines)
+
+
+def test_every_circle_of_every_shard_lies_within_a_reported_one():
+    # The lines are made up for the test: windows on the same texts, some too far apart to be similar.
+    rng = random.Random(4)
+    lines = [prose(number // 3, 150)[rng.randrange(70) :][: rng.randrange(280, 330)] for number in range(600)]
+    found, reported = [], []
+    for shard in shards_of(lines, 8, 12):
+        members = line_seeds._members(shard, 0.8)
+        for circles, rows, names in ((found, shard, line_seeds._connect(shard, 0.8)), (reported, members, members[0])):
+            circles += [set(rows["node"].to_numpy()[np.asarray(names) == name]) for name in np.unique(names)]
+    assert len(reported) > 50
+    assert all(any(circle <= other for other in reported) for circle in found if len(circle) > 1)
+
+
+def test_packets_carry_a_shard_unchanged_in_fewer_bytes():
+    for shard in shards_of([prose(number, 100)[: 260 + number] for number in range(200)], 8, 3):
+        packet = line_seeds._packed(shard[5:])
+        assert line_seeds._unpacked(shard["shard"][0].as_py(), [packet]) == shard[5:]
+        assert len(packet) < 0.8 * shard[5:].nbytes
+
+
+def test_working_tables_do_not_outlast_the_search(spark):
+    rows = [(number, prose(number // 2, 900) + f" {number}") for number in range(200)]
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.rglob("*.parquet"))
+    result = dedup_lines(documents(spark, rows))
+    n_bytes = sum(path.stat().st_size for path in set(folder.rglob("*.parquet")) - earlier)
+    assert n_bytes < sum(len(text) for _, text in rows) / 20
+    assert sorted(row.doc_id for row in result.where("n_removed_lines = 1").collect()) == list(range(1, 200, 2))

@@ -1,9 +1,12 @@
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 
-from modelyard.operators import factorization
+from modelyard.operators import factor_blocks, factorization
+from modelyard.operators.ranking import factor_precision
 from modelyard.plans.shared import shared_folder
 
 
@@ -49,3 +52,27 @@ def test_predicting_without_broadcasts_keeps_no_vector_per_row_on_disk(spark, wi
         predicted = factors.predict(pairs, "user", "item", min_turn_bytes=1)
         assert sorted(predicted.collect(), key=repr) == sorted(expected, key=repr)
     assert sum(size for path, size in files_on_disk(spark).items() if path not in earlier) < 2000 * 100
+
+
+def test_a_turn_holds_a_small_part_of_the_copied_vectors_on_any_number_of_cores():
+    for n_pairs, n_cores in product((4 * 10**6, 4 * 10**7, 4 * 10**8), (4, 12, 32)):
+        pairs_in_turn = n_pairs * n_cores / factorization._block_count(n_pairs, 50, n_cores)
+        assert pairs_in_turn <= max(n_pairs / 16, 10**6)
+
+
+def test_solved_blocks_take_little_more_than_their_vectors():
+    ids, others = np.divmod(np.arange(50_000), 50)
+    constants = {"block": 0, "is_split": False, "n": 1, "rating": 3.0}
+    pairs = {name: np.full(len(ids), value) for name, value in constants.items()}
+    block = factor_blocks.pack_block([pa.record_batch({**pairs, "id": ids, "other": others, "other_block": others})])
+    (solved,) = factor_blocks.HalfStep(50, 0.1, 0).solve_block(block)
+    assert solved.nbytes < 1.5 * 1000 * 50 * 8
+
+
+def test_a_ranking_keeps_one_compressed_copy_of_the_truth_on_disk(spark):
+    vectors = spark.range(500).selectExpr("id", "array(sin(id), cos(id)) AS vector", "id AS truth_key")
+    truth = spark.range(200_000).selectExpr("id % 500 AS truth_key", "id div 500 AS item_id")
+    earlier = files_on_disk(spark)
+    precisions = factor_precision(vectors, vectors, truth, [10])
+    assert sum(size for path, size in files_on_disk(spark).items() if path not in earlier) < 200_000 * 3
+    assert [row.n_truth for row in precisions.collect()] == [400] * 500
