@@ -10,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm import line_seeds
+from modelyard.llm import line_links, line_seeds
 from modelyard.llm.edit_distance import distance_floors, edit_distance, is_similar, letter_classes
 from modelyard.llm.line_dedup import dedup_lines, normalise
 from modelyard.llm.line_links import similar_line_groups
 from modelyard.llm.line_seeds import SHARD_SEEDS, candidate_circles
+from modelyard.plans.arrays import range_pairs
 from modelyard.plans.frames import small_table
 from modelyard.plans.shared import shared_folder
 from tests.helpers import assert_scalable_plan
@@ -188,3 +189,32 @@ def test_working_tables_do_not_outlast_the_search(spark):
     n_bytes = sum(path.stat().st_size for path in set(folder.rglob("*.parquet")) - earlier)
     assert n_bytes < sum(len(text) for _, text in rows) / 20
     assert sorted(row.doc_id for row in result.where("n_removed_lines = 1").collect()) == list(range(1, 200, 2))
+
+
+def test_the_holders_of_a_common_seed_meet_without_listing_their_pairs(monkeypatch):
+    # The lines are made up for the test: all hold one phrase, and each has two near copies.
+    lines = [f"{prose(n // 3, 60)[: 130 + n % 40]} {prose(900, 4)} {prose(-1 - n // 3, 60)[:140]}" for n in range(900)]
+    (shard,), n_listed = shards_of(lines, 8, 1), []
+
+    def counted(starts, ends, budget):
+        n_listed.append((ends - starts).sum())
+        return range_pairs(starts, ends, budget)
+
+    monkeypatch.setattr(line_seeds, "range_pairs", counted)
+    by_windows, n_beside_windows = line_seeds._connect(shard, 0.8), sum(n_listed)
+    monkeypatch.setattr(line_seeds, "MIN_WINDOW", 2**30)
+    assert by_windows.tolist() == line_seeds._connect(shard, 0.8).tolist()
+    assert 1 < len(set(by_windows)) < len(lines) / 2
+    assert n_beside_windows < sum(n_listed) / 4
+
+
+def test_unlike_lines_in_many_small_tiles_are_not_compared_one_by_one(monkeypatch):
+    # The lines are made up for the test: each tile holds a line, its mirror image and a copy with another ending.
+    texts = [prose(number, 80)[: 130 + number // 2] for number in range(150)]
+    lines, compared = [line for text in texts for line in (text, text[::-1], text[:-1] + "7")], []
+    constants = {"sketch": [bytes(8)] * len(lines), "slack": [0] * len(lines)}
+    rows = pa.record_batch({"root": range(len(lines)), "line": lines, **constants})
+    monkeypatch.setattr(line_links, "is_similar", lambda *pair: compared.append(pair) or is_similar(*pair))
+    roots = line_links._merged_roots(rows, np.arange(len(lines)) // 3, 0.8)
+    assert roots.tolist() == [first + offset for first in range(0, len(lines), 3) for offset in (0, 1, 0)]
+    assert len(compared) < 1.2 * len(texts)
