@@ -24,6 +24,10 @@ def files_on_disk(spark):
     return sizes
 
 
+def bytes_added(spark, earlier):
+    return sum(size for path, size in files_on_disk(spark).items() if path not in earlier)
+
+
 def random_ratings(spark):
     return spark.range(40_000).selectExpr("id % 2000 AS user", "pmod(hash(id), 1000) AS item", "id % 7 / 2 AS rating")
 
@@ -76,3 +80,9 @@ def test_a_ranking_keeps_one_compressed_copy_of_the_truth_on_disk(spark):
     precisions = factor_precision(vectors, vectors, truth, [10])
     assert sum(size for path, size in files_on_disk(spark).items() if path not in earlier) < 200_000 * 3
     assert [row.n_truth for row in precisions.collect()] == [400] * 500
+
+
+def test_counting_the_ratings_of_each_id_leaves_no_shuffle_on_disk(spark):
+    earlier = files_on_disk(spark)
+    factorization._place(random_ratings(spark), n_blocks=4, piece_pairs=10_000)
+    assert bytes_added(spark, earlier) == 0
