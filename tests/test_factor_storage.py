@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 
+from modelyard.jobs import clusters
 from modelyard.operators import factor_blocks, factorization
 from modelyard.operators.ranking import factor_precision
 from modelyard.plans.shared import shared_folder
@@ -32,6 +33,11 @@ def random_ratings(spark):
     return spark.range(40_000).selectExpr("id % 2000 AS user", "pmod(hash(id), 1000) AS item", "id % 7 / 2 AS rating")
 
 
+def rating_log(n_viewers, n_movies):
+    rng = np.random.default_rng(0)
+    return [(n % n_viewers, n % n_movies, stars, n) for n, stars in enumerate(rng.integers(1, 6, 12_000).tolist())]
+
+
 def test_a_fit_leaves_little_more_than_its_factors_on_disk(spark):
     earlier = files_on_disk(spark)
     factors = factorization.fit_factors(random_ratings(spark), rank=30, iterations=2, n_blocks=4)
@@ -86,3 +92,10 @@ def test_counting_the_ratings_of_each_id_leaves_no_shuffle_on_disk(spark):
     earlier = files_on_disk(spark)
     factorization._place(random_ratings(spark), n_blocks=4, piece_pairs=10_000)
     assert bytes_added(spark, earlier) == 0
+
+
+def test_movie_clusters_keep_no_viewer_factors_on_disk(spark, tables):
+    earlier = files_on_disk(spark)
+    result = clusters.movie_clusters(spark, tables(ratings=rating_log(3001, 97)), rounds=1)
+    assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
+    assert result.count() == 97
