@@ -99,3 +99,10 @@ def test_movie_clusters_keep_no_viewer_factors_on_disk(spark, tables):
     result = clusters.movie_clusters(spark, tables(ratings=rating_log(3001, 97)), rounds=1)
     assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
     assert result.count() == 97
+
+
+def test_viewer_segments_keep_no_movie_factors_on_disk(spark, tables):
+    earlier = files_on_disk(spark)
+    result = clusters.viewer_segments(spark, tables(ratings=rating_log(97, 3001)), rounds=1)
+    assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
+    assert result.count() == 97
