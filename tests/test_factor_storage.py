@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 
-from modelyard.jobs import clusters
+from modelyard.jobs import clusters, recommend
 from modelyard.operators import factor_blocks, factorization
 from modelyard.operators.ranking import factor_precision
 from modelyard.plans.shared import shared_folder
@@ -106,3 +106,10 @@ def test_viewer_segments_keep_no_movie_factors_on_disk(spark, tables):
     result = clusters.viewer_segments(spark, tables(ratings=rating_log(97, 3001)), rounds=1)
     assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
     assert result.count() == 97
+
+
+def test_similar_items_keep_no_viewer_factors_on_disk(spark, tables):
+    earlier = files_on_disk(spark)
+    result = recommend.similar_items(spark, tables(ratings=rating_log(3001, 97)), movie_id=5, rounds=1)
+    assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
+    assert result.count() == 10
