@@ -113,3 +113,10 @@ def test_similar_items_keep_no_viewer_factors_on_disk(spark, tables):
     result = recommend.similar_items(spark, tables(ratings=rating_log(3001, 97)), movie_id=5, rounds=1)
     assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
     assert result.count() == 10
+
+
+def test_a_stored_recommender_is_the_only_copy_of_its_factors(spark, tables, tmp_path):
+    earlier, output = files_on_disk(spark), str(tmp_path / "model")
+    recommend.stored_recommender_answers(spark, tables(ratings=rating_log(3001, 97)), output, rounds=1)
+    assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
+    assert factorization.Factors.load(spark, output).users.count() == 3001
