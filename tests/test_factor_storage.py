@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from modelyard.jobs import clusters, recommend
 from modelyard.operators import factor_blocks, factorization
@@ -120,3 +121,15 @@ def test_a_stored_recommender_is_the_only_copy_of_its_factors(spark, tables, tmp
     recommend.stored_recommender_answers(spark, tables(ratings=rating_log(3001, 97)), output, rounds=1)
     assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
     assert factorization.Factors.load(spark, output).users.count() == 3001
+
+
+def test_subtotals_of_the_turns_add_up_to_those_of_all_predictions(spark, without_broadcasts):
+    vectors = spark.range(90).selectExpr("id", "array(sin(id), cos(id)) AS vector")
+    factors = factorization.Factors(vectors, vectors)
+    pairs = spark.range(200).selectExpr("nullif(id % 95, 7) AS user", "pmod(hash(id), 95) AS item")
+    totals = [F.count("*").alias("n"), F.count("prediction").alias("n_scored"), F.sum("prediction").alias("total")]
+    expected = factors.predict(pairs, "user", "item").agg(*totals).first()
+    with without_broadcasts():
+        parts = factors.predict(pairs, "user", "item", min_turn_bytes=1, subtotals=totals).collect()
+    assert len(parts) == 2
+    np.testing.assert_allclose(np.sum(parts, axis=0), expected)
