@@ -133,3 +133,13 @@ def test_subtotals_of_the_turns_add_up_to_those_of_all_predictions(spark, withou
         parts = factors.predict(pairs, "user", "item", min_turn_bytes=1, subtotals=totals).collect()
     assert len(parts) == 2
     np.testing.assert_allclose(np.sum(parts, axis=0), expected)
+
+
+def test_a_ranking_stores_no_copy_of_the_viewers(spark):
+    vector = "transform(sequence(1, 50), n -> sin(hash(id, n))) AS vector"
+    viewers = spark.range(3000).selectExpr("id", vector, "id AS truth_key")
+    truth = spark.range(3000).selectExpr("id AS truth_key", "id % 20 AS item_id")
+    earlier = files_on_disk(spark)
+    precisions = factor_precision(viewers, viewers.where("id < 20"), truth, [10])
+    assert bytes_added(spark, earlier) < 3000 * 50 * 8 / 6
+    assert [row.n_truth for row in precisions.collect()] == [1] * 3000
