@@ -143,3 +143,10 @@ def test_a_ranking_stores_no_copy_of_the_viewers(spark):
     precisions = factor_precision(viewers, viewers.where("id < 20"), truth, [10])
     assert bytes_added(spark, earlier) < 3000 * 50 * 8 / 6
     assert [row.n_truth for row in precisions.collect()] == [1] * 3000
+
+
+def test_similar_movies_keep_no_viewer_factors_on_disk(spark, tables):
+    earlier = files_on_disk(spark)
+    result = recommend.similar_movies(spark, tables(ratings=rating_log(3001, 97)), rounds=1)
+    assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
+    assert result.count() == 97
