@@ -26,6 +26,7 @@ ANY_WIDTH = 2**31 - 1
 FEATURES_SETTING = "spark.modelyard.maxTreeFeatures"
 DEFAULT_MAX_FEATURES = 1_000_000
 DENSE_VALUES_PER_TASK = 2**23
+MAX_IMBALANCE = 2
 # What a learner keeps for a row beside its features, counted as so many values.
 ROW_VALUES = 32
 
@@ -175,9 +176,15 @@ def run(spark: SparkSession, tables: Tables, output: str) -> None:
 
 
 def _in_bounded_tasks(train: DataFrame, n_features: int) -> DataFrame:
-    """Deal the examples by the size of their dense rows, which the size of their files says nothing about."""
-    n_tasks = math.ceil(train.count() * (n_features + ROW_VALUES) / DENSE_VALUES_PER_TASK)
-    if n_tasks <= train.rdd.getNumPartitions():
+    """Deal the examples by the size of their dense rows, which the size of their files says nothing about.
+
+    Enough partitions are no proof of small ones: a file with few row groups puts all its rows into a few of its splits.
+    """
+    sizes = train.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    n_rows, most_rows = sizes.agg(F.sum("count"), F.max("count")).first()
+    rows_per_task = DENSE_VALUES_PER_TASK / (n_features + ROW_VALUES)
+    n_tasks = math.ceil(n_rows / rows_per_task)
+    if n_tasks <= train.rdd.getNumPartitions() and most_rows <= MAX_IMBALANCE * rows_per_task:
         return train
     return materialize(train.drop("indices").repartition(n_tasks, "example_id").sortWithinPartitions("example_id"))
 

@@ -208,3 +208,10 @@ def test_wide_examples_reach_the_learners_in_tasks_of_bounded_size(spark, monkey
     sizes = trial.models["boosted"]
     assert sum(sizes) == trial.examples.where("split = 'train'").count()
     assert max(sizes) * len(trial.slicer.getIndices()) < 10_000_000
+
+
+def test_training_rows_that_crowd_one_of_many_partitions_are_dealt_anew(spark):
+    train = spark.range(0, 32_000, 1, 16).where("hash(id div 2000) = hash(0L)").toDF("example_id")
+    dealt = ensembles._in_bounded_tasks(train, ensembles.DENSE_VALUES_PER_TASK // 250)
+    sizes = [row["count"] for row in dealt.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 300
