@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.jobs import clusters, recommend
 from modelyard.operators import factor_blocks, factorization
 from modelyard.operators.ranking import factor_precision
-from modelyard.plans.shared import shared_folder
+from modelyard.plans.shared import materialize, shared_folder
 
 
 def files_on_disk(spark):
@@ -150,3 +150,34 @@ def test_similar_movies_keep_no_viewer_factors_on_disk(spark, tables):
     result = recommend.similar_movies(spark, tables(ratings=rating_log(3001, 97)), rounds=1)
     assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
     assert result.count() == 97
+
+
+def test_a_factor_summary_keeps_no_factors_on_disk(spark, tables):
+    earlier = files_on_disk(spark)
+    result = clusters.factor_summary(spark, tables(ratings=rating_log(3001, 97)), rounds=1)
+    assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
+    assert sorted(row.n_rows for row in result.collect()) == [97] * 50 + [3001] * 50
+
+
+def test_the_copied_vectors_of_a_turn_take_under_ten_bytes_for_each_rating():
+    for n_pairs, n_cores in product((4 * 10**7, 4 * 10**8), (4, 12, 32)):
+        assert 50 * 8 * n_cores / factorization._block_count(n_pairs, 50, n_cores) < 10
+
+
+def test_a_finished_model_is_never_on_disk_twice(spark):
+    earlier, sizes = files_on_disk(spark), []
+
+    def stored(rows):
+        table = materialize(rows)
+        sizes.append(bytes_added(spark, earlier))
+        return table
+
+    n_blocks = 4 * spark.sparkContext.defaultParallelism
+    factors = factorization.fit_factors(random_ratings(spark), iterations=1, n_blocks=n_blocks, stored=stored)
+    assert max(sizes) < 1.5 * 3000 * 50 * 8
+    assert (factors.users.count(), factors.items.count()) == (2000, 1000)
+
+
+def test_gaps_restore_rising_numbers_of_any_size():
+    for numbers in ([], [-5], [3, 4, 300, 70_000], [-(2**63), 2**63 - 1], [-(2**63), -1, 0, 2**40]):
+        assert factor_blocks._from_gaps(*factor_blocks._as_gaps(np.array(numbers, np.int64))).tolist() == numbers
