@@ -181,3 +181,10 @@ def test_a_finished_model_is_never_on_disk_twice(spark):
 def test_gaps_restore_rising_numbers_of_any_size():
     for numbers in ([], [-5], [3, 4, 300, 70_000], [-(2**63), 2**63 - 1], [-(2**63), -1, 0, 2**40]):
         assert factor_blocks._from_gaps(*factor_blocks._as_gaps(np.array(numbers, np.int64))).tolist() == numbers
+
+
+def test_recommending_for_one_viewer_keeps_no_factors_on_disk(spark, tables):
+    earlier = files_on_disk(spark)
+    result = recommend.recommend_for_user(spark, tables(ratings=rating_log(3001, 97)), rounds=1)
+    assert bytes_added(spark, earlier) < 3001 * 50 * 8 / 6
+    assert sorted(row.rank for row in result.collect()) == list(range(1, 11))
