@@ -218,3 +218,27 @@ def test_unlike_lines_in_many_small_tiles_are_not_compared_one_by_one(monkeypatc
     roots = line_links._merged_roots(rows, np.arange(len(lines)) // 3, 0.8)
     assert roots.tolist() == [first + offset for first in range(0, len(lines), 3) for offset in (0, 1, 0)]
     assert len(compared) < 1.2 * len(texts)
+
+
+def test_shards_that_share_a_task_get_each_sketch_once(spark, monkeypatch):
+    lines = [prose(number // 2, 100)[:300] + str(number) for number in range(400)]
+    table, n_bytes = small_table(spark, enumerate(lines), "node bigint, line string").coalesce(1), []
+    seed_packets = line_seeds._seed_packets
+
+    def search():
+        sent = spark.sparkContext.accumulator(0)
+
+        def counted(batches, **options):
+            for packets in seed_packets(batches, **options):
+                sent.add(packets.nbytes)
+                yield packets
+
+        monkeypatch.setattr(line_seeds, "_seed_packets", counted)
+        circles = candidate_circles(table, 0.8, shard_seeds=800).collect()
+        n_bytes.append(sent.value)
+        return circles
+
+    joined = search()
+    monkeypatch.setattr(line_seeds, "MAX_JOINED_SHARDS", 1)
+    assert same_rows(joined, search()) and len(joined) == len(lines)
+    assert n_bytes[0] < 0.5 * n_bytes[1]
