@@ -242,3 +242,21 @@ def test_shards_that_share_a_task_get_each_sketch_once(spark, monkeypatch):
     monkeypatch.setattr(line_seeds, "MAX_JOINED_SHARDS", 1)
     assert same_rows(joined, search()) and len(joined) == len(lines)
     assert n_bytes[0] < 0.5 * n_bytes[1]
+
+
+def test_a_task_reports_a_crowd_once_and_loses_no_circle_of_its_shards():
+    # The lines are made up for the test: windows on the same texts, some too far apart to be similar.
+    rng = random.Random(5)
+    lines = [prose(number // 30, 150)[rng.randrange(90) :][: rng.randrange(280, 330)] for number in range(600)]
+    batch = pa.record_batch({"node": range(len(lines)), "line": lines})
+    task = line_seeds._band_rows(batch, np.array([len(line) for line in lines]), 8, 4, 0.8, n_joined=4)
+
+    def circles(rows):
+        members = line_seeds._members(rows, 0.8)
+        names, nodes = members["circle"].to_numpy(), members["node"].to_numpy()
+        return [set(nodes[names == name]) for name in np.unique(names)]
+
+    together, apart = circles(task), [circle for shard in shards_of(lines, 8, 4) for circle in circles(shard)]
+    assert all(any(circle <= other for other in together) for circle in apart)
+    assert all(circle in apart for circle in together)
+    assert sum(map(len, together)) < 0.5 * sum(map(len, apart))
