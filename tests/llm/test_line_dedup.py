@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm import line_links, line_seeds
+from modelyard.llm import line_dedup, line_links, line_seeds
 from modelyard.llm.edit_distance import distance_floors, edit_distance, is_similar, letter_classes
 from modelyard.llm.line_dedup import dedup_lines, normalise
 from modelyard.llm.line_links import similar_line_groups
@@ -260,3 +260,78 @@ def test_a_task_reports_a_crowd_once_and_loses_no_circle_of_its_shards():
     assert all(any(circle <= other for other in together) for circle in apart)
     assert all(circle in apart for circle in together)
     assert sum(map(len, together)) < 0.5 * sum(map(len, apart))
+
+
+def test_a_band_that_fits_a_turn_is_sketched_once(spark, monkeypatch):
+    # The lines are made up for the test: pairs of near copies in three bands.
+    lines = [prose(number // 2, 200)[: 150 * 2 ** (number // 2 % 3)] + str(number % 2) for number in range(300)]
+    table = small_table(spark, enumerate(lines), "node bigint, line string").coalesce(1)
+    seed_packets = line_seeds._seed_packets
+    n_turns, n_bands = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(batches, **options):
+        n_turns.add(1)
+        n_bands.add(len(options["bands"]))
+        return seed_packets(batches, **options)
+
+    monkeypatch.setattr(line_seeds, "_seed_packets", counted)
+    monkeypatch.setattr(line_seeds, "MIN_TURN_BYTES", 130_000)
+    circles = candidate_circles(table, 0.8, shard_seeds=2000).collect()
+    assert {row.node for row in circles} == set(range(len(lines)))
+    assert n_turns.value > 1 and n_bands.value == 3
+
+
+def lines_around_a_phrase(n_texts, n_copies, shortest, seed):
+    """Lines of one band, made up for the test: random letters with one phrase anywhere, and clipped copies of them."""
+    rng, lines = random.Random(seed), []
+    for _ in range(n_texts):
+        letters = rng.choices("abcdefghijklmnopqrstuvwxyzé", k=rng.randrange(shortest, 2 * shortest - 24))
+        letters.insert(rng.randrange(len(letters)), "all rights are reserved")
+        lines += ["".join(letters)[rng.randrange(shortest // 5) if copy else 0 :] for copy in range(n_copies)]
+    return lines
+
+
+def test_holders_of_a_common_seed_with_unlike_lengths_are_not_compared(monkeypatch):
+    # The lines are made up for the test: random letters, with the same ten in the middle.
+    rng = random.Random(6)
+    halves = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=21 + number % 2 * 37)) for number in range(2000)]
+    bitwise_count, n_words = np.bitwise_count, []
+    monkeypatch.setattr(np, "bitwise_count", lambda words: n_words.append(words.size) or bitwise_count(words))
+
+    def cost(some):
+        (shard,) = shards_of([f"{half}0123456789{half[::-1]}" for half in some], 6, 1)
+        n_words.clear()
+        line_seeds._connect(shard, 0.8)
+        return sum(n_words)
+
+    assert cost(halves) < 1.2 * (cost(halves[::2]) + cost(halves[1::2]))
+
+
+@pytest.mark.parametrize("band", [6, 7, 9])
+def test_circles_equal_testing_all_holders_of_each_seed(band):
+    mixture = [(300, 1), (80, 2), (6, 12), (3, 70)]
+    lines = [line for seed, counts in enumerate(mixture) for line in lines_around_a_phrase(*counts, 2**band, seed)]
+    random.Random(band).shuffle(lines)
+    for shard in shards_of(lines, band, 24):
+        lengths, slacks = shard["length"].to_pylist(), shard["slack"].to_pylist()
+        sketches, holders = [int.from_bytes(sketch) for sketch in shard["sketch"].to_pylist()], {}
+        for row, seeds in enumerate(shard["seeds"].to_pylist()):
+            for key, place in np.frombuffer(seeds, line_seeds.SEED).tolist():
+                holders.setdefault(key, []).append((row, place, lengths[row] - place))
+        links = {
+            (a, b)
+            for own in holders.values()
+            for (a, place_a, rest_a), (b, place_b, rest_b) in combinations(own, 2)
+            if 5 * (abs(place_a - place_b) + abs(rest_a - rest_b)) <= max(lengths[a], lengths[b])
+            if (sketches[a] & ~sketches[b]).bit_count() <= max(slacks[a], slacks[b])
+            if (sketches[b] & ~sketches[a]).bit_count() <= max(slacks[a], slacks[b])
+        }
+        groups = components(range(len(shard)), links)
+        assert line_seeds._connect(shard, 0.8).tolist() == [min(groups[row]) for row in range(len(shard))]
+
+
+@given(st.lists(st.text("aZ \t\n\r\v\f.-\0\x1c\x85\xa0éÉΣςİ\u212a中") | st.text(), min_size=1))
+@settings(deadline=None)
+def test_texts_are_normalised_in_bulk_as_one_by_one(texts):
+    lines = line_dedup._normal_lines([text.encode() for text in texts])
+    assert lines.to_pylist() == [line.decode() for text in texts for line in normalise(text)]
